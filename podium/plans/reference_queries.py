@@ -1,0 +1,7 @@
+"""Reference SQL statements of the registered reports, keyed by report name."""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    return {}
