@@ -57,3 +57,24 @@ def teammate_components(results: DataFrame, checkpoint: bool = True) -> DataFram
     labels = connected_components(edges, "athlete_id", "group", checkpoint=checkpoint)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("athlete_id", "component", "size")
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+ATHLETE_CAREERS_SQL = """
+SELECT d.athlete_id, count(*) AS entries, count(DISTINCT d.game_id) AS games,
+       min(g.year) AS first_year, max(g.year) AS last_year,
+       count(*) FILTER (WHERE d.medal IN ('G', 'S', 'B')) AS medals,
+       count(*) FILTER (WHERE d.medal = 'G') AS golds
+FROM (SELECT DISTINCT * FROM results) d LEFT JOIN games g ON g.game_id = d.game_id
+GROUP BY d.athlete_id
+"""
+
+TOP_MEDAL_ATHLETES_SQL = """
+SELECT c.athlete_id, (SELECT min(a.name) FROM athletes a WHERE a.id = c.athlete_id) AS name,
+       c.medals, c.golds, c.rank
+FROM (SELECT athlete_id, medals, golds,
+             CAST(rank() OVER (ORDER BY medals DESC) AS INTEGER) AS rank
+      FROM (""" + ATHLETE_CAREERS_SQL + """)) c
+WHERE c.medals > 0 AND c.rank <= (SELECT k FROM params)
+"""

@@ -32,3 +32,13 @@ def sample_entries_by_edition(entries: DataFrame, fraction: float = 0.01,
 def approx_top_nocs(entries: DataFrame, support: float = 0.01) -> DataFrame:
     """(noc, entries): committees holding at least ``support`` of all entries."""
     return heavy_hitters(entries, "noc", support, "entries")
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+#: The heavy hitters are counted exactly, so their reference is exact too.
+APPROX_TOP_NOCS_SQL = """
+SELECT noc, CAST(n AS DOUBLE) AS entries FROM (
+  SELECT noc, count(*) AS n, sum(count(*)) OVER () AS total FROM e GROUP BY noc)
+WHERE noc IS NOT NULL AND n >= 0.01 * total
+"""

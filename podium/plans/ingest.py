@@ -232,3 +232,40 @@ def write_bucketed_entries(spark: SparkSession, entries: DataFrame, location: st
     sinks.save_bucketed_table(entries, by_noc, "noc", buckets, f"{location}/{by_noc}")
     sinks.save_bucketed_table(entries, by_year, "year", buckets, f"{location}/{by_year}")
     return spark.table(by_noc).select(*ENTRY_COLUMNS)
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+INGEST_RESULTS_SQL = """
+SELECT athlete_id, game_id, sport_id, team_id, event_id, medal FROM results
+"""
+
+PUBLISH_GAMES_SQL = """
+SELECT year, season, city, country FROM games_pub
+"""
+
+PUBLISH_NOCS_SQL = """
+SELECT noc, region, notes FROM nocs_pub
+"""
+
+PUBLISHED_ENTRIES_SQL = """
+SELECT name, medal, city, noc, year, sport, event, gender, height, weight FROM published
+"""
+
+PUBLISH_TABLES_SQL = """
+SELECT 'games' AS "table", (SELECT count(*) FROM games_pub) AS rows
+UNION ALL SELECT 'nocs', (SELECT count(*) FROM nocs_pub)
+UNION ALL SELECT 'entries', (SELECT count(*) FROM published)
+"""
+
+REPORT_ENTRIES_SQL = """
+SELECT * FROM e
+"""
+
+REPORT_ENTRIES_RECODED_SQL = """
+SELECT name, medal, city, noc, year, sport, event, gender, height, weight FROM published
+UNION ALL
+SELECT name, medal, city, coalesce((SELECT new FROM code_map WHERE old = late.noc), late.noc),
+       year, sport, event, gender, height, weight
+FROM late
+"""

@@ -65,3 +65,39 @@ def medal_words(entries: DataFrame) -> DataFrame:
     return (entries.select("medal").distinct()
             .select("medal", medal_word("medal").alias("word"),
                     medal_rank("medal").alias("rank")))
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+_CHOICES = "SELECT CAST(year AS VARCHAR) || ' ' || city AS label, year FROM games_pub WHERE season = 'Summer'"
+
+EDITION_CHOICES_SQL = f"""
+SELECT label FROM ({_CHOICES}) ORDER BY year NULLS FIRST, label NULLS FIRST
+"""
+
+DEFAULT_EDITION_SQL = f"""
+SELECT label FROM ({_CHOICES}) ORDER BY year NULLS FIRST, label NULLS FIRST
+LIMIT 1 OFFSET (SELECT n FROM params) - 1
+"""
+
+NOC_CHOICES_SQL = """
+SELECT noc || ', ' || region AS label FROM nocs_pub ORDER BY label NULLS FIRST
+"""
+
+PARSE_NOC_CHOICE_SQL = """
+SELECT label, split_part(label, ',', 1) AS noc, split_part(label, ',', 2) AS region
+FROM (SELECT noc || ', ' || region AS label FROM nocs_pub)
+"""
+
+HOST_CITY_SQL = """
+SELECT min(city) AS city FROM games_pub
+WHERE year = (SELECT year FROM params) AND season = 'Summer' HAVING count(*) > 0
+"""
+
+MEDAL_WORD_SQL = """
+SELECT DISTINCT medal,
+       CASE medal WHEN 'G' THEN 'gold' WHEN 'S' THEN 'silver' WHEN 'B' THEN 'bronze'
+                  WHEN 'Any' THEN 'Any' ELSE 'no' END AS word,
+       CASE medal WHEN 'G' THEN 1 WHEN 'S' THEN 2 WHEN 'B' THEN 3 END AS rank
+FROM e
+"""

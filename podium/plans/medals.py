@@ -202,3 +202,116 @@ __all__ = [
     "medal_table_all_editions", "medalists", "medalists_by_noc", "medals_by_sport_noc",
     "podium_anomalies", "top_nocs_per_edition",
 ]
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+MEDALISTS_SQL = """
+SELECT * FROM medal_rows ORDER BY noc NULLS FIRST
+"""
+
+MEDALISTS_BY_NOC_SQL = """
+SELECT noc, count(medal) AS medals FROM medal_rows
+GROUP BY noc ORDER BY medals DESC, noc NULLS FIRST
+"""
+
+MEDAL_EVENTS_BY_NOC_SQL = """
+SELECT noc, count(DISTINCT event) AS medals FROM medal_rows
+GROUP BY noc ORDER BY medals DESC, noc NULLS FIRST
+"""
+
+MEDAL_EVENT_TOTAL_SQL = """
+SELECT count(DISTINCT event)
+       + CASE WHEN count(*) FILTER (WHERE event IS NULL) > 0 THEN 1 ELSE 0 END AS events
+FROM medal_rows
+"""
+
+MEDAL_TABLE_SQL = """
+SELECT noc, count(noc) AS medals FROM (
+  SELECT DISTINCT noc, event,
+         CASE WHEN (SELECT medal FROM params) = 'Any' THEN medal ELSE sport END AS place
+  FROM medal_rows WHERE event IS NOT NULL)
+GROUP BY noc ORDER BY medals DESC, noc NULLS FIRST
+"""
+
+_PROGRAMME_CTE = """
+prog AS (SELECT DISTINCT CAST(year AS VARCHAR) || '-' || city AS edition, event, sport, year
+         FROM e WHERE year = (SELECT year FROM params))
+-- query
+"""
+
+EVENT_PODIUMS_SQL = _PROGRAMME_CTE + """
+SELECT m.event, m.noc, m.medal, coalesce(string_agg(m.name, ',' ORDER BY m.name), '') AS winners
+FROM medal_rows m JOIN prog p ON p.event = m.event
+GROUP BY m.event, m.noc, m.medal
+"""
+
+EVENT_WINNERS_SQL = _PROGRAMME_CTE + """
+SELECT m.sport, m.event, m.noc, coalesce(string_agg(m.name, ',' ORDER BY m.name), '') AS winners
+FROM medal_rows m JOIN prog p ON p.event = m.event
+GROUP BY m.sport, m.event, m.noc
+"""
+
+MEDAL_PROGRESSION_SQL = """
+SELECT CAST(year AS VARCHAR) || '-' || city AS edition, count(DISTINCT event) AS medals
+FROM passing WHERE noc = (SELECT noc FROM params)
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+MEDAL_PROGRESSION_ALL_NOCS_SQL = """
+SELECT noc, CAST(year AS VARCHAR) || '-' || city AS edition, count(DISTINCT event) AS medals
+FROM passing WHERE noc IS NOT NULL GROUP BY 1, 2
+"""
+
+MEDAL_TABLE_ALL_EDITIONS_SQL = """
+SELECT year, noc, medals FROM medal_tables
+"""
+
+CUMULATIVE_MEDALS_BY_NOC_SQL = """
+SELECT year, noc, medals,
+       CAST(sum(medals) OVER (PARTITION BY noc ORDER BY year
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative
+FROM medal_tables WHERE noc IS NOT NULL
+"""
+
+MEDAL_RANK_BY_EDITION_SQL = """
+SELECT year, noc, medals,
+       CAST(rank() OVER (PARTITION BY year ORDER BY medals DESC) AS INTEGER) AS rank
+FROM medal_tables WHERE noc IS NOT NULL
+"""
+
+TOP_NOCS_PER_EDITION_SQL = """
+SELECT * FROM (""" + MEDAL_RANK_BY_EDITION_SQL + """) WHERE rank <= (SELECT k FROM params)
+"""
+
+MEDAL_SHARE_BY_NOC_SQL = """
+SELECT t.year, t.noc, t.medals,
+       CASE WHEN y.total = 0 THEN 0.0
+            ELSE CAST(t.medals AS DOUBLE) / CAST(y.total AS DOUBLE) * 100 END AS share
+FROM medal_tables t
+JOIN (SELECT year, sum(medals) AS total FROM medal_tables GROUP BY year) y ON y.year = t.year
+WHERE t.noc IS NOT NULL
+"""
+
+MEDALS_BY_SPORT_NOC_SQL = """
+SELECT sport, noc,
+       count(*) FILTER (WHERE medal = 'G') AS gold,
+       count(*) FILTER (WHERE medal = 'S') AS silver,
+       count(*) FILTER (WHERE medal = 'B') AS bronze,
+       count(*) AS total
+FROM (SELECT DISTINCT sport, noc, medal, year, event FROM e
+      WHERE year IS NOT NULL AND event IS NOT NULL AND noc IS NOT NULL
+        AND medal IN ('G', 'S', 'B'))
+GROUP BY sport, noc
+"""
+
+PODIUM_ANOMALIES_SQL = """
+SELECT * FROM (
+  SELECT year, city, event,
+         count(DISTINCT noc) FILTER (WHERE medal = 'G') AS golds,
+         count(DISTINCT noc) FILTER (WHERE medal = 'S') AS silvers,
+         count(DISTINCT noc) FILTER (WHERE medal = 'B') AS bronzes
+  FROM e WHERE year IS NOT NULL AND city IS NOT NULL AND event IS NOT NULL
+  GROUP BY year, city, event)
+WHERE golds > 1 OR silvers > 1 OR bronzes > 2
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.expressions import edition_label, medal_passes, percent_share, round_half_up
 from podium.operators.relational import count_values_with_null, count_when, union_by_name
+from podium.plans.reference import round2_sql
 
 MALE, FEMALE = "M", "F"
 
@@ -161,3 +162,114 @@ def entries_by_season(seasoned: DataFrame) -> DataFrame:
     """
     return (seasoned.groupBy("season", "year")
             .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("noc").alias("nocs")))
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+def _pct(part: str, other: str, rounded: bool) -> str:
+    expr = (f"CASE WHEN {part} + {other} = 0 THEN 0.0 "
+            f"ELSE CAST({part} AS DOUBLE) / CAST({part} + {other} AS DOUBLE) * 100 END")
+    return round2_sql(expr) if rounded else expr
+
+
+_GENDER_COUNTS_SQL = ("count(*) FILTER (WHERE gender = 'M') AS males, "
+                      "count(*) FILTER (WHERE gender = 'F') AS females")
+
+ENTRIES_BY_NOC_SQL = """
+SELECT noc, count(event) AS entries FROM e WHERE year = (SELECT year FROM params)
+GROUP BY noc ORDER BY entries DESC, noc NULLS FIRST
+"""
+
+EDITION_TOTALS_SQL = """
+SELECT count(DISTINCT event)
+         + CASE WHEN count(*) FILTER (WHERE event IS NULL) > 0 THEN 1 ELSE 0 END AS events,
+       count(*) AS entries,
+       count(DISTINCT noc)
+         + CASE WHEN count(*) FILTER (WHERE noc IS NULL) > 0 THEN 1 ELSE 0 END AS nocs
+FROM e WHERE year = (SELECT year FROM params)
+"""
+
+ENTRIES_PER_EDITION_SQL = """
+SELECT edition, count(name) AS entries FROM ed GROUP BY edition ORDER BY edition NULLS FIRST
+"""
+
+NOCS_PER_EDITION_SQL = """
+SELECT edition, count(DISTINCT noc) AS nocs FROM ed GROUP BY edition ORDER BY edition NULLS FIRST
+"""
+
+SPORTS_PER_EDITION_SQL = """
+SELECT edition, count(DISTINCT sport) AS sports FROM ed
+GROUP BY edition ORDER BY edition NULLS FIRST
+"""
+
+EVENT_ENTRIES_PER_EDITION_SQL = """
+SELECT edition, count(event) AS event_entries FROM ed
+GROUP BY edition ORDER BY edition NULLS FIRST
+"""
+
+CHART_SERIES_MAX_SQL = """
+SELECT series, edition, max(value) AS value FROM (
+  SELECT 'entries' AS series, edition, count(name) AS value FROM ed GROUP BY edition
+  UNION ALL
+  SELECT 'event_entries', edition, count(event) FROM ed GROUP BY edition)
+WHERE edition IS NOT NULL GROUP BY series, edition
+"""
+
+GENDER_BREAKDOWN_SQL = f"""
+SELECT edition, males, females, {_pct('males', 'females', True)} AS pct_male,
+       {_pct('females', 'males', True)} AS pct_female
+FROM (SELECT edition, {_GENDER_COUNTS_SQL} FROM ed WHERE gender IN ('M', 'F') GROUP BY edition)
+ORDER BY edition NULLS FIRST
+"""
+
+TEAM_GENDER_SPLIT_SQL = f"""
+SELECT males, females, {_pct('males', 'females', False)} AS pct_male,
+       {_pct('females', 'males', False)} AS pct_female
+FROM (SELECT {_GENDER_COUNTS_SQL} FROM e
+      WHERE noc = (SELECT noc FROM params) AND year = (SELECT year FROM params))
+"""
+
+TEAM_GENDER_SPLIT_ALL_SQL = f"""
+SELECT noc, year, males, females, {_pct('males', 'females', False)} AS pct_male,
+       {_pct('females', 'males', False)} AS pct_female
+FROM (SELECT noc, year, {_GENDER_COUNTS_SQL} FROM e
+      WHERE noc IS NOT NULL AND year IS NOT NULL GROUP BY noc, year)
+"""
+
+GENDER_BY_SPORT_SQL = f"""
+SELECT year, sport, males, females, {_pct('females', 'males', True)} AS pct_female
+FROM (SELECT year, sport, {_GENDER_COUNTS_SQL} FROM e WHERE gender IN ('M', 'F')
+      GROUP BY year, sport)
+"""
+
+EDITION_SUMMARY_SQL = f"""
+SELECT edition, count(*) AS entries, count(DISTINCT noc) AS nocs,
+       count(DISTINCT sport) AS sports, count(DISTINCT event) AS events,
+       {_GENDER_COUNTS_SQL},
+       count(*) FILTER (WHERE medal IS NOT NULL AND medal <> 'null') AS medal_rows
+FROM ed GROUP BY edition
+"""
+
+NOC_SUMMARY_SQL = """
+SELECT noc, count(*) AS entries, count(DISTINCT edition) AS editions,
+       min(year) AS first_year, max(year) AS last_year,
+       count(*) FILTER (WHERE medal IS NOT NULL AND medal <> 'null') AS medal_rows
+FROM ed GROUP BY noc
+"""
+
+TEAM_SIZES_SQL = """
+SELECT year, event, noc, count(*) AS entries, count(DISTINCT name) AS athletes
+FROM e WHERE year IS NOT NULL AND event IS NOT NULL AND noc IS NOT NULL
+GROUP BY year, event, noc
+"""
+
+BODY_STATS_BY_SPORT_SQL = """
+SELECT sport, gender, count(*) AS entries, count(height) AS measured,
+       avg(height) AS avg_height, avg(weight) AS avg_weight
+FROM e WHERE gender IN ('M', 'F') GROUP BY sport, gender
+"""
+
+ENTRIES_BY_SEASON_SQL = """
+SELECT season, year, count(*) AS entries, count(DISTINCT noc) AS nocs
+FROM seasoned GROUP BY season, year
+"""

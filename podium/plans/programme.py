@@ -102,3 +102,61 @@ def event_programme_changes(seasoned: DataFrame) -> DataFrame:
                .join(held, ["season", "year", "event"], "left_anti")
                .select("season", "year", "event", F.lit("dropped").alias("change")))
     return added.unionByName(dropped)
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+EDITION_SPORTS_SQL = """
+SELECT DISTINCT edition, sport, year FROM ed WHERE year = (SELECT year FROM params)
+ORDER BY edition NULLS FIRST, sport NULLS FIRST
+"""
+
+SPORT_NAMES_SQL = """
+SELECT DISTINCT sport FROM e WHERE year = (SELECT year FROM params) ORDER BY sport NULLS FIRST
+"""
+
+EVENT_CATALOG_SQL = """
+SELECT DISTINCT edition, event, sport, year FROM ed
+ORDER BY edition NULLS FIRST, sport NULLS FIRST
+"""
+
+EDITION_EVENTS_SQL = """
+SELECT DISTINCT edition, event, sport, year FROM ed WHERE year = (SELECT year FROM params)
+"""
+
+EDITION_PROGRAMME_SQL = """
+SELECT sport, event, year FROM (""" + EDITION_EVENTS_SQL + """)
+"""
+
+PROGRAMME_BY_SPORT_SQL = """
+SELECT sport, event FROM (""" + EDITION_EVENTS_SQL + """) ORDER BY sport NULLS FIRST
+"""
+
+EVENTS_PER_YEAR_SQL = """
+SELECT CAST(year AS VARCHAR) AS year, count(DISTINCT event) AS events FROM e
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+SPORT_DEBUTS_SQL = """
+SELECT sport, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT edition) AS editions, count(DISTINCT event) AS events
+FROM ed WHERE sport IS NOT NULL AND year IS NOT NULL GROUP BY sport
+"""
+
+EVENT_PROGRAMME_CHANGES_SQL = """
+steps AS (
+  SELECT season, year, lag(year) OVER (PARTITION BY season ORDER BY year) AS prev
+  FROM (SELECT DISTINCT season, year FROM seasoned WHERE year IS NOT NULL)),
+held AS (SELECT DISTINCT season, year, event FROM seasoned
+         WHERE year IS NOT NULL AND event IS NOT NULL)
+-- query
+SELECT s.season, s.year, h.event, 'added' AS change
+FROM steps s JOIN held h ON h.season = s.season AND h.year = s.year
+WHERE s.prev IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM held x WHERE x.season = s.season AND x.year = s.prev AND x.event = h.event)
+UNION ALL
+SELECT s.season, s.year, h.event, 'dropped' AS change
+FROM steps s JOIN held h ON h.season = s.season AND h.year = s.prev
+WHERE NOT EXISTS (
+  SELECT 1 FROM held x WHERE x.season = s.season AND x.year = s.year AND x.event = h.event)
+"""

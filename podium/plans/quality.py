@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.codes import CODE_MAP, recode_exact, recode_substring
+from podium.functions.codes import CODE_MAP, RECODE_STEPS, recode_exact, recode_substring
 from podium.functions.expressions import is_number_text, name_key
 from podium.operators.relational import broadcast_if_bounded, union_by_name
 
@@ -210,3 +210,123 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
     years = broadcast_if_bounded(games.groupBy("game_id").agg(F.min("year").alias("year")))
     return late_counts.join(years, "game_id", "left").select(
         "game_id", "year", "rows", "late_rows", "first_recorded", "last_recorded")
+
+
+# Reference SQL (see podium.plans.reference) ---------------------------------
+
+_MISSING_SQL = """concat_ws(',',
+  CASE WHEN NOT EXISTS (SELECT 1 FROM athletes a WHERE a.id = r.athlete_id) THEN 'athlete' END,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM games g WHERE g.game_id = r.game_id) THEN 'game' END,
+  CASE WHEN EXISTS (SELECT 1 FROM games g WHERE g.game_id = r.game_id)
+        AND NOT EXISTS (SELECT 1 FROM games g JOIN cities c ON c.city_id = g.city_id
+                        WHERE g.game_id = r.game_id) THEN 'city' END,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM sports s WHERE s.sport_id = r.sport_id) THEN 'sport' END,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM teams t WHERE t.team_id = r.team_id) THEN 'team' END,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM competitions v WHERE v.event_id = r.event_id)
+       THEN 'event' END)"""
+
+ORPHAN_RESULTS_SQL = f"""
+SELECT * FROM (SELECT r.*, {_MISSING_SQL} AS missing FROM results r) WHERE missing <> ''
+"""
+
+DUPLICATE_RESULTS_SQL = """
+SELECT athlete_id, game_id, sport_id, team_id, event_id, age, medal, recorded_at,
+       count(*) AS copies
+FROM results GROUP BY ALL HAVING count(*) > 1
+"""
+
+VALIDATE_RESULTS_SQL = f"""
+m AS (SELECT r.*, {_MISSING_SQL} AS missing FROM results r)
+-- query
+SELECT 'total' AS "check", count(*) AS rows FROM results
+UNION ALL SELECT 'missing_athlete', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'athlete')) FROM m
+UNION ALL SELECT 'missing_game', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'game')) FROM m
+UNION ALL SELECT 'missing_city', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'city')) FROM m
+UNION ALL SELECT 'missing_sport', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'sport')) FROM m
+UNION ALL SELECT 'missing_team', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'team')) FROM m
+UNION ALL SELECT 'missing_event', count(*) FILTER (WHERE list_contains(string_split(missing, ','), 'event')) FROM m
+UNION ALL SELECT 'repeated', (SELECT count(*) FROM results)
+                             - (SELECT count(*) FROM (SELECT DISTINCT * FROM results))
+UNION ALL SELECT 'unknown_medal', count(*) FILTER (
+  WHERE medal IS NOT NULL AND medal NOT IN ('G', 'S', 'B', 'null', 'NA')) FROM results
+"""
+
+_NUMBER = r"regexp_matches(trim({c}), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')"
+
+QUARANTINE_LATE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, concat_ws(',',
+    CASE WHEN name IS NULL OR trim(name) = '' THEN 'name' END,
+    CASE WHEN height IS NOT NULL AND height <> 'NA' AND NOT {_NUMBER.format(c='height')}
+         THEN 'height' END,
+    CASE WHEN weight IS NOT NULL AND weight <> 'NA' AND NOT {_NUMBER.format(c='weight')}
+         THEN 'weight' END) AS reason
+  FROM late_entries)
+WHERE reason <> ''
+"""
+
+UNMAPPED_CODES_SQL = """
+SELECT noc, count(*) AS entries FROM e
+WHERE noc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM nocs_pub n WHERE n.noc = e.noc)
+GROUP BY noc
+"""
+
+CODE_MAPPING_AUDIT_SQL = """
+SELECT source, code, coalesce(m.new, code) AS recoded, coalesce(m.new, code) <> code AS changed,
+       rows
+FROM (SELECT source, code, count(*) AS rows FROM (
+        SELECT 'teams' AS source, noc AS code FROM teams
+        UNION ALL SELECT 'noc_regions', noc FROM noc_regions
+        UNION ALL SELECT 'late_entries', noc FROM late_entries)
+      WHERE code IS NOT NULL GROUP BY source, code) c
+LEFT JOIN code_map m ON m.old = c.code
+"""
+
+NOC_CODE_CONFLICTS_SQL = """
+used AS (SELECT noc, count(*) AS n FROM e WHERE noc IS NOT NULL GROUP BY noc)
+-- query
+SELECT p.old, p.new, o.n AS old_rows, w.n AS new_rows
+FROM (SELECT DISTINCT old, new FROM code_map WHERE old <> new) p
+JOIN used o ON o.noc = p.old JOIN used w ON w.noc = p.new
+"""
+
+
+def _substring_recode_sql(col: str) -> str:
+    expr = col
+    for old, new in RECODE_STEPS:
+        expr = f"replace({expr}, '{old}', '{new}')"
+    return expr
+
+
+RECODE_CODES_SUBSTRING_SQL = f"""
+SELECT code, {_substring_recode_sql('code')} AS substring,
+       coalesce((SELECT new FROM code_map WHERE old = code), code) AS exact,
+       {_substring_recode_sql('code')} = coalesce((SELECT new FROM code_map WHERE old = code), code)
+         AS same
+FROM (SELECT DISTINCT code FROM (
+        SELECT noc AS code FROM teams UNION ALL SELECT noc FROM noc_regions
+        UNION ALL SELECT noc FROM late_entries) WHERE code IS NOT NULL)
+"""
+
+LATE_ENTRIES_ATHLETE_MATCH_SQL = r"""
+SELECT l.name_key, l.late_rows, coalesce(a.athletes, 0) AS athletes
+FROM (SELECT lower(trim(regexp_replace(name, '\s+', ' ', 'g'))) AS name_key,
+             count(*) AS late_rows
+      FROM late_entries WHERE name IS NOT NULL GROUP BY 1) l
+LEFT JOIN (SELECT lower(trim(regexp_replace(name, '\s+', ' ', 'g'))) AS name_key,
+                  count(DISTINCT id) AS athletes
+           FROM athletes WHERE name IS NOT NULL GROUP BY 1) a ON a.name_key = l.name_key
+"""
+
+LATE_RECORDED_RESULTS_SQL = """
+SELECT b.game_id, (SELECT min(g.year) FROM games g WHERE g.game_id = b.game_id) AS year,
+       b.rows, b.late_rows, b.first_recorded, b.last_recorded
+FROM (SELECT r.game_id, count(*) AS rows,
+             count(*) FILTER (WHERE epoch_us(r.recorded_at) - epoch_us(f.first_recorded)
+                                    > CAST(30 AS BIGINT) * 86400 * 1000000) AS late_rows,
+             min(r.recorded_at) AS first_recorded, max(r.recorded_at) AS last_recorded
+      FROM results r
+      JOIN (SELECT game_id, min(recorded_at) AS first_recorded FROM results GROUP BY game_id) f
+        ON f.game_id = r.game_id
+      GROUP BY r.game_id) b
+"""

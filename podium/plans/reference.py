@@ -75,18 +75,33 @@ e AS (
   SELECT name, medal, city, noc, year, sport, event, gender, height, weight FROM published
   UNION ALL
   SELECT name, medal, city, noc, year, sport, event, gender, height, weight FROM late),
-medal_rows AS (
-  SELECT m.* FROM e m WHERE m.year = (SELECT year FROM params) AND {medal_pred})
+passing AS (SELECT m.* FROM e m WHERE {medal_pred}),
+medal_rows AS (SELECT * FROM passing WHERE year = (SELECT year FROM params)),
+ed AS (SELECT *, {edition_sql()} AS edition FROM e),
+medal_tables AS (
+  SELECT year, noc, count(noc) AS medals FROM (
+    SELECT DISTINCT year, noc, event,
+           CASE WHEN (SELECT medal FROM params) = 'Any' THEN medal ELSE sport END AS place
+    FROM passing WHERE year IS NOT NULL AND event IS NOT NULL)
+  GROUP BY year, noc),
+games_pub AS (
+  SELECT g.year, g.season, c.city, c.country
+  FROM games g JOIN cities c ON g.city_id = c.city_id),
+nocs_pub AS (SELECT {recode_sql('noc_regions.noc')} AS noc, region, notes FROM noc_regions),
+seasoned AS (
+  SELECT name, medal, city, noc, year, sport, event, gender, height, weight, season
+  FROM published
+  UNION ALL
+  SELECT name, medal, city, noc, year, sport, event, gender, height, weight, 'Summer'
+  FROM late)
 """
 
 
 def reference_sql(body: str, **params) -> str:
     """A runnable statement: the shared CTEs, then ``body``.
 
-    ``body`` may start with its own ``WITH``-less CTE list by beginning with a
-    comma-free ``SELECT``; bodies that need extra CTEs write them as
-    ``name AS (...)`` pairs before a final ``SELECT``, separated by the marker
-    line ``-- query``.
+    A body that needs CTEs of its own lists them (``name AS (...)``, comma
+    separated) above a line ``-- query`` that precedes its final ``SELECT``.
     """
     if "-- query" in body:
         ctes, query = body.split("-- query", 1)

@@ -1,0 +1,29 @@
+"""Every report with a SQL statement matches DuckDB on the same raw tables.
+
+The sf0.01 tables carry the realistic mix; the odd tables add NULLs, repeated
+rows and repeated keys in every source.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, data_dir, duck, spark_rows
+from podium import jobs
+from podium.plans.reference_queries import BODIES, statement
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    path = data_dir(request.param)
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(BODIES))
+def test_report_matches_sql(spark, folder, name):
+    path, con = folder
+    expected = con.sql(statement(name)).fetchall()
+    df = getattr(jobs, name)(spark, path)
+    assert_same_rows(spark_rows(df), expected, name)
