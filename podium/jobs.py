@@ -17,10 +17,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality
+from podium.plans import (
+    bundle,
+    careers,
+    explore,
+    ingest,
+    lookups,
+    medals,
+    models,
+    participation,
+    programme,
+    quality,
+)
 from podium.session import work_dir
 from podium.sources import sinks
 from podium.sources.tables import SourceTables
+from podium.streaming import aggregates as streaming_aggregates
+from podium.streaming import ingest as streaming_ingest
 
 DEFAULT_NOC = "GBR"
 DEFAULT_MEDAL = "Any"
@@ -499,3 +512,79 @@ def sample_entries_by_edition(spark: SparkSession, source_dir: str,
 def approx_top_nocs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Committees holding at least 1% of all entries."""
     return explore.approx_top_nocs(_entries(spark, source_dir))
+
+
+# Streaming -----------------------------------------------------------------
+
+def _results_landing(spark: SparkSession, source_dir: str) -> str:
+    """Result files of a source folder as a stream source: ``results*.parquet``.
+
+    A glob rather than the dataset path, so that a single file, a folder of
+    part files and newly landed ``results-<batch>.parquet`` files all match.
+    """
+    return f"{source_dir.rstrip('/')}/results*.parquet"
+
+
+def stream_results_ingest(spark: SparkSession, source_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Append landed result rows to the results table exactly once; return the table."""
+    root = _out(spark, "stream_results_ingest", out_dir)
+    return streaming_ingest.ingest_landed_results(
+        spark, _results_landing(spark, source_dir), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_medal_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live medal table per year and committee over streamed results (any medal)."""
+    root = _out(spark, "stream_medal_table", out_dir)
+    results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
+    entries = streaming_aggregates.streamed_entries(_tables(spark, source_dir), results)
+    query = streaming_aggregates.run_complete(
+        streaming_aggregates.live_medal_table(entries), f"{root}/table", f"{root}/checkpoint")
+    streaming_aggregates.stream_and_wait(query)
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_edition_counts(spark: SparkSession, source_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Live named-entry counts per edition over streamed results."""
+    root = _out(spark, "stream_edition_counts", out_dir)
+    results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
+    entries = streaming_aggregates.streamed_entries(_tables(spark, source_dir), results)
+    query = streaming_aggregates.run_complete(
+        streaming_aggregates.live_edition_counts(entries), f"{root}/table", f"{root}/checkpoint")
+    streaming_aggregates.stream_and_wait(query)
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_daily_volume_watermarked(spark: SparkSession, source_dir: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Result rows per Games and recording day, rows later than 30 days dropped."""
+    root = _out(spark, "stream_daily_volume", out_dir)
+    results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
+    query = streaming_aggregates.run_change_log(
+        streaming_aggregates.daily_volume(results), f"{root}/log", f"{root}/checkpoint")
+    streaming_aggregates.stream_and_wait(query)
+    return streaming_aggregates.latest_from_change_log(spark, f"{root}/log",
+                                                       ["game_id", "day"], ["rows"])
+
+
+# Models and the reporting job ----------------------------------------------
+
+def medal_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train on published entries; medal probability of every late-edition entry."""
+    e = ingest.Entries(_tables(spark, source_dir))
+    return models.medal_likelihood_of_late_editions(e.published(), e.late())
+
+
+def gender_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imputed gender, with confidence, of every athlete whose gender is missing."""
+    t = _tables(spark, source_dir)
+    return models.impute_gender(t.athletes, t.results, t.competitions)
+
+
+def report_bundle(spark: SparkSession, source_dir: str, year: int | None = None,
+                  medal: str = DEFAULT_MEDAL, noc: str = DEFAULT_NOC,
+                  out_dir: str | None = None) -> DataFrame:
+    """Write every report for one year, medal and committee; (report, rows) per report."""
+    return bundle.report_bundle(spark, _entries(spark, source_dir), _out(spark, "reports", out_dir),
+                                resolve_year(spark, source_dir, year), medal, noc)

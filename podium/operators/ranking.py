@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.relational import broadcast_if_bounded
-
 
 def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None) -> DataFrame:
     """(groups..., value, rank) for every distinct value of each group."""
@@ -30,16 +28,15 @@ def value_ranks(df: DataFrame, value: str, groups: list[str] | None = None) -> D
 def rank_by_value(df: DataFrame, value: str, groups: list[str] | None = None) -> DataFrame:
     """Add ``rank`` (competition rank, largest value first) within each group.
 
-    The histogram of distinct values per group is small, so it is broadcast
-    after a size probe and joined back to the rows without a shuffle of them.
+    The histogram of distinct values per group is small; adaptive execution
+    measures it and broadcasts it back to the rows instead of shuffling them.
     """
     groups = list(groups or [])
-    ranks = broadcast_if_bounded(value_ranks(df, value, groups))
-    return df.join(ranks, [*groups, value])
+    return df.join(value_ranks(df, value, groups), [*groups, value])
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, groups: list[str] | None = None) -> DataFrame:
     """Rows ranked ``k`` or better within their group; everyone tied at the cut-off stays."""
     groups = list(groups or [])
     ranks = value_ranks(df, value, groups).where(F.col("rank") <= int(k))
-    return df.join(broadcast_if_bounded(ranks), [*groups, value])
+    return df.join(ranks, [*groups, value])

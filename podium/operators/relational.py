@@ -27,22 +27,37 @@ class SizeCheck:
     within: bool
 
 
-def probe_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-               max_bytes: int = BROADCAST_MAX_BYTES) -> SizeCheck:
-    """Count at most ``max_rows + 1`` rows of ``df`` and their string bytes.
-
-    The probe reads no more than one row past the limit, so its cost is bounded
-    even when the table turns out large; its result is a proven bound, not an
-    estimate from file sizes.
-    """
+def _probe(df: DataFrame, max_rows: int) -> DataFrame:
+    """One row (n, b): rows and string bytes among at most ``max_rows + 1`` rows."""
     strings = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0))
                for f in df.schema.fields if f.dataType.typeName() == "string"]
     width = reduce(lambda a, b: a + b, strings) if strings else F.lit(0)
-    row = (df.limit(max_rows + 1)
-             .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(width), F.lit(0)).alias("b"))
-             .first())
-    rows, nbytes = int(row["n"]), int(row["b"])
-    return SizeCheck(rows, nbytes, rows <= max_rows and nbytes <= max_bytes)
+    return (df.limit(max_rows + 1)
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.coalesce(F.sum(width), F.lit(0)).cast("long").alias("b")))
+
+
+def probe_sizes(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS,
+                max_bytes: int = BROADCAST_MAX_BYTES) -> list[SizeCheck]:
+    """Count at most ``max_rows + 1`` rows of each DataFrame and their string bytes.
+
+    All probes run as one Spark job. A probe reads no more than one row past
+    the limit, so its cost is bounded even when a table turns out large, and
+    its answer is a proven bound rather than an estimate from file sizes.
+    """
+    if not dfs:
+        return []
+    probes = [_probe(df, max_rows).select(F.lit(i).alias("i"), "n", "b")
+              for i, df in enumerate(dfs)]
+    found = {r["i"]: (int(r["n"]), int(r["b"])) for r in reduce(DataFrame.union, probes).collect()}
+    return [SizeCheck(n, b, n <= max_rows and b <= max_bytes)
+            for n, b in (found[i] for i in range(len(dfs)))]
+
+
+def probe_size(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               max_bytes: int = BROADCAST_MAX_BYTES) -> SizeCheck:
+    """Bounded size probe of one DataFrame (see :func:`probe_sizes`)."""
+    return probe_sizes([df], max_rows, max_bytes)[0]
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -53,7 +68,14 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     join, which adaptive execution may still turn into a broadcast at runtime
     once it has measured the side.
     """
-    return F.broadcast(df) if probe_size(df, max_rows, max_bytes).within else df
+    return broadcast_all_bounded(df, max_rows=max_rows, max_bytes=max_bytes)[0]
+
+
+def broadcast_all_bounded(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                          max_bytes: int = BROADCAST_MAX_BYTES) -> list[DataFrame]:
+    """:func:`broadcast_if_bounded` for several lookups with one probe job."""
+    checks = probe_sizes(list(dfs), max_rows, max_bytes)
+    return [F.broadcast(df) if c.within else df for df, c in zip(dfs, checks)]
 
 
 def union_positional(*dfs: DataFrame) -> DataFrame:

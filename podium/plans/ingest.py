@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.codes import recode
 from podium.functions.expressions import parse_height, parse_weight
-from podium.operators.relational import broadcast_if_bounded, union_positional
+from podium.operators.relational import broadcast_all_bounded, broadcast_if_bounded, union_positional
 from podium.sources import sinks
 from podium.sources.schemas import ENTRY_COLUMNS, RESULT_FILE
 from podium.sources.tables import SourceTables, check_parquet_columns, scan_csv_shards
@@ -89,14 +89,17 @@ def star_join(results: DataFrame, athletes: DataFrame, games: DataFrame, cities:
     Output columns: the result ids, medal, age, recorded_at, year, season,
     city, sport, raw team code, event, name, gender, height, weight.
     """
-    host = games.select("game_id", "year", "season", "city_id").join(
-        broadcast_if_bounded(cities.select("city_id", "city")), "city_id").drop("city_id")
+    host = (games.select("game_id", "year", "season", "city_id")
+            .join(cities.select("city_id", "city"), "city_id").drop("city_id"))
+    host, sport, team, event = broadcast_all_bounded(
+        host, sports.select("sport_id", "sport"),
+        teams.select("team_id", F.col("noc").alias("team_noc")),
+        competitions.select("event_id", "event"))
     return (results
-            .join(broadcast_if_bounded(host), "game_id")
-            .join(broadcast_if_bounded(sports.select("sport_id", "sport")), "sport_id")
-            .join(broadcast_if_bounded(teams.select("team_id", F.col("noc").alias("team_noc"))),
-                  "team_id")
-            .join(broadcast_if_bounded(competitions.select("event_id", "event")), "event_id")
+            .join(host, "game_id")
+            .join(sport, "sport_id")
+            .join(team, "team_id")
+            .join(event, "event_id")
             .join(athletes.select(F.col("id").alias("athlete_id"), "name", "gender",
                                   "height", "weight"), "athlete_id"))
 

@@ -28,7 +28,7 @@ from podium.functions.expressions import (
     medal_rank,
 )
 from podium.operators.ranking import rank_by_value, top_k_with_ties
-from podium.operators.relational import broadcast_if_bounded, count_values_with_null, joined_with_repeats
+from podium.operators.relational import count_values_with_null, joined_with_repeats
 from podium.plans.programme import programme_multiplicity
 
 COLOURS = ("G", "S", "B")
@@ -81,7 +81,7 @@ def medal_table(entries: DataFrame, year: int, medal: str = "Any") -> DataFrame:
 def _winners(entries: DataFrame, year: int, medal: str, group: list[str]) -> DataFrame:
     rows = medal_rows(entries, year, medal).where(F.col("event").isNotNull())
     per_name = rows.groupBy(*group, "name").agg(F.count(F.lit(1)).alias("copies"))
-    times = broadcast_if_bounded(programme_multiplicity(entries, year))
+    times = programme_multiplicity(entries, year)
     return (per_name.join(times, "event")
             .groupBy(*group)
             .agg(joined_with_repeats(F.col("name"), F.col("copies") * F.col("listings"))
@@ -159,7 +159,7 @@ def medal_share_by_noc(entries: DataFrame, medal: str = "Any") -> DataFrame:
     table = medal_table_all_editions(entries, medal)
     totals = table.groupBy("year").agg(F.sum("medals").alias("total"))
     return (table.where(F.col("noc").isNotNull())
-            .join(broadcast_if_bounded(totals), "year")
+            .join(totals, "year")
             .select("year", "noc", "medals",
                     F.coalesce(F.try_divide(F.col("medals").cast("double"),
                                             F.col("total").cast("double")) * F.lit(100.0),

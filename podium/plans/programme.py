@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import edition_label
-from podium.operators.relational import broadcast_if_bounded
 
 
 def _of_year(entries: DataFrame, year: int) -> DataFrame:
@@ -91,7 +90,6 @@ def event_programme_changes(seasoned: DataFrame) -> DataFrame:
     steps = (years.withColumn("prev", F.lag("year").over(Window.partitionBy("season")
                                                          .orderBy("year")))
              .where(F.col("prev").isNotNull()))
-    steps = broadcast_if_bounded(steps)
     held = (seasoned.where(F.col("year").isNotNull() & F.col("event").isNotNull())
             .select("season", "year", "event").distinct())
     now = held.join(steps, ["season", "year"])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.codes import CODE_MAP, RECODE_STEPS, recode_exact, recode_substring
 from podium.functions.expressions import is_number_text, name_key
-from podium.operators.relational import broadcast_if_bounded, union_by_name
+from podium.operators.relational import broadcast_all_bounded, broadcast_if_bounded, union_by_name
 
 RESULT_ROW = ["athlete_id", "game_id", "sport_id", "team_id", "event_id", "age", "medal",
               "recorded_at"]
@@ -26,27 +26,29 @@ LOOKUP_CHECKS = ["athlete", "game", "city", "sport", "team", "event"]
 KNOWN_MEDALS = ("G", "S", "B", "null", "NA")
 
 
-def _flag(keys: DataFrame, key: str, flag: str, bounded: bool = True) -> DataFrame:
-    found = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return broadcast_if_bounded(found) if bounded else found
+def _found(keys: DataFrame, key: str, flag: str) -> DataFrame:
+    return keys.select(key).distinct().withColumn(flag, F.lit(True))
 
 
 def lookup_flags(results: DataFrame, athletes: DataFrame, games: DataFrame, cities: DataFrame,
                  sports: DataFrame, teams: DataFrame, competitions: DataFrame) -> DataFrame:
     """Results with one boolean per lookup: ``missing_<name>`` is true when it fails."""
-    city_ids = cities.select("city_id").distinct().withColumn("_city", F.lit(True))
+    city_ids = _found(cities, "city_id", "_city")
     game_keys = (games.select("game_id", "city_id")
-                 .join(broadcast_if_bounded(city_ids), "city_id", "left")
+                 .join(city_ids, "city_id", "left")
                  .groupBy("game_id")
                  .agg(F.max(F.coalesce(F.col("_city"), F.lit(False))).alias("_city"))
                  .withColumn("_game", F.lit(True)))
-    athlete_ids = athletes.select(F.col("id").alias("athlete_id")).distinct() \
-        .withColumn("_athlete", F.lit(True))
+    game_keys, sport_ids, team_ids, event_ids = broadcast_all_bounded(
+        game_keys, _found(sports, "sport_id", "_sport"), _found(teams, "team_id", "_team"),
+        _found(competitions, "event_id", "_event"))
+    athlete_ids = _found(athletes.select(F.col("id").alias("athlete_id")), "athlete_id",
+                         "_athlete")
     flagged = (results
-               .join(broadcast_if_bounded(game_keys), "game_id", "left")
-               .join(_flag(sports, "sport_id", "_sport"), "sport_id", "left")
-               .join(_flag(teams, "team_id", "_team"), "team_id", "left")
-               .join(_flag(competitions, "event_id", "_event"), "event_id", "left")
+               .join(game_keys, "game_id", "left")
+               .join(sport_ids, "sport_id", "left")
+               .join(team_ids, "team_id", "left")
+               .join(event_ids, "event_id", "left")
                .join(athlete_ids, "athlete_id", "left"))
     missing = {
         "athlete": F.col("_athlete").isNull(),
@@ -153,7 +155,6 @@ def noc_code_conflicts(entries: DataFrame) -> DataFrame:
         "old string, new string")
     used = (entries.where(F.col("noc").isNotNull()).groupBy("noc")
             .agg(F.count(F.lit(1)).alias("n")))
-    used = broadcast_if_bounded(used)
     return (F.broadcast(pairs)
             .join(used.select(F.col("noc").alias("old"), F.col("n").alias("old_rows")), "old")
             .join(used.select(F.col("noc").alias("new"), F.col("n").alias("new_rows")), "new")
@@ -201,7 +202,7 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
     late_after = F.unix_micros("recorded_at") - F.unix_micros("first_recorded")
     window_micros = int(days) * 86_400 * 1_000_000
     late_counts = (results.select("game_id", "recorded_at")
-                   .join(broadcast_if_bounded(bounds), "game_id")
+                   .join(bounds, "game_id")
                    .groupBy("game_id")
                    .agg(F.count(F.lit(1)).alias("rows"),
                         F.count(F.when(late_after > F.lit(window_micros), F.lit(1))).alias("late_rows"),

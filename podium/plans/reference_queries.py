@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality
 from podium.plans.reference import reference_sql
+from podium.streaming import aggregates as streaming
 
 #: Report name -> (SQL body, parameters other than the defaults).
 BODIES: dict[str, tuple[str, dict]] = {
@@ -81,6 +82,9 @@ BODIES: dict[str, tuple[str, dict]] = {
     "athlete_careers": (careers.ATHLETE_CAREERS_SQL, {}),
     "top_medal_athletes": (careers.TOP_MEDAL_ATHLETES_SQL, {}),
     "approx_top_nocs": (explore.APPROX_TOP_NOCS_SQL, {}),
+    "stream_results_ingest": (ingest.INGEST_RESULTS_SQL, {}),
+    "stream_medal_table": (streaming.LIVE_MEDAL_TABLE_SQL, {}),
+    "stream_edition_counts": (streaming.LIVE_EDITION_COUNTS_SQL, {}),
 }
 
 
