@@ -14,6 +14,8 @@ job inside the session's checkpoint directory (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,16 @@ def resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int:
     return int(found)
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or work_dir(spark, "podium", name)
+def _out(spark: SparkSession, name: str, out_dir: str | None, source_dir: str = "") -> str:
+    """``out_dir``, or a folder for this job and source folder in the work directory.
+
+    Keying the default by source folder keeps the checkpoints of streaming jobs
+    over different deliveries apart.
+    """
+    if out_dir:
+        return out_dir
+    source_key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, "podium", name, source_key)
 
 
 # Ingestion and publishing --------------------------------------------------
@@ -88,28 +98,28 @@ def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_games(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the Games table (replacing it) and return it."""
-    path = _out(spark, "games", out_dir)
+    path = _out(spark, "games", out_dir, source_dir)
     sinks.write_parquet_overwrite(_games(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
 def publish_nocs(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the committee table with recoded codes (replacing it) and return it."""
-    path = _out(spark, "nocs", out_dir)
+    path = _out(spark, "nocs", out_dir, source_dir)
     sinks.write_parquet_overwrite(_nocs(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
 def publish_entries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the wide entries table (replacing it) and return it."""
-    path = _out(spark, "entries", out_dir)
+    path = _out(spark, "entries", out_dir, source_dir)
     sinks.write_parquet_overwrite(ingest.Entries(_tables(spark, source_dir)).published(), path)
     return ingest.read_published_entries(spark, path)
 
 
 def publish_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ingestion job: publish games, nocs and entries; (table, rows) per table."""
-    return ingest.publish_tables(_tables(spark, source_dir), _out(spark, "published", out_dir))
+    return ingest.publish_tables(_tables(spark, source_dir), _out(spark, "published", out_dir, source_dir))
 
 
 def append_late_editions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +134,7 @@ def append_late_editions_recoded(spark: SparkSession, source_dir: str) -> DataFr
 
 def replace_editions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store published entries by year, then replace the years of the late batch."""
-    store = _out(spark, "entries_by_year", out_dir)
+    store = _out(spark, "entries_by_year", out_dir, source_dir)
     e = ingest.Entries(_tables(spark, source_dir))
     ingest.store_entries_by_year(e.published(), store)
     return ingest.replace_editions(spark, store, e.late())
@@ -134,13 +144,13 @@ def write_bucketed_entries(spark: SparkSession, source_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Save entries bucketed by noc and by year; return the noc-bucketed table."""
     published = ingest.Entries(_tables(spark, source_dir)).published()
-    return ingest.write_bucketed_entries(spark, published, _out(spark, "bucketed", out_dir))
+    return ingest.write_bucketed_entries(spark, published, _out(spark, "bucketed", out_dir, source_dir))
 
 
 def quarantine_late_rows(spark: SparkSession, source_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Write late rows that fail validation to a quarantine table and return them."""
-    path = _out(spark, "quarantine_late_rows", out_dir)
+    path = _out(spark, "quarantine_late_rows", out_dir, source_dir)
     sinks.write_parquet_overwrite(
         quality.quarantine_late_rows(_tables(spark, source_dir).late_entries), path)
     return spark.read.parquet(path)
@@ -149,7 +159,7 @@ def quarantine_late_rows(spark: SparkSession, source_dir: str,
 def orphan_results(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the results the star join drops, with the failed lookups, and return them."""
     t = _tables(spark, source_dir)
-    path = _out(spark, "orphan_results", out_dir)
+    path = _out(spark, "orphan_results", out_dir, source_dir)
     sinks.write_parquet_overwrite(quality.orphan_results(
         t.results, t.athletes, t.games, t.cities, t.sports, t.teams, t.competitions), path)
     return spark.read.parquet(path)
@@ -528,14 +538,14 @@ def _results_landing(spark: SparkSession, source_dir: str) -> str:
 def stream_results_ingest(spark: SparkSession, source_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Append landed result rows to the results table exactly once; return the table."""
-    root = _out(spark, "stream_results_ingest", out_dir)
+    root = _out(spark, "stream_results_ingest", out_dir, source_dir)
     return streaming_ingest.ingest_landed_results(
         spark, _results_landing(spark, source_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_medal_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live medal table per year and committee over streamed results (any medal)."""
-    root = _out(spark, "stream_medal_table", out_dir)
+    root = _out(spark, "stream_medal_table", out_dir, source_dir)
     results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
     entries = streaming_aggregates.streamed_entries(_tables(spark, source_dir), results)
     query = streaming_aggregates.run_complete(
@@ -547,7 +557,7 @@ def stream_medal_table(spark: SparkSession, source_dir: str, out_dir: str | None
 def stream_edition_counts(spark: SparkSession, source_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Live named-entry counts per edition over streamed results."""
-    root = _out(spark, "stream_edition_counts", out_dir)
+    root = _out(spark, "stream_edition_counts", out_dir, source_dir)
     results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
     entries = streaming_aggregates.streamed_entries(_tables(spark, source_dir), results)
     query = streaming_aggregates.run_complete(
@@ -559,7 +569,7 @@ def stream_edition_counts(spark: SparkSession, source_dir: str,
 def stream_daily_volume_watermarked(spark: SparkSession, source_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     """Result rows per Games and recording day, rows later than 30 days dropped."""
-    root = _out(spark, "stream_daily_volume", out_dir)
+    root = _out(spark, "stream_daily_volume", out_dir, source_dir)
     results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
     query = streaming_aggregates.run_change_log(
         streaming_aggregates.daily_volume(results), f"{root}/log", f"{root}/checkpoint")
@@ -586,5 +596,5 @@ def report_bundle(spark: SparkSession, source_dir: str, year: int | None = None,
                   medal: str = DEFAULT_MEDAL, noc: str = DEFAULT_NOC,
                   out_dir: str | None = None) -> DataFrame:
     """Write every report for one year, medal and committee; (report, rows) per report."""
-    return bundle.report_bundle(spark, _entries(spark, source_dir), _out(spark, "reports", out_dir),
+    return bundle.report_bundle(spark, _entries(spark, source_dir), _out(spark, "reports", out_dir, source_dir),
                                 resolve_year(spark, source_dir, year), medal, noc)
