@@ -496,6 +496,12 @@ def top_medal_athletes(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
     return careers.top_medal_athletes(t.results, t.games, t.athletes, k)
 
 
+def age_profile_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Competitor ages per sport from the raw results."""
+    t = _tables(spark, source_dir)
+    return careers.age_profile_by_sport(t.results, t.sports)
+
+
 def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Networks of athletes linked by shared team entries."""
     return careers.teammate_components(_tables(spark, source_dir).results)

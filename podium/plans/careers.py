@@ -78,3 +78,26 @@ FROM (SELECT athlete_id, medals, golds,
       FROM (""" + ATHLETE_CAREERS_SQL + """)) c
 WHERE c.medals > 0 AND c.rank <= (SELECT k FROM params)
 """
+
+
+def age_profile_by_sport(results: DataFrame, sports: DataFrame) -> DataFrame:
+    """(sport, entries, aged, youngest, oldest, mean_age): competitor ages per sport.
+
+    The published entries drop age, so this reads the raw results joined to
+    the sports lookup (broadcast after a size probe). Rows whose sport id is
+    unknown drop out; two sport ids with the same name are one sport.
+    """
+    names = broadcast_if_bounded(sports.select("sport_id", "sport"))
+    return (results.select("sport_id", "age").join(names, "sport_id")
+            .groupBy("sport")
+            .agg(F.count(F.lit(1)).alias("entries"), F.count("age").alias("aged"),
+                 F.min("age").alias("youngest"), F.max("age").alias("oldest"),
+                 F.avg("age").alias("mean_age")))
+
+
+AGE_PROFILE_BY_SPORT_SQL = """
+SELECT s.sport, count(*) AS entries, count(r.age) AS aged, min(r.age) AS youngest,
+       max(r.age) AS oldest, avg(r.age) AS mean_age
+FROM results r JOIN sports s ON s.sport_id = r.sport_id
+GROUP BY s.sport
+"""
