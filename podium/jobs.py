@@ -46,8 +46,15 @@ def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
-def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False) -> DataFrame:
-    return ingest.report_entries(_tables(spark, source_dir), recode_late=recode_late)
+def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False,
+             year: int | None = None) -> DataFrame:
+    return ingest.report_entries(_tables(spark, source_dir), recode_late=recode_late, year=year)
+
+
+def _year_entries(spark: SparkSession, source_dir: str, year: int | None) -> tuple[int, DataFrame]:
+    """The report year (given or default) and the entries built for that year only."""
+    y = resolve_year(spark, source_dir, year)
+    return y, _entries(spark, source_dir, year=y)
 
 
 def _seasoned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,47 +221,49 @@ def medal_word(spark: SparkSession, source_dir: str) -> DataFrame:
 def medalists(spark: SparkSession, source_dir: str, year: int | None = None,
               medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal-winning entries of a year."""
-    return medals.medalists(_entries(spark, source_dir), resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.medalists(entries, y, medal)
 
 
 def medalists_by_noc(spark: SparkSession, source_dir: str, year: int | None = None,
                      medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal rows per committee for a year."""
-    return medals.medalists_by_noc(_entries(spark, source_dir),
-                                   resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.medalists_by_noc(entries, y, medal)
 
 
 def medal_events_by_noc(spark: SparkSession, source_dir: str, year: int | None = None,
                         medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Distinct medal events per committee for a year."""
-    return medals.medal_events_by_noc(_entries(spark, source_dir),
-                                      resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.medal_events_by_noc(entries, y, medal)
 
 
 def medal_event_total(spark: SparkSession, source_dir: str, year: int | None = None,
                       medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Events that awarded a passing medal in a year."""
-    return medals.medal_event_total(_entries(spark, source_dir),
-                                    resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.medal_event_total(entries, y, medal)
 
 
 def medal_table(spark: SparkSession, source_dir: str, year: int | None = None,
                 medal: str = DEFAULT_MEDAL) -> DataFrame:
     """The medal table of a year, a team counting once per event and colour."""
-    return medals.medal_table(_entries(spark, source_dir),
-                              resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.medal_table(entries, y, medal)
 
 
 def event_podiums(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Winners per event, committee and colour for a year."""
-    return medals.event_podiums(_entries(spark, source_dir), resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.event_podiums(entries, y)
 
 
 def event_winners(spark: SparkSession, source_dir: str, year: int | None = None,
                   medal: str = "G") -> DataFrame:
     """Winners of one colour per sport, event and committee for a year."""
-    return medals.event_winners(_entries(spark, source_dir),
-                                resolve_year(spark, source_dir, year), medal)
+    y, entries = _year_entries(spark, source_dir, year)
+    return medals.event_winners(entries, y, medal)
 
 
 def medal_progression(spark: SparkSession, source_dir: str, noc: str = DEFAULT_NOC,
@@ -313,14 +322,14 @@ def podium_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def entries_by_noc(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Entries per committee for a year."""
-    return participation.entries_by_noc(_entries(spark, source_dir),
-                                        resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return participation.entries_by_noc(entries, y)
 
 
 def edition_totals(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Events, entries and committees of a year."""
-    return participation.edition_totals(_entries(spark, source_dir),
-                                        resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return participation.edition_totals(entries, y)
 
 
 def entries_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,8 +365,8 @@ def gender_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 def team_gender_split(spark: SparkSession, source_dir: str, noc: str = DEFAULT_NOC,
                       year: int | None = None) -> DataFrame:
     """Gender make-up of one committee's team in a year."""
-    return participation.team_gender_split(_entries(spark, source_dir), noc,
-                                           resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return participation.team_gender_split(entries, noc, y)
 
 
 def team_gender_split_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,13 +408,14 @@ def entries_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def edition_sports(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Sports of a year per host edition."""
-    return programme.edition_sports(_entries(spark, source_dir),
-                                    resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return programme.edition_sports(entries, y)
 
 
 def sport_names(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Distinct sports of a year."""
-    return programme.sport_names(_entries(spark, source_dir), resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return programme.sport_names(entries, y)
 
 
 def event_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,20 +425,20 @@ def event_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def edition_events(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Events of a year per host edition and sport."""
-    return programme.edition_events(_entries(spark, source_dir),
-                                    resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return programme.edition_events(entries, y)
 
 
 def edition_programme(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """The programme of a year as (sport, event, year) rows."""
-    return programme.edition_programme(_entries(spark, source_dir),
-                                       resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return programme.edition_programme(entries, y)
 
 
 def programme_by_sport(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Printable programme of a year by sport."""
-    return programme.programme_by_sport(_entries(spark, source_dir),
-                                        resolve_year(spark, source_dir, year))
+    y, entries = _year_entries(spark, source_dir, year)
+    return programme.programme_by_sport(entries, y)
 
 
 def events_per_year(spark: SparkSession, source_dir: str) -> DataFrame:

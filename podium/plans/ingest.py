@@ -139,28 +139,62 @@ def append_editions(entries: DataFrame, *late: DataFrame) -> DataFrame:
                             *[df.select(*ENTRY_COLUMNS) for df in late])
 
 
+#: Most game ids turned into a literal filter on the results scan.
+MAX_PUSHED_GAMES = 1000
+
+
+def games_of_year(games: DataFrame, year: int, limit: int = MAX_PUSHED_GAMES) -> list[int] | None:
+    """The game ids of a year's Games (all seasons), or None when more than ``limit``.
+
+    One small job over the Games lookup, reading at most ``limit + 1`` ids.
+    """
+    rows = (games.where(F.col("year") == F.lit(int(year))).select("game_id").distinct()
+            .limit(limit + 1).collect())
+    return None if len(rows) > limit else sorted(r["game_id"] for r in rows)
+
+
 @dataclass
 class Entries:
-    """Builders of the entries tables from one source folder."""
+    """Builders of the entries tables from one source folder.
+
+    With ``year`` set, only that year's entries are built: the year's game ids
+    become a literal ``IN`` filter on the results scan, which Parquet uses to
+    skip row groups of other Games (results arrive per Games, so their row
+    groups cover few game ids), and the late editions are filtered on year.
+    Rows of other years would be dropped by the Games join anyway, so the
+    result is the same, only cheaper.
+    """
 
     tables: SourceTables
+    year: int | None = None
+
+    def _results(self) -> DataFrame:
+        results = self.tables.results
+        if self.year is None:
+            return results
+        ids = games_of_year(self.tables.games, self.year)
+        return results if ids is None else results.where(F.col("game_id").isin(ids))
 
     def published(self, keep_season: bool = False) -> DataFrame:
         t = self.tables
-        return entries_table(t.results, t.athletes, t.games, t.cities, t.sports, t.teams,
+        return entries_table(self._results(), t.athletes, t.games, t.cities, t.sports, t.teams,
                              t.competitions, keep_season=keep_season)
 
     def late(self, strict: bool = False, recode_codes: bool = False) -> DataFrame:
-        return late_editions(self.tables.late_entries, strict, recode_codes)
+        late = self.tables.late_entries
+        if self.year is not None:
+            late = late.where(F.col("year") == F.lit(int(self.year)))
+        return late_editions(late, strict, recode_codes)
 
     def for_reports(self, recode_late: bool = False, strict: bool = False) -> DataFrame:
         """The entries the reports read: published rows plus the late editions."""
         return append_editions(self.published(), self.late(strict, recode_late))
 
 
-def report_entries(tables: SourceTables, recode_late: bool = False) -> DataFrame:
-    """Shorthand for ``Entries(tables).for_reports()``."""
-    return Entries(tables).for_reports(recode_late=recode_late)
+def report_entries(tables: SourceTables, recode_late: bool = False,
+                   year: int | None = None) -> DataFrame:
+    """Shorthand for ``Entries(tables, year).for_reports()``."""
+    return Entries(tables, year).for_reports(recode_late=recode_late)
 
 
 # Publishing ----------------------------------------------------------------

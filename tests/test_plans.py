@@ -59,3 +59,10 @@ def test_probe_reports_a_proven_bound(spark):
     assert small.rows == 10 and small.within
     big = probe_size(spark.range(1000), max_rows=100)
     assert big.rows == 101 and not big.within
+
+
+def test_year_reports_push_game_ids_into_the_results_scan(spark, folder):
+    plan = plan_of(jobs.medal_table(spark, folder, year=1956))
+    results_scans = [line for line in plan.splitlines()
+                     if "FileScan parquet" in line and "results.parquet" in line]
+    assert results_scans and all("In(game_id," in line for line in results_scans)
