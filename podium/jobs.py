@@ -124,9 +124,16 @@ def publish_entries(spark: SparkSession, source_dir: str, out_dir: str | None =
     return ingest.read_published_entries(spark, path)
 
 
-def publish_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ingestion job: publish games, nocs and entries; (table, rows) per table."""
-    return ingest.publish_tables(_tables(spark, source_dir), _out(spark, "published", out_dir, source_dir))
+def publish_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                   partition_entries_by_year: bool = True) -> DataFrame:
+    """The ingestion job: publish games, nocs and entries; (table, rows) per table.
+
+    Entries are stored partitioned by year, so reports of one year read one
+    partition of the published table.
+    """
+    return ingest.publish_tables(_tables(spark, source_dir),
+                                 _out(spark, "published", out_dir, source_dir),
+                                 partition_entries_by_year)
 
 
 def append_late_editions(spark: SparkSession, source_dir: str) -> DataFrame:

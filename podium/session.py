@@ -48,14 +48,36 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = ADVISORY_PAR
     return max(minimum, -(-int(input_bytes) // int(partition_bytes)))
 
 
+def scale_settings(input_bytes: int) -> dict[str, str]:
+    """Partition sizing for a run over ``input_bytes`` of source data.
+
+    Scans split files into 256 MB tasks; shuffles start with one partition per
+    128 MB of input and let adaptive execution coalesce the small ones, so a
+    100 TB run starts near 800k shuffle partitions and a laptop run near 8.
+    """
+    partitions = shuffle_partitions_for(input_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(app_name: str = "podium", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``input_bytes`` (the size of the source data) sizes scan and shuffle
+    partitions with :func:`scale_settings`; ``shuffle_partitions`` overrides.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(BASE_CONF)
+    if input_bytes:
+        conf.update(scale_settings(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

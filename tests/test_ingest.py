@@ -107,3 +107,27 @@ def test_overwrite_replaces_previous_contents(spark):
     sinks.write_parquet_overwrite(spark.range(10), path)
     sinks.write_parquet_overwrite(spark.range(3), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_csv_delivery_end_to_end(spark, tables):
+    """All sources delivered as CSV give the same medal table as the Parquet ones."""
+    from podium.plans import medals
+    root = fresh_dir()
+    for name in ("results", "athletes", "games", "cities", "sports", "competitions", "teams",
+                 "noc_regions", "late_entries"):
+        write_csv(tables.table(name), os.path.join(root, f"{name}.csv"))
+    from_csv = ingest.Entries(SourceTables(spark, root, fmt="csv")).for_reports()
+    from_parquet = ingest.Entries(tables).for_reports()
+    for year in (1956, 1996, 2020):
+        assert_same_rows(spark_rows(medals.medal_table(from_csv, year, "Any")),
+                         spark_rows(medals.medal_table(from_parquet, year, "Any")), str(year))
+
+
+def test_published_entries_partitioned_by_year(spark, tables):
+    out = fresh_dir()
+    counts = {r["table"]: r["rows"] for r in
+              ingest.publish_tables(tables, out, partition_entries_by_year=True).collect()}
+    assert any(p.startswith("year=") for p in os.listdir(f"{out}/entries"))
+    back = ingest.read_published_entries(spark, f"{out}/entries")
+    assert back.count() == counts["entries"]
+    assert_same_rows(spark_rows(back), spark_rows(ingest.Entries(tables).published()), "entries")
