@@ -513,6 +513,12 @@ def top_medal_athletes(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
     return careers.top_medal_athletes(t.results, t.games, t.athletes, k)
 
 
+def athlete_medal_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Athletes with medals at two or more Games and the span of their medal years."""
+    t = _tables(spark, source_dir)
+    return careers.athlete_medal_spans(t.results, t.games)
+
+
 def age_profile_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
     """Competitor ages per sport from the raw results."""
     t = _tables(spark, source_dir)

@@ -36,7 +36,15 @@ def rank_by_value(df: DataFrame, value: str, groups: list[str] | None = None) ->
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, groups: list[str] | None = None) -> DataFrame:
-    """Rows ranked ``k`` or better within their group; everyone tied at the cut-off stays."""
+    """Rows ranked ``k`` or better within their group; everyone tied at the cut-off stays.
+
+    Distinct values of a group have distinct ranks, so at most ``k`` values per
+    group survive the cut. Without groups that is at most ``k`` rows, which are
+    broadcast: the join key is the ranked value, shared by many rows, and a
+    shuffle on it would send all rows of a common value to one task.
+    """
     groups = list(groups or [])
     ranks = value_ranks(df, value, groups).where(F.col("rank") <= int(k))
+    if not groups:
+        ranks = F.broadcast(ranks)
     return df.join(ranks, [*groups, value])

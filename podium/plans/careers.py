@@ -29,15 +29,37 @@ def athlete_careers(results: DataFrame, games: DataFrame) -> DataFrame:
         count_when(F.col("medal") == F.lit("G")).alias("golds"))
 
 
+def athlete_medal_spans(results: DataFrame, games: DataFrame, min_games: int = 2) -> DataFrame:
+    """(athlete_id, medal_games, first_medal_year, last_medal_year, span_years).
+
+    Athletes who won a G, S or B medal at ``min_games`` or more different
+    Games (by game id), with the years of their first and last medal. Medal
+    rows are first reduced to distinct (athlete, game) pairs, so an athlete
+    with many medals at one Games adds one row.
+    """
+    years = broadcast_if_bounded(games.select("game_id", "year"))
+    wins = (results.where(F.col("medal").isin(*COLOURS))
+            .select("athlete_id", "game_id").distinct()
+            .join(years, "game_id", "left"))
+    return (wins.groupBy("athlete_id")
+            .agg(F.count(F.lit(1)).alias("medal_games"),
+                 F.min("year").alias("first_medal_year"), F.max("year").alias("last_medal_year"))
+            .where(F.col("medal_games") >= int(min_games))
+            .withColumn("span_years", F.col("last_medal_year") - F.col("first_medal_year")))
+
+
 def top_medal_athletes(results: DataFrame, games: DataFrame, athletes: DataFrame,
                        k: int = 10) -> DataFrame:
     """(athlete_id, name, medals, golds, rank): the k most decorated athletes, ties kept.
 
     The rank cut-off comes from the histogram of medal counts, so no task ever
-    sorts all athletes; the name is the smallest non-NULL name on record.
+    sorts all athletes; athletes without medals cannot outrank anyone with
+    one, so they are dropped first. The name is the smallest non-NULL name on
+    record.
     """
-    careers = athlete_careers(results, games).select("athlete_id", "medals", "golds")
-    top = top_k_with_ties(careers, "medals", k).where(F.col("medals") > 0)
+    careers = (athlete_careers(results, games).select("athlete_id", "medals", "golds")
+               .where(F.col("medals") > 0))
+    top = top_k_with_ties(careers, "medals", k)
     names = (athletes.where(F.col("name").isNotNull())
              .groupBy(F.col("id").alias("athlete_id")).agg(F.min("name").alias("name")))
     return (top.join(names, "athlete_id", "left")
@@ -95,6 +117,15 @@ def age_profile_by_sport(results: DataFrame, sports: DataFrame) -> DataFrame:
                  F.avg("age").alias("mean_age")))
 
 
+ATHLETE_MEDAL_SPANS_SQL = """
+SELECT athlete_id, count(*) AS medal_games, min(year) AS first_medal_year,
+       max(year) AS last_medal_year, max(year) - min(year) AS span_years
+FROM (SELECT DISTINCT r.athlete_id, r.game_id, g.year
+      FROM results r LEFT JOIN games g ON g.game_id = r.game_id
+      WHERE r.medal IN ('G', 'S', 'B'))
+GROUP BY athlete_id HAVING count(*) >= 2
+"""
+
 AGE_PROFILE_BY_SPORT_SQL = """
 SELECT s.sport, count(*) AS entries, count(r.age) AS aged, min(r.age) AS youngest,
        max(r.age) AS oldest, avg(r.age) AS mean_age

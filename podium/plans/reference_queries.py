@@ -82,6 +82,7 @@ BODIES: dict[str, tuple[str, dict]] = {
     "athlete_careers": (careers.ATHLETE_CAREERS_SQL, {}),
     "top_medal_athletes": (careers.TOP_MEDAL_ATHLETES_SQL, {}),
     "age_profile_by_sport": (careers.AGE_PROFILE_BY_SPORT_SQL, {}),
+    "athlete_medal_spans": (careers.ATHLETE_MEDAL_SPANS_SQL, {}),
     "approx_top_nocs": (explore.APPROX_TOP_NOCS_SQL, {}),
     "stream_results_ingest": (ingest.INGEST_RESULTS_SQL, {}),
     "stream_medal_table": (streaming.LIVE_MEDAL_TABLE_SQL, {}),

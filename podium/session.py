@@ -88,13 +88,6 @@ def build_session(app_name: str = "podium", master: str | None = None,
     return spark
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs depend on, on an existing session."""
-    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.session.timeZone"):
-        spark.conf.set(key, BASE_CONF[key])
-
-
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint directory for intermediate output.
 
