@@ -53,7 +53,7 @@ def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False,
 
 def _year_entries(spark: SparkSession, source_dir: str, year: int | None) -> tuple[int, DataFrame]:
     """The report year (given or default) and the entries built for that year only."""
-    y = resolve_year(spark, source_dir, year)
+    y = _resolve_year(spark, source_dir, year)
     return y, _entries(spark, source_dir, year=y)
 
 
@@ -73,7 +73,7 @@ def _nocs(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.noc_table(_tables(spark, source_dir).noc_regions)
 
 
-def resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int:
+def _resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int:
     """The given year, or the default edition's year (tenth Summer Games)."""
     if year is not None:
         return int(year)
@@ -215,7 +215,7 @@ def parse_noc_choice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_city(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
     """Host city of the year's Summer Games."""
-    return lookups.host_city(_games(spark, source_dir), resolve_year(spark, source_dir, year))
+    return lookups.host_city(_games(spark, source_dir), _resolve_year(spark, source_dir, year))
 
 
 def medal_word(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -626,4 +626,4 @@ def report_bundle(spark: SparkSession, source_dir: str, year: int | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Write every report for one year, medal and committee; (report, rows) per report."""
     return bundle.report_bundle(spark, _entries(spark, source_dir), _out(spark, "reports", out_dir, source_dir),
-                                resolve_year(spark, source_dir, year), medal, noc)
+                                _resolve_year(spark, source_dir, year), medal, noc)
