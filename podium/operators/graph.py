@@ -12,9 +12,10 @@ square of the largest group:
 4. repeat 2-3 until no label changes.
 
 Each round is two grouped aggregations and two equi-joins, all partitioned by
-Spark. Lineage is cut with reliable checkpoints in the session's checkpoint
-folder, so a lost executor never replays more than one round. The loop stops
-on a count of changed labels, the only value that reaches the driver.
+Spark. Labels are cached between rounds and every ``checkpoint_every`` rounds
+the lineage is cut with a reliable checkpoint in the session's checkpoint
+folder, so a lost executor never replays more than that many rounds. The loop
+stops on a count of changed labels, the only value that reaches the driver.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from podium.session import work_dir
 
 
 def connected_components(edges: DataFrame, member: str, group: str,
-                         max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+                         max_rounds: int = 100, checkpoint: bool = True,
+                         checkpoint_every: int = 3) -> DataFrame:
     """(member, component): component = smallest member id reachable through shared groups.
 
     ``edges`` holds one row per (member, group) membership; repeats are harmless.
@@ -35,10 +37,10 @@ def connected_components(edges: DataFrame, member: str, group: str,
     if checkpoint:
         work_dir(spark)
     links = edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-    if checkpoint:
-        links = links.checkpoint()
+    links = links.checkpoint() if checkpoint else links.cache()
     labels = links.select("m").distinct().withColumn("label", F.col("m"))
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         group_min = (links.join(labels, "m")
                      .groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (links.join(group_min, "g")
@@ -46,11 +48,14 @@ def connected_components(edges: DataFrame, member: str, group: str,
         updated = (labels.join(proposed, "m", "left")
                    .select("m", "label",
                            F.least("label", F.coalesce("proposal", "label")).alias("new")))
-        if checkpoint:
+        if checkpoint and round_no % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:
             updated = updated.cache()
         changed = updated.where(F.col("new") < F.col("label")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("m", F.col("new").alias("label"))
         if changed == 0:
             break
