@@ -612,13 +612,15 @@ def stream_daily_volume_watermarked(spark: SparkSession, source_dir: str,
 def medal_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on published entries; medal probability of every late-edition entry."""
     e = ingest.Entries(_tables(spark, source_dir))
-    return models.medal_likelihood_of_late_editions(e.published(), e.late())
+    staging = _out(spark, "medal_model_training", None, source_dir)
+    return models.medal_likelihood_of_late_editions(e.published(), e.late(), staging=staging)
 
 
 def gender_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Imputed gender, with confidence, of every athlete whose gender is missing."""
     t = _tables(spark, source_dir)
-    return models.impute_gender(t.athletes, t.results, t.competitions)
+    staging = _out(spark, "gender_model_features", None, source_dir)
+    return models.impute_gender(t.athletes, t.results, t.competitions, staging=staging)
 
 
 def report_bundle(spark: SparkSession, source_dir: str, year: int | None = None,

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.relational import broadcast_if_bounded
+from podium.sources.sinks import stage
 
 COLOURS = ("G", "S", "B")
 
@@ -84,13 +85,20 @@ def medal_pipeline(reg: float = 0.01) -> Pipeline:
         *_categorical([f"{c}_cat" for c in MEDAL_CATEGORIES]),
         *_measures([f"{c}_num" for c in MEDAL_MEASURES]),
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="won", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="won", regParam=reg, maxIter=20),
     ])
 
 
-def fit_medal_model(entries: DataFrame, held_out: float = 0.2, seed: int = 11) -> FittedModel:
-    """Fit on a random split of the entries and measure ROC AUC on the rest."""
+def fit_medal_model(entries: DataFrame, held_out: float = 0.2, seed: int = 11,
+                    staging: str | None = None) -> FittedModel:
+    """Fit on a random split of the entries and measure ROC AUC on the rest.
+
+    With ``staging``, the narrow training rows are written there once, so the
+    pipeline's several passes read them instead of recomputing the entries.
+    """
     rows = medal_training_rows(entries)
+    if staging:
+        rows = stage(rows, staging)
     train, test = rows.randomSplit([1.0 - held_out, held_out], seed) if held_out > 0 else (rows, None)
     model = medal_pipeline().fit(train)
     auc = None
@@ -108,9 +116,9 @@ def medal_likelihood(model: PipelineModel, entries: DataFrame) -> DataFrame:
 
 
 def medal_likelihood_of_late_editions(published: DataFrame, late: DataFrame,
-                                      seed: int = 11) -> DataFrame:
+                                      seed: int = 11, staging: str | None = None) -> DataFrame:
     """Train on the published entries, score the later editions (new entries)."""
-    fitted = fit_medal_model(published, held_out=0.0, seed=seed)
+    fitted = fit_medal_model(published, held_out=0.0, seed=seed, staging=staging)
     return medal_likelihood(fitted.model, late).select(
         "name", "year", "sport", "event", "noc", "gender", "height", "weight", "medal",
         "medal_probability")
@@ -144,7 +152,7 @@ def gender_pipeline(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         *_measures(measures),
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="female", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="female", regParam=reg, maxIter=20),
     ])
 
 
@@ -163,9 +171,11 @@ def fit_gender_model(features: DataFrame, held_out: float = 0.2, seed: int = 11)
 
 
 def impute_gender(athletes: DataFrame, results: DataFrame, competitions: DataFrame,
-                  seed: int = 11) -> DataFrame:
+                  seed: int = 11, staging: str | None = None) -> DataFrame:
     """(id, name, gender, confidence) for every athlete whose gender is missing."""
     features = athlete_features(athletes, results, competitions)
+    if staging:
+        features = stage(features, staging)
     fitted = fit_gender_model(features, held_out=0.0, seed=seed)
     missing = features.where(~F.coalesce(F.col("gender").isin("M", "F"), F.lit(False)))
     scored = fitted.model.transform(missing)

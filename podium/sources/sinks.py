@@ -49,3 +49,14 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
 def row_count(spark: SparkSession, path: str) -> int:
     """Rows of a written Parquet table (answered from the file footers)."""
     return spark.read.parquet(path).count()
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a staging Parquet table at ``path`` and read it back.
+
+    Later steps that read the staged rows several times (model fitting, many
+    reports) read the narrow files instead of recomputing the plan, and a lost
+    executor recomputes from the files, not from the raw sources.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
