@@ -52,9 +52,15 @@ def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False,
 
 
 def _year_entries(spark: SparkSession, source_dir: str, year: int | None) -> tuple[int, DataFrame]:
-    """The report year (given or default) and the entries built for that year only."""
-    y = _resolve_year(spark, source_dir, year)
-    return y, _entries(spark, source_dir, year=y)
+    """The report year (given or default) and the entries built for that year only.
+
+    One small job over the Games lookup finds both the year and its game ids.
+    """
+    t = _tables(spark, source_dir)
+    y, ids = ingest.year_and_games(t.games, t.cities, year, DEFAULT_EDITION_INDEX)
+    if y is None:
+        raise ValueError("no default edition: fewer Summer Games than the default index")
+    return y, ingest.Entries(t, y, ids).for_reports()
 
 
 def _seasoned(spark: SparkSession, source_dir: str) -> DataFrame:

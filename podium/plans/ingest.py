@@ -143,6 +143,33 @@ def append_editions(entries: DataFrame, *late: DataFrame) -> DataFrame:
 MAX_PUSHED_GAMES = 1000
 
 
+def default_edition_year(games: DataFrame, cities: DataFrame, n: int) -> DataFrame:
+    """One-row (year) of the n-th Summer edition by year then 'year city' label."""
+    labelled = (games.join(cities.select("city_id", "city"), "city_id")
+                .where(F.col("season") == F.lit("Summer"))
+                .select("year", F.concat(F.col("year").cast("string"), F.lit(" "), F.col("city"))
+                        .alias("label")))
+    return (labelled.orderBy(F.col("year").asc_nulls_first(), F.col("label").asc_nulls_first())
+            .offset(n - 1).limit(1).select("year"))
+
+
+def year_and_games(games: DataFrame, cities: DataFrame, year: int | None, n: int = 10,
+                   limit: int = MAX_PUSHED_GAMES) -> tuple[int | None, list[int] | None]:
+    """The report year (given, or the n-th Summer edition's) and its game ids, in one job.
+
+    Returns (None, None) when there is no n-th edition; the id list is None
+    when the year has more than ``limit`` Games (then nothing is pushed down).
+    """
+    chosen = (default_edition_year(games, cities, n) if year is None
+              else games.sparkSession.range(1).select(F.lit(int(year)).alias("year")))
+    rows = (games.join(chosen, "year", "right").select("year", "game_id").distinct()
+            .limit(limit + 2).collect())
+    if not rows:
+        return None, None
+    ids = sorted(r["game_id"] for r in rows if r["game_id"] is not None)
+    return rows[0]["year"], (None if len(ids) > limit else ids)
+
+
 def games_of_year(games: DataFrame, year: int, limit: int = MAX_PUSHED_GAMES) -> list[int] | None:
     """The game ids of a year's Games (all seasons), or None when more than ``limit``.
 
@@ -167,12 +194,15 @@ class Entries:
 
     tables: SourceTables
     year: int | None = None
+    game_ids: list[int] | None = None
 
     def _results(self) -> DataFrame:
         results = self.tables.results
         if self.year is None:
             return results
-        ids = games_of_year(self.tables.games, self.year)
+        ids = self.game_ids
+        if ids is None:
+            ids = games_of_year(self.tables.games, self.year)
         return results if ids is None else results.where(F.col("game_id").isin(ids))
 
     def published(self, keep_season: bool = False) -> DataFrame:
