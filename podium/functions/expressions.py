@@ -141,9 +141,5 @@ def medal_rank(medal: Column | str = "medal") -> Column:
 
 def name_key(name: Column | str) -> Column:
     """Matching key of a person's name: blanks collapsed and trimmed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(_col(name), r"\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(_col(name), r"(?U)\s+", " ")))
 
-
-def is_gender(gender: str, column: Column | str = "gender") -> Column:
-    """Exact match on a gender letter ('M' or 'F')."""
-    return _col(column) == F.lit(gender)
