@@ -66,3 +66,30 @@ def test_year_reports_push_game_ids_into_the_results_scan(spark, folder):
     results_scans = [line for line in plan.splitlines()
                      if "FileScan parquet" in line and "results.parquet" in line]
     assert results_scans and all("In(game_id," in line for line in results_scans)
+
+
+READ_ONLY_REPORTS = [
+    "medalists", "medalists_by_noc", "medal_events_by_noc", "medal_event_total", "medal_table",
+    "event_podiums", "event_winners", "medal_progression", "medal_progression_all_nocs",
+    "medal_table_all_editions", "cumulative_medals_by_noc", "medal_rank_by_edition",
+    "top_nocs_per_edition", "medal_share_by_noc", "medals_by_sport_noc", "podium_anomalies",
+    "entries_by_noc", "edition_totals", "entries_per_edition", "nocs_per_edition",
+    "sports_per_edition", "event_entries_per_edition", "chart_series_max", "gender_breakdown",
+    "team_gender_split", "team_gender_split_all", "gender_by_sport", "edition_summary",
+    "noc_summary", "team_sizes", "body_stats_by_sport", "entries_by_season", "edition_sports",
+    "sport_names", "event_catalog", "edition_events", "edition_programme", "programme_by_sport",
+    "events_per_year", "sport_debuts", "event_programme_changes", "unmapped_codes",
+    "code_mapping_audit", "noc_code_conflicts", "recode_codes_substring",
+    "late_entries_athlete_match", "late_recorded_results", "athlete_careers",
+    "top_medal_athletes", "athlete_medal_spans", "age_profile_by_sport", "validate_results",
+    "duplicate_results", "approx_distinct_names_per_edition",
+    "approx_height_percentiles_by_sport", "sample_entries_by_edition", "approx_top_nocs",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_REPORTS)
+def test_plans_have_no_products_and_no_python(spark, folder, name):
+    plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                "ArrowEvalPython"):
+        assert bad not in plan, f"{name}: {bad}"
