@@ -75,6 +75,6 @@ def recode(code: Column | str, substring: bool = False) -> Column:
 
 
 def code_map_values_sql() -> str:
-    """The mapping as a SQL ``VALUES`` list of (old, new), for reference queries."""
+    """The mapping as a SQL ``VALUES`` list of (old, new), for SQL statements of the reports."""
     rows = ", ".join(f"('{old}', '{new}')" for old, new in sorted(CODE_MAP.items()))
     return f"(VALUES {rows})"

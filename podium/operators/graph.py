@@ -15,7 +15,7 @@ Each round is two grouped aggregations and two equi-joins, all partitioned by
 Spark. Labels are cached between rounds and every ``checkpoint_every`` rounds
 the lineage is cut with a reliable checkpoint in the session's checkpoint
 folder, so a lost executor never replays more than that many rounds. The loop
-stops on a count of changed labels, the only value that reaches the driver.
+stops on a count of changed labels, the only value returned to the caller.
 """
 
 from __future__ import annotations

@@ -10,5 +10,5 @@
 * ``explore``       - sketches, percentiles, samples, heavy hitters;
 * ``models``        - medal likelihood and gender imputation (Spark ML);
 * ``bundle``        - the reporting job writing every report for one choice;
-* ``reference``, ``reference_queries`` - the reports stated in plain SQL.
+* ``sql_context``, ``sql_statements`` - the reports stated in plain SQL.
 """

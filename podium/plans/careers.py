@@ -81,7 +81,7 @@ def teammate_components(results: DataFrame, checkpoint: bool = True) -> DataFram
     return labels.join(sizes, "component").select("athlete_id", "component", "size")
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 ATHLETE_CAREERS_SQL = """
 SELECT d.athlete_id, count(*) AS entries, count(DISTINCT d.game_id) AS games,

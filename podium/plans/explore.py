@@ -34,9 +34,9 @@ def approx_top_nocs(entries: DataFrame, support: float = 0.01) -> DataFrame:
     return heavy_hitters(entries, "noc", support, "entries")
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
-#: The heavy hitters are counted exactly, so their reference is exact too.
+#: The heavy hitters are counted exactly, so their SQL statement is exact too.
 APPROX_TOP_NOCS_SQL = """
 SELECT noc, CAST(n AS DOUBLE) AS entries FROM (
   SELECT noc, count(*) AS n, sum(count(*)) OVER () AS total FROM e GROUP BY noc)

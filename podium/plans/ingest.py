@@ -301,7 +301,7 @@ def write_bucketed_entries(spark: SparkSession, entries: DataFrame, location: st
     return spark.table(by_noc).select(*ENTRY_COLUMNS)
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 INGEST_RESULTS_SQL = """
 SELECT athlete_id, game_id, sport_id, team_id, event_id, medal FROM results

@@ -67,7 +67,7 @@ def medal_words(entries: DataFrame) -> DataFrame:
                     medal_rank("medal").alias("rank")))
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 _CHOICES = "SELECT CAST(year AS VARCHAR) || ' ' || city AS label, year FROM games_pub WHERE season = 'Summer'"
 

@@ -204,7 +204,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 MEDALISTS_SQL = """
 SELECT * FROM medal_rows ORDER BY noc NULLS FIRST

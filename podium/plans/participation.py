@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.expressions import edition_label, medal_passes, percent_share, round_half_up
 from podium.operators.relational import count_values_with_null, count_when, union_by_name
-from podium.plans.reference import round2_sql
+from podium.plans.sql_context import round2_sql
 
 MALE, FEMALE = "M", "F"
 
@@ -164,7 +164,7 @@ def entries_by_season(seasoned: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("noc").alias("nocs")))
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 def _pct(part: str, other: str, rounded: bool) -> str:
     expr = (f"CASE WHEN {part} + {other} = 0 THEN 0.0 "

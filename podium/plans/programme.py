@@ -102,7 +102,7 @@ def event_programme_changes(seasoned: DataFrame) -> DataFrame:
     return added.unionByName(dropped)
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 EDITION_SPORTS_SQL = """
 SELECT DISTINCT edition, sport, year FROM ed WHERE year = (SELECT year FROM params)

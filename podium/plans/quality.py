@@ -213,7 +213,7 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
         "game_id", "year", "rows", "late_rows", "first_recorded", "last_recorded")
 
 
-# Reference SQL (see podium.plans.reference) ---------------------------------
+# The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 _MISSING_SQL = """concat_ws(',',
   CASE WHEN NOT EXISTS (SELECT 1 FROM athletes a WHERE a.id = r.athlete_id) THEN 'athlete' END,

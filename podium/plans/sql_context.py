@@ -1,7 +1,7 @@
-"""Reference SQL: the same reports stated in plain SQL over the raw tables.
+"""The reports stated in plain SQL over the raw tables.
 
 Each report module keeps, beside its Spark code, a SQL body named for what it
-computes. :func:`reference_sql` puts a body in context: the raw tables are
+computes. :func:`statement_sql` puts a body in context: the raw tables are
 expected as views under their source names (results, athletes, games, cities,
 sports, competitions, teams, noc_regions, late_entries), and the common
 relations below are defined as CTEs:
@@ -47,7 +47,7 @@ def recode_sql(col: str) -> str:
 
 def context_sql(year: int | None = None, medal: str = "Any", noc: str = "GBR",
                 k: int = 10, n: int = 10) -> str:
-    """The CTE list shared by every reference statement (without ``WITH``)."""
+    """The CTE list shared by every SQL statement (without ``WITH``)."""
     year_sql = (str(int(year)) if year is not None
                 else f"(SELECT year FROM ({DEFAULT_EDITION_BODY.format(n=10)}))")
     medal_pred = ("m.medal IS NOT NULL AND m.medal <> 'null'" if medal == "Any"
@@ -97,7 +97,7 @@ seasoned AS (
 """
 
 
-def reference_sql(body: str, **params) -> str:
+def statement_sql(body: str, **params) -> str:
     """A runnable statement: the shared CTEs, then ``body``.
 
     A body that needs CTEs of its own lists them (``name AS (...)``, comma

@@ -1,14 +1,14 @@
-"""Reference SQL statements of the registered reports, keyed by report name.
+"""Plain SQL statements of the registered reports, keyed by report name.
 
 Each statement is the report's SQL body (kept beside its Spark code) in the
-shared context of :mod:`podium.plans.reference`, with the parameters the
+shared context of :mod:`podium.plans.sql_context`, with the parameters the
 ready-to-run jobs of :mod:`podium.jobs` use by default.
 """
 
 from __future__ import annotations
 
 from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality
-from podium.plans.reference import reference_sql
+from podium.plans.sql_context import statement_sql
 from podium.streaming import aggregates as streaming
 
 #: Report name -> (SQL body, parameters other than the defaults).
@@ -91,11 +91,11 @@ BODIES: dict[str, tuple[str, dict]] = {
 
 
 def statement(name: str, **params) -> str:
-    """The runnable reference statement of a report, with optional parameters."""
+    """The runnable SQL statement of a report, with optional parameters."""
     body, defaults = BODIES[name]
-    return reference_sql(body, **{**defaults, **params})
+    return statement_sql(body, **{**defaults, **params})
 
 
 def statements() -> dict[str, str]:
-    """Every reference statement at the jobs' default parameters."""
+    """Every SQL statement at the jobs' default parameters."""
     return {name: statement(name) for name in BODIES}

@@ -111,7 +111,7 @@ def stream_and_wait(query) -> None:
     _await(query)
 
 
-# Reference SQL (see podium.plans.reference): the totals once every row has arrived.
+# The totals once every row has arrived, in plain SQL (see podium.plans.sql_context).
 
 LIVE_MEDAL_TABLE_SQL = """
 SELECT year, noc, count(noc) AS medals FROM (

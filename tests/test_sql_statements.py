@@ -10,7 +10,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck, spark_rows
 from podium import jobs
-from podium.plans.reference_queries import BODIES, statement
+from podium.plans.sql_statements import BODIES, statement
 
 FOLDERS = ["sf0.01", "odd"]
 
