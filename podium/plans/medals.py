@@ -155,11 +155,15 @@ def top_nocs_per_edition(entries: DataFrame, medal: str = "Any", k: int = 10) ->
 
 
 def medal_share_by_noc(entries: DataFrame, medal: str = "Any") -> DataFrame:
-    """(year, noc, medals, share): share in percent of the year's medals."""
+    """(year, noc, medals, share): share in percent of the year's medals.
+
+    The year's total is a window sum over the aggregated medal table, whose
+    year partitions hold one row per committee.
+    """
     table = medal_table_all_editions(entries, medal)
-    totals = table.groupBy("year").agg(F.sum("medals").alias("total"))
-    return (table.where(F.col("noc").isNotNull())
-            .join(totals, "year")
+    total = F.sum("medals").over(Window.partitionBy("year"))
+    return (table.withColumn("total", total)
+            .where(F.col("noc").isNotNull())
             .select("year", "noc", "medals",
                     F.coalesce(F.try_divide(F.col("medals").cast("double"),
                                             F.col("total").cast("double")) * F.lit(100.0),

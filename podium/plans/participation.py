@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import edition_label, medal_passes, percent_share, round_half_up
-from podium.operators.relational import count_values_with_null, count_when, union_by_name
+from podium.operators.relational import count_values_with_null, count_when
 from podium.plans.sql_context import round2_sql
 
 MALE, FEMALE = "M", "F"
@@ -68,16 +68,20 @@ def event_entries_per_edition(entries: DataFrame) -> DataFrame:
 
 
 def chart_series_max(entries: DataFrame) -> DataFrame:
-    """(series, edition, value): bar-chart series, largest value per labelled edition."""
-    series = [
-        entries_per_edition(entries).select(F.lit("entries").alias("series"), "edition",
-                                            F.col("entries").alias("value")),
-        event_entries_per_edition(entries).select(F.lit("event_entries").alias("series"),
-                                                  "edition",
-                                                  F.col("event_entries").alias("value")),
-    ]
-    return (union_by_name(*series).where(F.col("edition").isNotNull())
-            .groupBy("series", "edition").agg(F.max("value").alias("value")))
+    """(series, edition, value): bar-chart series, largest value per labelled edition.
+
+    Both series (named entries and entries with an event) come from one
+    aggregation per edition, then split into one row per series; each edition
+    label has one row per series, so its largest value is that row's.
+    """
+    counts = (entries.groupBy(edition_label().alias("edition"))
+              .agg(F.count("name").alias("entries"), F.count("event").alias("event_entries"))
+              .where(F.col("edition").isNotNull()))
+    series = F.explode(F.array(
+        F.struct(F.lit("entries").alias("series"), F.col("entries").alias("value")),
+        F.struct(F.lit("event_entries").alias("series"), F.col("event_entries").alias("value"))))
+    return (counts.select("edition", series.alias("s"))
+            .select("s.series", "edition", "s.value"))
 
 
 def gender_breakdown(entries: DataFrame) -> DataFrame:
