@@ -4,6 +4,7 @@
     python -m podium medal_table /data/games/raw --year 1996 --medal G --show 20
     spark-submit -m podium publish_tables /data/games/raw --out /data/games/published
     python -m podium gender_breakdown /data/games/raw --write /data/reports/gender
+    python -m podium medal_table /data/games/raw --explain
 
 ``--write`` saves the job's result as Parquet (replacing earlier output);
 otherwise the first rows are shown.
@@ -43,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", dest="out_dir", help="output folder of writing jobs")
     parser.add_argument("--write", help="save the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -59,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"podium-{args.job}")
     result = fn(spark, args.source_dir, **options)
-    if args.write:
+    if args.explain:
+        result.explain("formatted")
+    elif args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:
         result.show(args.show, truncate=False)
