@@ -2,7 +2,7 @@
 
     python -m podium list
     python -m podium medal_table /data/games/raw --year 1996 --medal G --show 20
-    spark-submit -m podium publish_tables /data/games/raw --out /data/games/published
+    spark-submit --py-files podium.zip podium/__main__.py publish_tables /data/raw --out /data/pub
     python -m podium gender_breakdown /data/games/raw --write /data/reports/gender
     python -m podium medal_table /data/games/raw --explain
 
