@@ -131,3 +131,20 @@ def test_published_entries_partitioned_by_year(spark, tables):
     back = ingest.read_published_entries(spark, f"{out}/entries")
     assert back.count() == counts["entries"]
     assert_same_rows(spark_rows(back), spark_rows(ingest.Entries(tables).published()), "entries")
+
+
+def test_publish_after_a_stopped_run_leaves_no_old_rows(spark, tables):
+    out = fresh_dir()
+    # Leftovers of a run that stopped part way: a stale entries table and a games table
+    # holding rows of another delivery (made up for the test).
+    stale = ingest.Entries(tables).published().limit(7)
+    stale.write.parquet(f"{out}/entries")
+    spark.createDataFrame([(1800, "Summer", "Nowhere", None)],
+                          "year int, season string, city string, country string") \
+        .write.parquet(f"{out}/games")
+    counts = {r["table"]: r["rows"] for r in
+              ingest.publish_tables(tables, out, partition_entries_by_year=True).collect()}
+    assert counts["entries"] == ingest.Entries(tables).published().count()
+    assert spark.read.parquet(f"{out}/games").where("year = 1800").count() == 0
+    assert_same_rows(spark_rows(ingest.read_published_entries(spark, f"{out}/entries")),
+                     spark_rows(ingest.Entries(tables).published()), "entries")
