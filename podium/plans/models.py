@@ -30,6 +30,10 @@ from podium.sources.sinks import stage
 
 COLOURS = ("G", "S", "B")
 
+#: Probabilities are published to 6 decimals, so that reruns, whose distributed
+#: sums may add in another order, give identical output.
+PROBABILITY_DECIMALS = 6
+
 
 def _categorical(cols: list[str]) -> list:
     stages = []
@@ -112,7 +116,8 @@ def medal_likelihood(model: PipelineModel, entries: DataFrame) -> DataFrame:
     """Entries with ``medal_probability``, the model's probability of a medal."""
     scored = model.transform(medal_features(entries))
     return scored.select(
-        *entries.columns, vector_to_array("probability")[1].alias("medal_probability"))
+        *entries.columns,
+        F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS).alias("medal_probability"))
 
 
 def medal_likelihood_of_late_editions(published: DataFrame, late: DataFrame,
@@ -183,4 +188,4 @@ def impute_gender(athletes: DataFrame, results: DataFrame, competitions: DataFra
     return scored.select(
         "id", "name",
         F.when(p_female >= 0.5, F.lit("F")).otherwise(F.lit("M")).alias("gender"),
-        F.greatest(p_female, 1 - p_female).alias("confidence"))
+        F.round(F.greatest(p_female, 1 - p_female), PROBABILITY_DECIMALS).alias("confidence"))
