@@ -12,7 +12,10 @@ scheduled job; the same query with a processing-time trigger runs forever.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.plans.ingest import RESULT_COLUMNS
@@ -20,13 +23,31 @@ from podium.sources.schemas import RESULT_FILE, RESULTS
 from podium.sources.tables import check_parquet_columns
 
 
+#: Result columns that are never empty; a Parquet file without one of them
+#: (renamed or missing) reads it as NULL in every row.
+REQUIRED_IDS = ["athlete_id", "game_id", "sport_id", "team_id", "event_id"]
+
+
+def require_ids(df: DataFrame) -> DataFrame:
+    """Fail the micro-batch when a required id is NULL, naming the columns to check.
+
+    Parquet files are read by column name, so a landed file whose columns
+    differ from the schema shows up as NULL ids rather than as a header error.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_IDS])
+    return df.withColumn("athlete_id", F.when(~missing, F.col("athlete_id")).otherwise(
+        F.raise_error(F.lit("result row without an id: check the landed file's columns "
+                            + ", ".join(REQUIRED_IDS)))))
+
+
 def read_result_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                        max_files_per_batch: int | None = None) -> DataFrame:
     """Result rows of files landing in ``landing`` as a stream.
 
     CSV files must carry a header naming the declared columns in order
     (``enforceSchema=False``), otherwise the batch fails; Parquet files are
-    read by column name with the declared schema.
+    read by column name with the declared schema, and a batch fails when a
+    file lacks one of the required id columns (:func:`require_ids`).
     """
     reader = spark.readStream
     if max_files_per_batch:
@@ -35,7 +56,7 @@ def read_result_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
         return (reader.schema(RESULT_FILE).option("header", True)
                 .option("enforceSchema", False).csv(landing))
     check_parquet_columns(spark, landing, RESULT_FILE)
-    return reader.schema(RESULTS).parquet(landing)
+    return require_ids(reader.schema(RESULTS).parquet(landing))
 
 
 def start_results_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,

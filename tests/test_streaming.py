@@ -116,3 +116,16 @@ def test_daily_volume_drops_rows_past_the_lateness_allowance(spark):
     assert ("2000-01-01", 1) in got and ("2000-03-01", 1) in got
     assert ("2000-02-25", 1) in got
     assert not any(day == "2000-01-02" for day, _ in got)
+
+
+def test_landed_file_with_renamed_columns_fails_the_batch(spark, tables):
+    landing = tempfile.mkdtemp(prefix="podium-landing-")
+    out = tempfile.mkdtemp(prefix="podium-stream-out-")
+    good = land(tables.results.limit(50), landing, 1)[0]
+    move_in(good, landing, "results-0.parquet")
+    bad = os.path.join(tempfile.mkdtemp(), "b")
+    tables.results.limit(5).withColumnRenamed("athlete_id", "athleteid").coalesce(1) \
+        .write.parquet(bad)
+    move_in(bad, landing, "results-1.parquet")
+    with pytest.raises(Exception):
+        stream_ingest.ingest_landed_results(spark, landing, f"{out}/table", f"{out}/ckpt")
