@@ -62,7 +62,9 @@ def read_result_files(spark: SparkSession, paths: list[str], fmt: str = "csv") -
 def ingest_results(tables: SourceTables) -> DataFrame:
     """The results source as the published pipeline stacks it (age dropped)."""
     if tables.fmt == "parquet":
-        check_parquet_columns(tables.spark, tables.path("results"), RESULT_FILE)
+        path = tables.path("results")
+        for one in (path if isinstance(path, list) else [path]):
+            check_parquet_columns(tables.spark, one, RESULT_FILE)
     return results_table(tables.results)
 
 

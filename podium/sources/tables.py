@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.sources import schemas
@@ -73,28 +74,45 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
 class SourceTables:
     """The raw sources of one delivery, read lazily with their declared schemas.
 
-    ``fmt`` is ``"parquet"`` or ``"csv"``. Each accessor returns a fresh lazy
-    DataFrame; nothing is read until a job runs.
+    ``fmt`` is ``"parquet"`` or ``"csv"``. By default source ``name`` lives at
+    ``<root>/<name>.<fmt>``; ``paths`` maps a source to other files instead
+    (one path or a list, e.g. one CSV per Games for the results, or
+    differently named lookup files), and ``schemas`` overrides a declared
+    schema (e.g. per-Games result files without ``recorded_at``). Columns of
+    the declared schema that an override lacks are added as NULL, so every
+    job runs on any layout. Each accessor returns a fresh lazy DataFrame;
+    nothing is read until a job runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 check_columns: bool = False):
+                 check_columns: bool = False, paths: dict[str, str | list[str]] | None = None,
+                 schemas: dict[str, StructType] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self.check_columns = check_columns
+        self.paths = dict(paths or {})
+        self.schema_overrides = dict(schemas or {})
 
-    def path(self, name: str) -> str:
-        return source_path(self.root, name, self.fmt)
+    def path(self, name: str) -> str | list[str]:
+        return self.paths.get(name) or source_path(self.root, name, self.fmt)
 
     def table(self, name: str) -> DataFrame:
-        schema = schemas.SOURCES[name]
+        declared = schemas.SOURCES[name]
+        schema = self.schema_overrides.get(name, declared)
         path = self.path(name)
         if self.fmt == "csv":
-            return scan_csv(self.spark, path, schema)
-        if self.check_columns:
-            check_parquet_columns(self.spark, path, schema)
-        return scan_parquet(self.spark, path, schema)
+            df = scan_csv(self.spark, path, schema)
+        else:
+            if self.check_columns:
+                for one in (path if isinstance(path, list) else [path]):
+                    check_parquet_columns(self.spark, one, schema)
+            df = (self.spark.read.schema(schema).parquet(*path) if isinstance(path, list)
+                  else scan_parquet(self.spark, path, schema))
+        present = set(df.columns)
+        return df.select(*[F.col(f.name) if f.name in present
+                           else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in declared.fields])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.SOURCES:

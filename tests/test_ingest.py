@@ -148,3 +148,31 @@ def test_publish_after_a_stopped_run_leaves_no_old_rows(spark, tables):
     assert spark.read.parquet(f"{out}/games").where("year = 1800").count() == 0
     assert_same_rows(spark_rows(ingest.read_published_entries(spark, f"{out}/entries")),
                      spark_rows(ingest.Entries(tables).published()), "entries")
+
+
+def test_delivery_with_other_file_names_and_per_games_result_files(spark, tables):
+    """Lookups under other names and results as one header-checked CSV per Games."""
+    from podium.plans import medals
+    from podium.sources.schemas import RESULT_FILE
+    root = fresh_dir()
+    paths = {"competitions": os.path.join(root, "events.csv"),
+             "noc_regions": os.path.join(root, "noc-regions.csv"),
+             "athletes": os.path.join(root, "athletes-data.csv")}
+    for name, path in paths.items():
+        write_csv(tables.table(name), path)
+    for name in ("games", "cities", "sports", "teams", "late_entries"):
+        write_csv(tables.table(name), os.path.join(root, f"{name}.csv"))
+    per_games = []
+    for (game_id,) in tables.results.select("game_id").distinct().collect():
+        path = os.path.join(root, "summer-games", f"{game_id}.csv")
+        write_csv(tables.results.where(f"game_id = {game_id}").drop("recorded_at"), path)
+        per_games.append(path)
+    delivery = SourceTables(spark, root, fmt="csv", paths={**paths, "results": per_games},
+                            schemas={"results": RESULT_FILE})
+    assert delivery.results.columns[-1] == "recorded_at"
+    assert delivery.results.count() == tables.results.count()
+    got = ingest.Entries(delivery).for_reports()
+    want = ingest.Entries(tables).for_reports()
+    for year in (1956, 1996):
+        assert_same_rows(spark_rows(medals.medal_table(got, year, "G")),
+                         spark_rows(medals.medal_table(want, year, "G")), str(year))
