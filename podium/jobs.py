@@ -2,7 +2,8 @@
 
 ``source_dir`` is a folder holding the raw sources as ``<name>.parquet``
 (results, athletes, games, cities, sports, competitions, teams, noc_regions,
-late_entries). Parameters have the defaults the reporting dashboard opens
+late_entries), or a :class:`~podium.sources.tables.SourceTables` describing a
+delivery laid out otherwise. Parameters have the defaults the reporting dashboard opens
 with: the tenth Summer edition in chronological order, any medal, and the
 committee ``GBR``.
 
@@ -42,10 +43,17 @@ DEFAULT_MEDAL = "Any"
 DEFAULT_EDITION_INDEX = 10
 
 
-def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
+def _tables(spark: SparkSession, source_dir: str | SourceTables) -> SourceTables:
+    """The sources of a folder, or a delivery already described as :class:`SourceTables`."""
+    if isinstance(source_dir, SourceTables):
+        return source_dir
     return SourceTables(spark, source_dir)
 
 
+def _source_key(source_dir: str | SourceTables) -> str:
+    return source_dir.root if isinstance(source_dir, SourceTables) else source_dir
+
+
 def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False,
              year: int | None = None) -> DataFrame:
     return ingest.report_entries(_tables(spark, source_dir), recode_late=recode_late, year=year)
@@ -89,7 +97,8 @@ def _resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int
     return int(found)
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None, source_dir: str = "") -> str:
+def _out(spark: SparkSession, name: str, out_dir: str | None,
+         source_dir: str | SourceTables = "") -> str:
     """``out_dir``, or a folder for this job and source folder in the work directory.
 
     Keying the default by source folder keeps the checkpoints of streaming jobs
@@ -97,7 +106,7 @@ def _out(spark: SparkSession, name: str, out_dir: str | None, source_dir: str =
     """
     if out_dir:
         return out_dir
-    source_key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    source_key = hashlib.sha1(_source_key(source_dir).rstrip("/").encode()).hexdigest()[:12]
     return work_dir(spark, "podium", name, source_key)
 
 
@@ -105,7 +114,8 @@ def _out(spark: SparkSession, name: str, out_dir: str | None, source_dir: str =
 
 def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stacked results without age; fails on a source whose columns differ from the schema."""
-    t = SourceTables(spark, source_dir, check_columns=True)
+    t = _tables(spark, source_dir)
+    t = SourceTables(spark, t.root, t.fmt, True, t.paths, t.schema_overrides)
     return ingest.ingest_results(t)
 
 
@@ -567,6 +577,11 @@ def _results_landing(spark: SparkSession, source_dir: str) -> str:
     A glob rather than the dataset path, so that a single file, a folder of
     part files and newly landed ``results-<batch>.parquet`` files all match.
     """
+    if isinstance(source_dir, SourceTables):
+        path = source_dir.path("results")
+        if isinstance(path, list):
+            raise ValueError("a stream reads one landing folder or glob, not a list of files")
+        return path
     return f"{source_dir.rstrip('/')}/results*.parquet"
 
 

@@ -21,3 +21,12 @@ def test_runs_a_job_and_writes_its_result(spark):
     assert main(["medal_table", data_dir("sf0.001"), "--year", "1996", "--medal", "G",
                  "--write", out]) == 0
     assert spark.read.parquet(out).columns == ["noc", "medals"]
+
+
+def test_jobs_accept_a_described_delivery(spark):
+    from podium import jobs
+    from podium.sources.tables import SourceTables
+    folder = data_dir("sf0.001")
+    described = SourceTables(spark, folder)
+    assert (sorted(map(tuple, jobs.medal_table(spark, described, year=1996).collect()))
+            == sorted(map(tuple, jobs.medal_table(spark, folder, year=1996).collect())))
