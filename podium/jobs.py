@@ -115,7 +115,8 @@ def _out(spark: SparkSession, name: str, out_dir: str | None,
 def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stacked results without age; fails on a source whose columns differ from the schema."""
     t = _tables(spark, source_dir)
-    t = SourceTables(spark, t.root, t.fmt, True, t.paths, t.schema_overrides)
+    t = SourceTables(spark, t.root, t.fmt, True, t.paths, t.schema_overrides,
+                     t.published_entries)
     return ingest.ingest_results(t)
 
 

@@ -191,7 +191,9 @@ class Entries:
     skip row groups of other Games (results arrive per Games, so their row
     groups cover few game ids), and the late editions are filtered on year.
     Rows of other years would be dropped by the Games join anyway, so the
-    result is the same, only cheaper.
+    result is the same, only cheaper. When the sources name an already
+    published entries table, that table is read instead of the star join, and
+    a year filter prunes its year partitions.
     """
 
     tables: SourceTables
@@ -209,6 +211,11 @@ class Entries:
 
     def published(self, keep_season: bool = False) -> DataFrame:
         t = self.tables
+        if t.published_entries and not keep_season:
+            stored = read_published_entries(t.spark, t.published_entries)
+            if self.year is not None:
+                stored = stored.where(F.col("year") == F.lit(int(self.year)))
+            return stored
         return entries_table(self._results(), t.athletes, t.games, t.cities, t.sports, t.teams,
                              t.competitions, keep_season=keep_season)
 

@@ -176,3 +176,19 @@ def test_delivery_with_other_file_names_and_per_games_result_files(spark, tables
     for year in (1956, 1996):
         assert_same_rows(spark_rows(medals.medal_table(got, year, "G")),
                          spark_rows(medals.medal_table(want, year, "G")), str(year))
+
+
+def test_reports_read_the_published_table_with_pruned_years(spark, tables):
+    from podium import jobs
+    out = fresh_dir()
+    ingest.publish_tables(tables, out, partition_entries_by_year=True)
+    folder = data_dir("sf0.001")
+    published = SourceTables(spark, folder, published_entries=f"{out}/entries")
+    for name in ("medal_table", "gender_breakdown", "event_podiums"):
+        kwargs = {"year": 1996} if name != "gender_breakdown" else {}
+        assert_same_rows(spark_rows(getattr(jobs, name)(spark, published, **kwargs)),
+                         spark_rows(getattr(jobs, name)(spark, folder, **kwargs)), name)
+    plan = jobs.medal_table(spark, published, year=1996)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "results.parquet" not in plan
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
