@@ -38,28 +38,31 @@ from podium.sources.tables import SourceTables
 from podium.streaming import aggregates as streaming_aggregates
 from podium.streaming import ingest as streaming_ingest
 
+#: A folder of source tables, or a delivery described as :class:`SourceTables`.
+Source = str | SourceTables
+
 DEFAULT_NOC = "GBR"
 DEFAULT_MEDAL = "Any"
 DEFAULT_EDITION_INDEX = 10
 
 
-def _tables(spark: SparkSession, source_dir: str | SourceTables) -> SourceTables:
+def _tables(spark: SparkSession, source_dir: Source) -> SourceTables:
     """The sources of a folder, or a delivery already described as :class:`SourceTables`."""
     if isinstance(source_dir, SourceTables):
         return source_dir
     return SourceTables(spark, source_dir)
 
 
-def _source_key(source_dir: str | SourceTables) -> str:
+def _source_key(source_dir: Source) -> str:
     return source_dir.root if isinstance(source_dir, SourceTables) else source_dir
 
 
-def _entries(spark: SparkSession, source_dir: str, recode_late: bool = False,
+def _entries(spark: SparkSession, source_dir: Source, recode_late: bool = False,
              year: int | None = None) -> DataFrame:
     return ingest.report_entries(_tables(spark, source_dir), recode_late=recode_late, year=year)
 
 
-def _year_entries(spark: SparkSession, source_dir: str, year: int | None) -> tuple[int, DataFrame]:
+def _year_entries(spark: SparkSession, source_dir: Source, year: int | None) -> tuple[int, DataFrame]:
     """The report year (given or default) and the entries built for that year only.
 
     One small job over the Games lookup finds both the year and its game ids.
@@ -71,23 +74,23 @@ def _year_entries(spark: SparkSession, source_dir: str, year: int | None) -> tup
     return y, ingest.Entries(t, y, ids).for_reports()
 
 
-def _seasoned(spark: SparkSession, source_dir: str) -> DataFrame:
+def _seasoned(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Published entries with the Games' season, plus late editions as Summer Games."""
     e = ingest.Entries(_tables(spark, source_dir))
     return e.published(keep_season=True).unionByName(
         e.late().withColumn("season", F.lit(lookups.SUMMER)))
 
 
-def _games(spark: SparkSession, source_dir: str) -> DataFrame:
+def _games(spark: SparkSession, source_dir: Source) -> DataFrame:
     t = _tables(spark, source_dir)
     return ingest.games_table(t.games, t.cities)
 
 
-def _nocs(spark: SparkSession, source_dir: str) -> DataFrame:
+def _nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
     return ingest.noc_table(_tables(spark, source_dir).noc_regions)
 
 
-def _resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int:
+def _resolve_year(spark: SparkSession, source_dir: Source, year: int | None) -> int:
     """The given year, or the default edition's year (tenth Summer Games)."""
     if year is not None:
         return int(year)
@@ -98,7 +101,7 @@ def _resolve_year(spark: SparkSession, source_dir: str, year: int | None) -> int
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None,
-         source_dir: str | SourceTables = "") -> str:
+         source_dir: Source = "") -> str:
     """``out_dir``, or a folder for this job and source folder in the work directory.
 
     Keying the default by source folder keeps the checkpoints of streaming jobs
@@ -112,7 +115,7 @@ def _out(spark: SparkSession, name: str, out_dir: str | None,
 
 # Ingestion and publishing --------------------------------------------------
 
-def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Stacked results without age; fails on a source whose columns differ from the schema."""
     t = _tables(spark, source_dir)
     t = SourceTables(spark, t.root, t.fmt, True, t.paths, t.schema_overrides,
@@ -120,28 +123,28 @@ def ingest_results(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_results(t)
 
 
-def publish_games(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_games(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the Games table (replacing it) and return it."""
     path = _out(spark, "games", out_dir, source_dir)
     sinks.write_parquet_overwrite(_games(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
-def publish_nocs(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_nocs(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the committee table with recoded codes (replacing it) and return it."""
     path = _out(spark, "nocs", out_dir, source_dir)
     sinks.write_parquet_overwrite(_nocs(spark, source_dir), path)
     return spark.read.parquet(path)
 
 
-def publish_entries(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_entries(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the wide entries table (replacing it) and return it."""
     path = _out(spark, "entries", out_dir, source_dir)
     sinks.write_parquet_overwrite(ingest.Entries(_tables(spark, source_dir)).published(), path)
     return ingest.read_published_entries(spark, path)
 
 
-def publish_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+def publish_tables(spark: SparkSession, source_dir: Source, out_dir: str | None = None,
                    partition_entries_by_year: bool = True) -> DataFrame:
     """The ingestion job: publish games, nocs and entries; (table, rows) per table.
 
@@ -153,17 +156,17 @@ def publish_tables(spark: SparkSession, source_dir: str, out_dir: str | None = N
                                  partition_entries_by_year)
 
 
-def append_late_editions(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_late_editions(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Entries for the reports: published entries plus the cast late editions."""
     return _entries(spark, source_dir)
 
 
-def append_late_editions_recoded(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_late_editions_recoded(spark: SparkSession, source_dir: Source) -> DataFrame:
     """As append_late_editions, with the late editions' codes recoded too."""
     return _entries(spark, source_dir, recode_late=True)
 
 
-def replace_editions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Store published entries by year, then replace the years of the late batch."""
     store = _out(spark, "entries_by_year", out_dir, source_dir)
     e = ingest.Entries(_tables(spark, source_dir))
@@ -171,14 +174,14 @@ def replace_editions(spark: SparkSession, source_dir: str, out_dir: str | None =
     return ingest.replace_editions(spark, store, e.late())
 
 
-def write_bucketed_entries(spark: SparkSession, source_dir: str,
+def write_bucketed_entries(spark: SparkSession, source_dir: Source,
                            out_dir: str | None = None) -> DataFrame:
     """Save entries bucketed by noc and by year; return the noc-bucketed table."""
     published = ingest.Entries(_tables(spark, source_dir)).published()
     return ingest.write_bucketed_entries(spark, published, _out(spark, "bucketed", out_dir, source_dir))
 
 
-def quarantine_late_rows(spark: SparkSession, source_dir: str,
+def quarantine_late_rows(spark: SparkSession, source_dir: Source,
                          out_dir: str | None = None) -> DataFrame:
     """Write late rows that fail validation to a quarantine table and return them."""
     path = _out(spark, "quarantine_late_rows", out_dir, source_dir)
@@ -187,7 +190,7 @@ def quarantine_late_rows(spark: SparkSession, source_dir: str,
     return spark.read.parquet(path)
 
 
-def orphan_results(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def orphan_results(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the results the star join drops, with the failed lookups, and return them."""
     t = _tables(spark, source_dir)
     path = _out(spark, "orphan_results", out_dir, source_dir)
@@ -196,321 +199,321 @@ def orphan_results(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return spark.read.parquet(path)
 
 
-def validate_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Control totals of the raw results: the nine checks."""
     t = _tables(spark, source_dir)
     return quality.validate_results(t.results, t.athletes, t.games, t.cities, t.sports,
                                     t.teams, t.competitions)
 
 
-def duplicate_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Result rows delivered more than once, with their copies."""
     return quality.duplicate_results(_tables(spark, source_dir).results)
 
 
 # Lookups -------------------------------------------------------------------
 
-def edition_choices(spark: SparkSession, source_dir: str) -> DataFrame:
+def edition_choices(spark: SparkSession, source_dir: Source) -> DataFrame:
     """'year city' labels of the Summer editions."""
     return lookups.edition_choices(_games(spark, source_dir))
 
 
-def default_edition(spark: SparkSession, source_dir: str, n: int = DEFAULT_EDITION_INDEX) -> DataFrame:
+def default_edition(spark: SparkSession, source_dir: Source, n: int = DEFAULT_EDITION_INDEX) -> DataFrame:
     """The n-th Summer edition label."""
     return lookups.default_edition(_games(spark, source_dir), n)
 
 
-def noc_choices(spark: SparkSession, source_dir: str) -> DataFrame:
+def noc_choices(spark: SparkSession, source_dir: Source) -> DataFrame:
     """'code, region' labels of the committees."""
     return lookups.noc_choices(_nocs(spark, source_dir))
 
 
-def parse_noc_choice(spark: SparkSession, source_dir: str) -> DataFrame:
+def parse_noc_choice(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Committee labels split back into code and region."""
     return lookups.parse_noc_choice(_nocs(spark, source_dir))
 
 
-def host_city(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def host_city(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Host city of the year's Summer Games."""
     return lookups.host_city(_games(spark, source_dir), _resolve_year(spark, source_dir, year))
 
 
-def medal_word(spark: SparkSession, source_dir: str) -> DataFrame:
+def medal_word(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Caption word and podium rank of each medal value in the entries."""
     return lookups.medal_words(_entries(spark, source_dir))
 
 
 # Medal reports -------------------------------------------------------------
 
-def medalists(spark: SparkSession, source_dir: str, year: int | None = None,
+def medalists(spark: SparkSession, source_dir: Source, year: int | None = None,
               medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal-winning entries of a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.medalists(entries, y, medal)
 
 
-def medalists_by_noc(spark: SparkSession, source_dir: str, year: int | None = None,
+def medalists_by_noc(spark: SparkSession, source_dir: Source, year: int | None = None,
                      medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal rows per committee for a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.medalists_by_noc(entries, y, medal)
 
 
-def medal_events_by_noc(spark: SparkSession, source_dir: str, year: int | None = None,
+def medal_events_by_noc(spark: SparkSession, source_dir: Source, year: int | None = None,
                         medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Distinct medal events per committee for a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.medal_events_by_noc(entries, y, medal)
 
 
-def medal_event_total(spark: SparkSession, source_dir: str, year: int | None = None,
+def medal_event_total(spark: SparkSession, source_dir: Source, year: int | None = None,
                       medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Events that awarded a passing medal in a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.medal_event_total(entries, y, medal)
 
 
-def medal_table(spark: SparkSession, source_dir: str, year: int | None = None,
+def medal_table(spark: SparkSession, source_dir: Source, year: int | None = None,
                 medal: str = DEFAULT_MEDAL) -> DataFrame:
     """The medal table of a year, a team counting once per event and colour."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.medal_table(entries, y, medal)
 
 
-def event_podiums(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def event_podiums(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Winners per event, committee and colour for a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.event_podiums(entries, y)
 
 
-def event_winners(spark: SparkSession, source_dir: str, year: int | None = None,
+def event_winners(spark: SparkSession, source_dir: Source, year: int | None = None,
                   medal: str = "G") -> DataFrame:
     """Winners of one colour per sport, event and committee for a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return medals.event_winners(entries, y, medal)
 
 
-def medal_progression(spark: SparkSession, source_dir: str, noc: str = DEFAULT_NOC,
+def medal_progression(spark: SparkSession, source_dir: Source, noc: str = DEFAULT_NOC,
                       medal: str = DEFAULT_MEDAL) -> DataFrame:
     """One committee's medal events per edition."""
     return medals.medal_progression(_entries(spark, source_dir), noc, medal)
 
 
-def medal_progression_all_nocs(spark: SparkSession, source_dir: str,
+def medal_progression_all_nocs(spark: SparkSession, source_dir: Source,
                                medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal progression of every committee."""
     return medals.medal_progression_all_nocs(_entries(spark, source_dir), medal)
 
 
-def medal_table_all_editions(spark: SparkSession, source_dir: str,
+def medal_table_all_editions(spark: SparkSession, source_dir: Source,
                              medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Medal tables of every year."""
     return medals.medal_table_all_editions(_entries(spark, source_dir), medal)
 
 
-def cumulative_medals_by_noc(spark: SparkSession, source_dir: str,
+def cumulative_medals_by_noc(spark: SparkSession, source_dir: Source,
                              medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Running medal totals of every committee."""
     return medals.cumulative_medals_by_noc(_entries(spark, source_dir), medal)
 
 
-def medal_rank_by_edition(spark: SparkSession, source_dir: str,
+def medal_rank_by_edition(spark: SparkSession, source_dir: Source,
                           medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Committee ranks within each year's medal table."""
     return medals.medal_rank_by_edition(_entries(spark, source_dir), medal)
 
 
-def top_nocs_per_edition(spark: SparkSession, source_dir: str, medal: str = DEFAULT_MEDAL,
+def top_nocs_per_edition(spark: SparkSession, source_dir: Source, medal: str = DEFAULT_MEDAL,
                          k: int = 10) -> DataFrame:
     """Top-k committees of each year's medal table, ties kept."""
     return medals.top_nocs_per_edition(_entries(spark, source_dir), medal, k)
 
 
-def medal_share_by_noc(spark: SparkSession, source_dir: str,
+def medal_share_by_noc(spark: SparkSession, source_dir: Source,
                        medal: str = DEFAULT_MEDAL) -> DataFrame:
     """Each committee's share of the year's medals."""
     return medals.medal_share_by_noc(_entries(spark, source_dir), medal)
 
 
-def medals_by_sport_noc(spark: SparkSession, source_dir: str) -> DataFrame:
+def medals_by_sport_noc(spark: SparkSession, source_dir: Source) -> DataFrame:
     """All-time medal table per sport and committee."""
     return medals.medals_by_sport_noc(_entries(spark, source_dir))
 
 
-def podium_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+def podium_anomalies(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Events whose podium has too many committees for a colour."""
     return medals.podium_anomalies(_entries(spark, source_dir))
 
 
 # Participation -------------------------------------------------------------
 
-def entries_by_noc(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def entries_by_noc(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Entries per committee for a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return participation.entries_by_noc(entries, y)
 
 
-def edition_totals(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def edition_totals(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Events, entries and committees of a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return participation.edition_totals(entries, y)
 
 
-def entries_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+def entries_per_edition(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Named entries per edition."""
     return participation.entries_per_edition(_entries(spark, source_dir))
 
 
-def nocs_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+def nocs_per_edition(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Distinct committees per edition."""
     return participation.nocs_per_edition(_entries(spark, source_dir))
 
 
-def sports_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+def sports_per_edition(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Distinct sports per edition."""
     return participation.sports_per_edition(_entries(spark, source_dir))
 
 
-def event_entries_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_entries_per_edition(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Entries with a known event per edition."""
     return participation.event_entries_per_edition(_entries(spark, source_dir))
 
 
-def chart_series_max(spark: SparkSession, source_dir: str) -> DataFrame:
+def chart_series_max(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Per-edition bar-chart series."""
     return participation.chart_series_max(_entries(spark, source_dir))
 
 
-def gender_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_breakdown(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Male and female entries per edition with shares."""
     return participation.gender_breakdown(_entries(spark, source_dir))
 
 
-def team_gender_split(spark: SparkSession, source_dir: str, noc: str = DEFAULT_NOC,
+def team_gender_split(spark: SparkSession, source_dir: Source, noc: str = DEFAULT_NOC,
                       year: int | None = None) -> DataFrame:
     """Gender make-up of one committee's team in a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return participation.team_gender_split(entries, noc, y)
 
 
-def team_gender_split_all(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_gender_split_all(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Gender make-up of every team in every year."""
     return participation.team_gender_split_all(_entries(spark, source_dir))
 
 
-def gender_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_by_sport(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Gender balance per sport and year."""
     return participation.gender_by_sport(_entries(spark, source_dir))
 
 
-def edition_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def edition_summary(spark: SparkSession, source_dir: Source) -> DataFrame:
     """One overview row per edition."""
     return participation.edition_summary(_entries(spark, source_dir))
 
 
-def noc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def noc_summary(spark: SparkSession, source_dir: Source) -> DataFrame:
     """One profile row per committee code."""
     return participation.noc_summary(_entries(spark, source_dir))
 
 
-def team_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_sizes(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Squad sizes per event and year."""
     return participation.team_sizes(_entries(spark, source_dir))
 
 
-def body_stats_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+def body_stats_by_sport(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Height and weight of entrants per sport and gender."""
     return participation.body_stats_by_sport(_entries(spark, source_dir))
 
 
-def entries_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+def entries_by_season(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Entries and committees per season and year."""
     return participation.entries_by_season(_seasoned(spark, source_dir))
 
 
 # Programme -----------------------------------------------------------------
 
-def edition_sports(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def edition_sports(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Sports of a year per host edition."""
     y, entries = _year_entries(spark, source_dir, year)
     return programme.edition_sports(entries, y)
 
 
-def sport_names(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def sport_names(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Distinct sports of a year."""
     y, entries = _year_entries(spark, source_dir, year)
     return programme.sport_names(entries, y)
 
 
-def event_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_catalog(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Every event ever held."""
     return programme.event_catalog(_entries(spark, source_dir))
 
 
-def edition_events(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def edition_events(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Events of a year per host edition and sport."""
     y, entries = _year_entries(spark, source_dir, year)
     return programme.edition_events(entries, y)
 
 
-def edition_programme(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def edition_programme(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """The programme of a year as (sport, event, year) rows."""
     y, entries = _year_entries(spark, source_dir, year)
     return programme.edition_programme(entries, y)
 
 
-def programme_by_sport(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+def programme_by_sport(spark: SparkSession, source_dir: Source, year: int | None = None) -> DataFrame:
     """Printable programme of a year by sport."""
     y, entries = _year_entries(spark, source_dir, year)
     return programme.programme_by_sport(entries, y)
 
 
-def events_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def events_per_year(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Distinct events per year."""
     return programme.events_per_year(_entries(spark, source_dir))
 
 
-def sport_debuts(spark: SparkSession, source_dir: str) -> DataFrame:
+def sport_debuts(spark: SparkSession, source_dir: Source) -> DataFrame:
     """First and last appearance of each sport."""
     return programme.sport_debuts(_entries(spark, source_dir))
 
 
-def event_programme_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def event_programme_changes(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Events added or dropped between consecutive Games of a season."""
     return programme.event_programme_changes(_seasoned(spark, source_dir))
 
 
 # Quality and codes ---------------------------------------------------------
 
-def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Codes in the entries missing from the committee table."""
     return quality.unmapped_codes(_entries(spark, source_dir), _nocs(spark, source_dir))
 
 
-def code_mapping_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def code_mapping_audit(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Raw codes per source and what the recode makes of them."""
     t = _tables(spark, source_dir)
     return quality.code_mapping_audit(t.teams, t.noc_regions, t.late_entries)
 
 
-def noc_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def noc_code_conflicts(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Old and new codes of one country both present in the entries."""
     return quality.noc_code_conflicts(_entries(spark, source_dir))
 
 
-def recode_codes_substring(spark: SparkSession, source_dir: str) -> DataFrame:
+def recode_codes_substring(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Both recode modes on every code in the data."""
     t = _tables(spark, source_dir)
     return quality.recode_codes_substring(t.teams, t.noc_regions, t.late_entries)
 
 
-def late_entries_athlete_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_entries_athlete_match(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Late-edition names linked to athlete records."""
     t = _tables(spark, source_dir)
     return quality.late_entries_athlete_match(t.late_entries, t.athletes)
 
 
-def late_recorded_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_recorded_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Per Games, result rows recorded more than 30 days after the first."""
     t = _tables(spark, source_dir)
     return quality.late_recorded_results(t.results, t.games)
@@ -518,61 +521,61 @@ def late_recorded_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Athletes ------------------------------------------------------------------
 
-def athlete_careers(spark: SparkSession, source_dir: str) -> DataFrame:
+def athlete_careers(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Career summary per athlete id."""
     t = _tables(spark, source_dir)
     return careers.athlete_careers(t.results, t.games)
 
 
-def top_medal_athletes(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_medal_athletes(spark: SparkSession, source_dir: Source, k: int = 10) -> DataFrame:
     """The k most decorated athletes, ties kept."""
     t = _tables(spark, source_dir)
     return careers.top_medal_athletes(t.results, t.games, t.athletes, k)
 
 
-def athlete_medal_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+def athlete_medal_spans(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Athletes with medals at two or more Games and the span of their medal years."""
     t = _tables(spark, source_dir)
     return careers.athlete_medal_spans(t.results, t.games)
 
 
-def age_profile_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+def age_profile_by_sport(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Competitor ages per sport from the raw results."""
     t = _tables(spark, source_dir)
     return careers.age_profile_by_sport(t.results, t.sports)
 
 
-def teammate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+def teammate_components(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Networks of athletes linked by shared team entries."""
     return careers.teammate_components(_tables(spark, source_dir).results)
 
 
 # Exploration ---------------------------------------------------------------
 
-def approx_distinct_names_per_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_names_per_edition(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Estimated distinct names per edition."""
     return explore.approx_distinct_names_per_edition(_entries(spark, source_dir))
 
 
-def approx_height_percentiles_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_height_percentiles_by_sport(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Approximate height median and 90th percentile per sport."""
     return explore.approx_height_percentiles_by_sport(_entries(spark, source_dir))
 
 
-def sample_entries_by_edition(spark: SparkSession, source_dir: str,
+def sample_entries_by_edition(spark: SparkSession, source_dir: Source,
                               fraction: float = 0.01) -> DataFrame:
     """A one-percent Bernoulli sample of the entries."""
     return explore.sample_entries_by_edition(_entries(spark, source_dir), fraction)
 
 
-def approx_top_nocs(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_top_nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Committees holding at least 1% of all entries."""
     return explore.approx_top_nocs(_entries(spark, source_dir))
 
 
 # Streaming -----------------------------------------------------------------
 
-def _results_landing(spark: SparkSession, source_dir: str) -> str:
+def _results_landing(spark: SparkSession, source_dir: Source) -> str:
     """Result files of a source folder as a stream source: ``results*.parquet``.
 
     A glob rather than the dataset path, so that a single file, a folder of
@@ -586,7 +589,7 @@ def _results_landing(spark: SparkSession, source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/results*.parquet"
 
 
-def stream_results_ingest(spark: SparkSession, source_dir: str,
+def stream_results_ingest(spark: SparkSession, source_dir: Source,
                           out_dir: str | None = None) -> DataFrame:
     """Append landed result rows to the results table exactly once; return the table."""
     root = _out(spark, "stream_results_ingest", out_dir, source_dir)
@@ -594,7 +597,7 @@ def stream_results_ingest(spark: SparkSession, source_dir: str,
         spark, _results_landing(spark, source_dir), f"{root}/table", f"{root}/checkpoint")
 
 
-def stream_medal_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_medal_table(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Live medal table per year and committee over streamed results (any medal)."""
     root = _out(spark, "stream_medal_table", out_dir, source_dir)
     results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
@@ -605,7 +608,7 @@ def stream_medal_table(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_edition_counts(spark: SparkSession, source_dir: str,
+def stream_edition_counts(spark: SparkSession, source_dir: Source,
                           out_dir: str | None = None) -> DataFrame:
     """Live named-entry counts per edition over streamed results."""
     root = _out(spark, "stream_edition_counts", out_dir, source_dir)
@@ -617,7 +620,7 @@ def stream_edition_counts(spark: SparkSession, source_dir: str,
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_daily_volume_watermarked(spark: SparkSession, source_dir: str,
+def stream_daily_volume_watermarked(spark: SparkSession, source_dir: Source,
                                     out_dir: str | None = None) -> DataFrame:
     """Result rows per Games and recording day, rows later than 30 days dropped."""
     root = _out(spark, "stream_daily_volume", out_dir, source_dir)
@@ -631,21 +634,21 @@ def stream_daily_volume_watermarked(spark: SparkSession, source_dir: str,
 
 # Models and the reporting job ----------------------------------------------
 
-def medal_likelihood_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def medal_likelihood_model(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Train on published entries; medal probability of every late-edition entry."""
     e = ingest.Entries(_tables(spark, source_dir))
     staging = _out(spark, "medal_model_training", None, source_dir)
     return models.medal_likelihood_of_late_editions(e.published(), e.late(), staging=staging)
 
 
-def gender_imputation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def gender_imputation_model(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Imputed gender, with confidence, of every athlete whose gender is missing."""
     t = _tables(spark, source_dir)
     staging = _out(spark, "gender_model_features", None, source_dir)
     return models.impute_gender(t.athletes, t.results, t.competitions, staging=staging)
 
 
-def report_bundle(spark: SparkSession, source_dir: str, year: int | None = None,
+def report_bundle(spark: SparkSession, source_dir: Source, year: int | None = None,
                   medal: str = DEFAULT_MEDAL, noc: str = DEFAULT_NOC,
                   out_dir: str | None = None) -> DataFrame:
     """Write every report for one year, medal and committee; (report, rows) per report."""
