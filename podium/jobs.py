@@ -156,14 +156,20 @@ def publish_tables(spark: SparkSession, source_dir: Source, out_dir: str | None
                                  partition_entries_by_year)
 
 
-def append_late_editions(spark: SparkSession, source_dir: Source) -> DataFrame:
-    """Entries for the reports: published entries plus the cast late editions."""
-    return _entries(spark, source_dir)
+def append_late_editions(spark: SparkSession, source_dir: Source,
+                         strict: bool = False) -> DataFrame:
+    """Entries for the reports: published entries plus the cast late editions.
+
+    With ``strict``, a late height or weight that is not a number fails the job
+    instead of becoming NULL.
+    """
+    return ingest.Entries(_tables(spark, source_dir)).for_reports(strict=strict)
 
 
-def append_late_editions_recoded(spark: SparkSession, source_dir: Source) -> DataFrame:
+def append_late_editions_recoded(spark: SparkSession, source_dir: Source,
+                                 strict: bool = False) -> DataFrame:
     """As append_late_editions, with the late editions' codes recoded too."""
-    return _entries(spark, source_dir, recode_late=True)
+    return ingest.Entries(_tables(spark, source_dir)).for_reports(recode_late=True, strict=strict)
 
 
 def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:

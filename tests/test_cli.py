@@ -30,3 +30,12 @@ def test_jobs_accept_a_described_delivery(spark):
     described = SourceTables(spark, folder)
     assert (sorted(map(tuple, jobs.medal_table(spark, described, year=1996).collect()))
             == sorted(map(tuple, jobs.medal_table(spark, folder, year=1996).collect())))
+
+
+def test_strict_append_refuses_unreadable_measurements(spark):
+    import pytest
+    from podium import jobs
+    folder = data_dir("sf0.001")
+    assert jobs.append_late_editions(spark, folder).count() > 0
+    with pytest.raises(Exception):
+        jobs.append_late_editions(spark, folder, strict=True).collect()
