@@ -9,13 +9,17 @@ square of the largest group:
 1. every member starts with its own id as label;
 2. every group takes the smallest label of its members;
 3. every member takes the smallest label of its groups (and its own);
-4. repeat 2-3 until no label changes.
-
-Each round is two grouped aggregations and two equi-joins, all partitioned by
-Spark. Labels are cached between rounds and every ``checkpoint_every`` rounds
-the lineage is cut with a reliable checkpoint in the session's checkpoint
-folder, so a lost executor never replays more than that many rounds. The loop
-stops on a count of changed labels, the only value returned to the caller.
+4. every member also takes its label's label (pointer jumping: a label is
+   always a member of the same component, so this only shortens paths and
+   makes long chains converge in logarithmically many rounds);
+5. repeat 2-4 until no label changes.
+
+Each round is two grouped aggregations and three equi-joins, all partitioned
+by Spark. A round reads the previous labels several times, so the plan would
+grow exponentially without a lineage cut: every round ends with a reliable
+checkpoint in the session's checkpoint folder, which also means a lost
+executor never replays more than one round. The loop stops on a count of
+changed labels, the only value returned to the caller.
 """
 
 from __future__ import annotations
@@ -27,35 +31,29 @@ from podium.session import work_dir
 
 
 def connected_components(edges: DataFrame, member: str, group: str,
-                         max_rounds: int = 100, checkpoint: bool = True,
-                         checkpoint_every: int = 3) -> DataFrame:
+                         max_rounds: int = 100) -> DataFrame:
     """(member, component): component = smallest member id reachable through shared groups.
 
     ``edges`` holds one row per (member, group) membership; repeats are harmless.
     """
-    spark = edges.sparkSession
-    if checkpoint:
-        work_dir(spark)
-    links = edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-    links = links.checkpoint() if checkpoint else links.cache()
+    work_dir(edges.sparkSession)
+    links = (edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
+             .checkpoint())
     labels = links.select("m").distinct().withColumn("label", F.col("m"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         group_min = (links.join(labels, "m")
                      .groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (links.join(group_min, "g")
                     .groupBy("m").agg(F.min("glabel").alias("proposal")))
-        updated = (labels.join(proposed, "m", "left")
+        stepped = (labels.join(proposed, "m", "left")
+                   .select("m", "label",
+                           F.least("label", F.coalesce("proposal", "label")).alias("step")))
+        parents = stepped.select(F.col("m").alias("parent"), F.col("step").alias("grand"))
+        updated = (stepped.join(parents, stepped["step"] == parents["parent"], "left")
                    .select("m", "label",
-                           F.least("label", F.coalesce("proposal", "label")).alias("new")))
-        if checkpoint and round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
+                           F.least("step", F.coalesce("grand", "step")).alias("new")))
+        updated = updated.checkpoint()
         changed = updated.where(F.col("new") < F.col("label")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
         labels = updated.select("m", F.col("new").alias("label"))
         if changed == 0:
             break

@@ -66,7 +66,7 @@ def top_medal_athletes(results: DataFrame, games: DataFrame, athletes: DataFrame
             .select("athlete_id", "name", "medals", "golds", "rank"))
 
 
-def teammate_components(results: DataFrame, checkpoint: bool = True) -> DataFrame:
+def teammate_components(results: DataFrame) -> DataFrame:
     """(athlete_id, component, size): networks of athletes who shared a team entry.
 
     A team entry is a (game_id, event_id, team_id) group. Instead of linking
@@ -76,7 +76,7 @@ def teammate_components(results: DataFrame, checkpoint: bool = True) -> DataFram
     """
     edges = (results.select("athlete_id", F.struct("game_id", "event_id", "team_id")
                             .alias("group")).distinct())
-    labels = connected_components(edges, "athlete_id", "group", checkpoint=checkpoint)
+    labels = connected_components(edges, "athlete_id", "group")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("athlete_id", "component", "size")
 

@@ -154,3 +154,11 @@ def test_report_bundle_counts_match_the_reports(spark):
         assert written[name] == getattr(jobs, name)(spark, folder).count()
     with pytest.raises(ValueError):
         jobs.report_bundle(spark, folder, medal="gold")
+
+
+def test_long_chains_converge_in_few_rounds(spark):
+    # Made-up chain of 64 members linked pairwise: plain propagation needs ~64 rounds.
+    edges = [(i, f"g{i}") for i in range(64)] + [(i + 1, f"g{i}") for i in range(63)]
+    df = spark.createDataFrame(edges, "m long, g string")
+    got = connected_components(df, "m", "g", max_rounds=12)
+    assert {r["component"] for r in got.collect()} == {0}
