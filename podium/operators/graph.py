@@ -16,18 +16,23 @@ square of the largest group:
 
 Each round is two grouped aggregations and three equi-joins, all partitioned
 by Spark. A round reads the previous labels several times, so the plan would
-grow exponentially without a lineage cut: every round ends with a reliable
-checkpoint in the session's checkpoint folder, which also means a lost
-executor never replays more than one round. The loop stops on a count of
-changed labels, the only value returned to the caller.
+grow exponentially without a lineage cut: every round writes its labels as a
+Parquet table in a folder of this run under the session's checkpoint
+directory and the next round reads them back. The write computes the round
+once (a reliable ``checkpoint()`` of an unpersisted DataFrame computes it
+twice), and a lost executor never replays more than one round. The loop stops
+on a count of changed labels, the only value returned to the caller.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.session import work_dir
+from podium.sources.sinks import stage
 
 
 def connected_components(edges: DataFrame, member: str, group: str,
@@ -36,11 +41,11 @@ def connected_components(edges: DataFrame, member: str, group: str,
 
     ``edges`` holds one row per (member, group) membership; repeats are harmless.
     """
-    work_dir(edges.sparkSession)
-    links = (edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct()
-             .checkpoint())
+    run = work_dir(edges.sparkSession, "components", uuid.uuid4().hex)
+    links = stage(edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct(),
+                  f"{run}/links")
     labels = links.select("m").distinct().withColumn("label", F.col("m"))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         group_min = (links.join(labels, "m")
                      .groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (links.join(group_min, "g")
@@ -52,7 +57,7 @@ def connected_components(edges: DataFrame, member: str, group: str,
         updated = (stepped.join(parents, stepped["step"] == parents["parent"], "left")
                    .select("m", "label",
                            F.least("step", F.coalesce("grand", "step")).alias("new")))
-        updated = updated.checkpoint()
+        updated = stage(updated, f"{run}/round-{round_no}")
         changed = updated.where(F.col("new") < F.col("label")).count()
         labels = updated.select("m", F.col("new").alias("label"))
         if changed == 0:
