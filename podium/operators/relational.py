@@ -102,14 +102,6 @@ def count_when(predicate: Column) -> Column:
     return F.count(F.when(predicate, F.lit(1)))
 
 
-def sorted_joined(names: Column, sep: str = ",") -> Column:
-    """Aggregate: a group's non-NULL values, repeats kept, sorted, joined by ``sep``.
-
-    Gives '' for a group whose values are all NULL.
-    """
-    return F.array_join(F.array_sort(F.collect_list(names)), sep)
-
-
 def joined_with_repeats(value: Column, times: Column, sep: str = ",") -> Column:
     """Aggregate over pre-counted rows: each non-NULL ``value`` repeated ``times``.
 
