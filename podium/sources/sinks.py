@@ -11,9 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def clustered_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    After a shuffle on another key (the athletes join shuffles by athlete id)
+    every task holds rows of every year, and a partitioned write would leave
+    one small file per task and year. The rebalance hint shuffles by the
+    partition columns instead, and adaptive execution splits a value too big
+    for one task and merges small ones, so each year gets a few well-sized
+    files.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet_overwrite(df: DataFrame, path: str,
                             partition_by: list[str] | None = None) -> None:
     """Full refresh of a Parquet table (all partitions replaced)."""
+    if partition_by:
+        df = clustered_for(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -26,8 +41,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Re-running with the same batch rewrites the same partitions with the same
     rows, so the refresh is idempotent.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    (clustered_for(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
