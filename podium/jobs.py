@@ -3,9 +3,9 @@
 ``source_dir`` is a folder holding the raw sources as ``<name>.parquet``
 (results, athletes, games, cities, sports, competitions, teams, noc_regions,
 late_entries), or a :class:`~podium.sources.tables.SourceTables` describing a
-delivery laid out otherwise. Parameters have the defaults the reporting dashboard opens
-with: the tenth Summer edition in chronological order, any medal, and the
-committee ``GBR``.
+delivery laid out otherwise. Parameters have the defaults the reporting
+dashboard opens with: the tenth Summer edition in chronological order, any
+medal, and the committee ``GBR``.
 
 Jobs that write (publishing, quarantine, bucketed copies, streaming, the
 report bundle) write under ``out_dir``; by default a folder named after the
