@@ -78,3 +78,19 @@ def ingest_landed_results(spark: SparkSession, landing: str, table: str, checkpo
     if query.exception():
         raise query.exception()
     return spark.read.schema(RESULT_FILE).parquet(table).select(*RESULT_COLUMNS)
+
+
+def compact_results_table(spark: SparkSession, table: str, compacted: str,
+                          files: int | None = None) -> DataFrame:
+    """Rewrite a streamed results table into ``compacted`` as fewer, larger files.
+
+    A file sink adds one file per task and micro-batch, so a table fed all
+    season holds many small files. Reading it through the sink's log (only
+    committed batches) and writing it once, rebalanced, gives well-sized
+    files; ``files`` fixes their number instead. The streamed table is left as
+    it is; readers switch to ``compacted``.
+    """
+    rows = spark.read.parquet(table).select(*RESULT_COLUMNS)
+    rows = rows.repartition(int(files)) if files else rows.hint("rebalance")
+    rows.write.mode("overwrite").parquet(compacted)
+    return spark.read.parquet(compacted)

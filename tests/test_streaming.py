@@ -129,3 +129,16 @@ def test_landed_file_with_renamed_columns_fails_the_batch(spark, tables):
     move_in(bad, landing, "results-1.parquet")
     with pytest.raises(Exception):
         stream_ingest.ingest_landed_results(spark, landing, f"{out}/table", f"{out}/ckpt")
+
+
+def test_compaction_keeps_every_row(spark, tables):
+    landing = tempfile.mkdtemp(prefix="podium-landing-")
+    out = tempfile.mkdtemp(prefix="podium-stream-out-")
+    for i, folder in enumerate(land(tables.results, landing, 4)):
+        move_in(folder, landing, f"results-{i}.parquet")
+    streamed = stream_ingest.ingest_landed_results(spark, landing, f"{out}/table", f"{out}/ckpt",
+                                                   max_files_per_batch=1)
+    compacted = stream_ingest.compact_results_table(spark, f"{out}/table", f"{out}/compact",
+                                                    files=1)
+    assert len(compacted.inputFiles()) == 1
+    assert_same_rows(spark_rows(compacted), spark_rows(streamed), "compacted")
