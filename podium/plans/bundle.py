@@ -51,7 +51,5 @@ def report_bundle(spark: SparkSession, entries: DataFrame, out_root: str, year:
     staged = read_published_entries(spark, staging)
     counts = []
     for name, report in bundle_reports(staged, year, medal, noc).items():
-        path = f"{out_root}/{name}"
-        sinks.write_parquet_overwrite(report, path)
-        counts.append((name, sinks.row_count(spark, path)))
+        counts.append((name, sinks.write_counted(report, f"{out_root}/{name}")))
     return spark.createDataFrame(counts, "report string, rows bigint")

@@ -268,11 +268,11 @@ def publish_tables(tables: SourceTables, out_root: str,
     spark = tables.spark
     paths = PublishedPaths(out_root)
     partition = ["year"] if partition_entries_by_year else None
-    sinks.write_parquet_overwrite(games_table(tables.games, tables.cities), paths.games)
-    sinks.write_parquet_overwrite(noc_table(tables.noc_regions), paths.nocs)
-    sinks.write_parquet_overwrite(Entries(tables).published(), paths.entries, partition)
-    counts = [(name, sinks.row_count(spark, getattr(paths, name)))
-              for name in ("games", "nocs", "entries")]
+    counts = [
+        ("games", sinks.write_counted(games_table(tables.games, tables.cities), paths.games)),
+        ("nocs", sinks.write_counted(noc_table(tables.noc_regions), paths.nocs)),
+        ("entries", sinks.write_counted(Entries(tables).published(), paths.entries, partition)),
+    ]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 

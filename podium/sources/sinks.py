@@ -8,7 +8,10 @@ whatever an interrupted one left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def clustered_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -61,9 +64,16 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
     writer.saveAsTable(table)
 
 
-def row_count(spark: SparkSession, path: str) -> int:
-    """Rows of a written Parquet table (answered from the file footers)."""
-    return spark.read.parquet(path).count()
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """:func:`write_parquet_overwrite`, returning the number of rows written.
+
+    The count is observed while the rows are written, so no second job reads
+    the table back.
+    """
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
+    write_parquet_overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path,
+                            partition_by)
+    return int(seen.get["rows"])
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
