@@ -1,27 +1,18 @@
-"""Connected components of a bipartite membership graph, on DataFrames.
+"""Connected components on DataFrames, by randomised contraction.
 
-Nodes of interest (say athletes) are members of groups (say team entries);
-two members are connected when they share a group, directly or through a
-chain. The components are found by min-label propagation over the bipartite
-graph instead of materialising member-member pairs, which would grow with the
-square of the largest group:
+Every round each node picks, among itself and its neighbours, the node with the
+smallest hash of that round, and merges into it. Links are rewritten to the
+merged nodes, repeats and loops are dropped, and the next round works on what
+is left. A fresh hash per round halves even a long sorted chain on average, so
+the number of rounds grows with the logarithm of the longest chain, and a hub
+with very many neighbours disappears in the first round.
 
-1. every member starts with its own id as label;
-2. every group takes the smallest label of its members;
-3. every member takes the smallest label of its groups (and its own);
-4. every member also takes its label's label (pointer jumping: a label is
-   always a member of the same component, so this only shortens paths and
-   makes long chains converge in logarithmically many rounds);
-5. repeat 2-4 until no label changes.
-
-Each round is two grouped aggregations and three equi-joins, all partitioned
-by Spark. A round reads the previous labels several times, so the plan would
-grow exponentially without a lineage cut: every round writes its labels as a
-Parquet table in a folder of this run under the session's checkpoint
-directory and the next round reads them back. The write computes the round
-once (a reliable ``checkpoint()`` of an unpersisted DataFrame computes it
-twice), and a lost executor never replays more than one round. The loop stops
-on a count of changed labels, the only value returned to the caller.
+A round is one grouped aggregation, which combines before the shuffle, and
+equi-joins against tables with one row per node. Every intermediate table is
+written to a folder of this run under the shared checkpoint root and read back:
+a lost executor never replays more than one round, and both sides of each join
+start from a shuffle of their own, which lets adaptive execution split a node
+that holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -35,33 +26,57 @@ from podium.session import work_dir
 from podium.sources.sinks import stage
 
 
-def connected_components(edges: DataFrame, member: str, group: str,
+def connected_components(edges: DataFrame, source: str, target: str,
                          max_rounds: int = 100) -> DataFrame:
-    """(member, component): component = smallest member id reachable through shared groups.
+    """(node, component) for every node with a link; component = smallest node reachable.
 
-    ``edges`` holds one row per (member, group) membership; repeats are harmless.
+    ``edges`` holds links between two node columns of one type. Direction,
+    repeats and links of a node to itself do not matter; links with a NULL end
+    are ignored. Nodes without a link to another node are not returned.
     """
     run = work_dir(edges.sparkSession, "components", uuid.uuid4().hex)
-    links = stage(edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct(),
-                  f"{run}/links")
-    labels = links.select("m").distinct().withColumn("label", F.col("m"))
-    for round_no in range(1, max_rounds + 1):
-        group_min = (links.join(labels, "m")
-                     .groupBy("g").agg(F.min("label").alias("glabel")))
-        proposed = (links.join(group_min, "g")
-                    .groupBy("m").agg(F.min("glabel").alias("proposal")))
-        stepped = (labels.join(proposed, "m", "left")
-                   .select("m", "label",
-                           F.least("label", F.coalesce("proposal", "label")).alias("step")))
-        parents = stepped.select(F.col("m").alias("parent"), F.col("step").alias("grand"))
-        updated = (stepped.join(parents, stepped["step"] == parents["parent"], "left")
-                   .select("m", "label",
-                           F.least("step", F.coalesce("grand", "step")).alias("new")))
-        updated = stage(updated, f"{run}/round-{round_no}")
-        changed = updated.where(F.col("new") < F.col("label")).count()
-        labels = updated.select("m", F.col("new").alias("label"))
-        if changed == 0:
+    pairs = edges.select(F.col(source).alias("a"), F.col(target).alias("b")).where("a <> b")
+    links = stage(pairs.union(pairs.select("b", "a")).distinct(), f"{run}/links-0")
+    labels = None
+    for n in range(max_rounds):
+        own = F.struct(F.xxhash64("a", F.lit(n)).alias("h"), F.col("a").alias("node"))
+        near = F.struct(F.xxhash64("b", F.lit(n)).alias("h"), F.col("b").alias("node"))
+        merged = stage(links.groupBy("a").agg(F.min(near).alias("near"))
+                       .select(F.col("a").alias("old"), F.least(own, "near")["node"].alias("new")),
+                       f"{run}/merged-{n}")
+        if labels is None:
+            labels = merged.select(F.col("old").alias("node"), F.col("new").alias("label"))
+        else:
+            labels = stage(labels.join(merged, labels["label"] == merged["old"], "left")
+                           .select("node", F.coalesce("new", "label").alias("label")),
+                           f"{run}/labels-{n}")
+        left = merged.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
+        right = merged.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
+        links = stage(links.join(left, "a").join(right, "b").where("new_a <> new_b")
+                      .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(),
+                      f"{run}/links-{n + 1}")
+        if links.isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+    smallest = stage(labels.groupBy("label").agg(F.min("node").alias("component")),
+                     f"{run}/smallest")
+    return labels.join(smallest, "label").select("node", "component")
+
+
+def membership_components(memberships: DataFrame, member: str, group: str,
+                          max_rounds: int = 100) -> DataFrame:
+    """(member, component): component = smallest member reachable through shared groups.
+
+    ``memberships`` holds one row per (member, group); repeats are harmless.
+    Each member is linked to the smallest member of its groups, so the links
+    grow with the memberships and never with the square of a group's size.
+    """
+    run = work_dir(memberships.sparkSession, "components", uuid.uuid4().hex)
+    rows = stage(memberships.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct(),
+                 f"{run}/memberships")
+    first = stage(rows.groupBy("g").agg(F.min("m").alias("first")), f"{run}/first")
+    found = connected_components(rows.join(first, "g"), "m", "first", max_rounds)
+    everyone = rows.select("m").distinct()
+    return (everyone.join(found, everyone["m"] == found["node"], "left")
+            .select(F.col("m").alias(member), F.coalesce("component", "m").alias("component")))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.graph import connected_components
+from podium.operators.graph import membership_components
 from podium.operators.ranking import top_k_with_ties
 from podium.operators.relational import broadcast_if_bounded, count_when
 from podium.plans.quality import RESULT_ROW
+from podium.session import work_dir
+from podium.sources.sinks import stage
 
 COLOURS = ("G", "S", "B")
 
@@ -76,8 +80,12 @@ def teammate_components(results: DataFrame) -> DataFrame:
     """
     edges = (results.select("athlete_id", F.struct("game_id", "event_id", "team_id")
                             .alias("group")).distinct())
-    labels = connected_components(edges, "athlete_id", "group")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    run = work_dir(results.sparkSession, "components", uuid.uuid4().hex)
+    labels = stage(membership_components(edges, "athlete_id", "group"), f"{run}/athletes")
+    # Nearly all athletes can share one component: with the sizes in a table of
+    # their own, adaptive execution can split that key of the join.
+    sizes = stage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")),
+                  f"{run}/sizes")
     return labels.join(sizes, "component").select("athlete_id", "component", "size")
 
 

@@ -89,23 +89,20 @@ def build_session(app_name: str = "podium", master: str | None = None,
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the session's checkpoint directory for intermediate output.
-
-    The checkpoint directory is the shared folder the cluster names for lineage
-    cuts; jobs keep their staging tables and streaming checkpoints there too.
-    A local session without one gets a fresh temporary folder (tests); a cluster
-    session without one is a configuration error, because a machine-local
-    folder is not visible to the other executors.
+    """A folder under the shared checkpoint root for intermediate output and progress.
+
+    The root is the folder named in ``spark.checkpoint.dir`` itself, not the
+    random folder Spark adds below it for each session, so tables and streaming
+    progress outlive the session that wrote them. A local session without the
+    setting gets a fresh temporary folder (tests); a cluster session without it
+    is a configuration error, because a machine-local folder is not visible to
+    the other executors.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            master = spark.sparkContext.master
-            if not master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir is not set; point it at a shared folder")
-            root = tempfile.mkdtemp(prefix="podium-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="podium-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return os.path.join(root, *parts) if parts else root

@@ -25,8 +25,9 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("podium-tests", master="local[8]", shuffle_partitions=8,
                             extra={"spark.sql.warehouse.dir":
-                                   tempfile.mkdtemp(prefix="podium-test-warehouse-")})
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="podium-test-ckpt-"))
+                                   tempfile.mkdtemp(prefix="podium-test-warehouse-"),
+                                   "spark.checkpoint.dir":
+                                   tempfile.mkdtemp(prefix="podium-test-ckpt-")})
     yield session
     session.stop()
 

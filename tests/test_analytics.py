@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from podium import jobs
 from podium.functions.expressions import edition_label
-from podium.operators.graph import connected_components
+from podium.operators.graph import membership_components
 from podium.plans import careers, explore, ingest, models
 from podium.sources.tables import SourceTables
 
@@ -65,7 +65,7 @@ def test_components_of_a_chain_and_a_large_group(spark):
     edges = [(1, "a"), (2, "a"), (2, "b"), (3, "b"), (3, "c"), (4, "c"), (9, "z")]
     edges += [(100 + i, "big") for i in range(200)]
     df = spark.createDataFrame(edges, "m long, g string")
-    got = {r["m"]: r["component"] for r in connected_components(df, "m", "g").collect()}
+    got = {r["m"]: r["component"] for r in membership_components(df, "m", "g").collect()}
     assert {got[i] for i in (1, 2, 3, 4)} == {1}
     assert got[9] == 9
     assert {got[100 + i] for i in range(200)} == {100}
@@ -160,5 +160,5 @@ def test_long_chains_converge_in_few_rounds(spark):
     # Made-up chain of 64 members linked pairwise: plain propagation needs ~64 rounds.
     edges = [(i, f"g{i}") for i in range(64)] + [(i + 1, f"g{i}") for i in range(63)]
     df = spark.createDataFrame(edges, "m long, g string")
-    got = connected_components(df, "m", "g", max_rounds=12)
+    got = membership_components(df, "m", "g", max_rounds=12)
     assert {r["component"] for r in got.collect()} == {0}

@@ -18,6 +18,6 @@ def test_shuffle_partitions_follow_input_size():
 
 
 def test_work_dir_lives_under_the_checkpoint_directory(spark):
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir")
     path = work_dir(spark, "podium", "x")
     assert path.startswith(root) and path.endswith(os.path.join("podium", "x"))
