@@ -32,6 +32,8 @@ CACHE_ENTRIES = 600_000
 IDS_AT_ONCE = 100_000
 #: Bytes of a piece after which tokens are written before its end.
 LONG_PIECE = 1_000
+_CUT = regex.compile(r"(?= \S)", flags=regex.V1).split
+_UNEVEN = regex.compile(r" (?:\s|$)").search
 TOKEN_BITS = 20
 NO_TOKEN = (1 << TOKEN_BITS) - 1
 
@@ -47,6 +49,23 @@ def default_vocabulary(folder: str | None = None) -> bytes:
     return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def token_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """The tokens of a vocabulary's file with their ranks, which are their ids."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
+def text_chunks(text: str) -> list[str]:
+    """A text cut before each blank that a character other than white space follows.
+
+    The split pattern always starts a new piece there, so the chunks can be
+    encoded on their own, and the ids of frequent ones remembered.
+    """
+    if _UNEVEN(text):
+        return _CUT(text)
+    first, *rest = text.split(" ")
+    return [first, *map(" ".__add__, rest)]
+
+
 class Transducer:
     """Turns the bytes of a piece into token ids; see the module's text."""
 
@@ -179,28 +198,16 @@ class _Chunks(dict):
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary.
-
-    The split pattern always starts a new piece at a blank before a character
-    that is not white space, so a text is cut there first, and what lies between
-    is encoded once and remembered.
-    """
+    """Encoder and decoder of one vocabulary."""
 
     def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        ranks = token_ranks(vocabulary)
         self.chunks = _Chunks(ranks)
         self.tokens = [self.chunks.transducer.tokens.get(k, b"") for k in range(max(ranks.values()) + 1)]
-        self.cut = regex.compile(r"(?= \S)", flags=regex.V1).split
-        self.uneven = regex.compile(r" (?:\s|$)").search
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if self.uneven(text):
-            chunks = self.cut(text)
-        else:
-            first, *rest = text.split(" ")
-            chunks = [first, *map(" ".__add__, rest)]
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        return b"".join(map(self.chunks.__getitem__, text_chunks(text)))
 
     def decode(self, parts: Iterable[np.ndarray]) -> Iterator[str]:
         """The text of token ids that arrive in parts, cut anywhere."""

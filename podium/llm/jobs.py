@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from podium.llm import byte_bpe
 from podium.llm.language_model import score_texts
 from podium.llm.main_text import extract_main_text
-from podium.llm.packing import document_pieces, pack_pieces, read_tokenizer
+from podium.llm.packing import document_pieces, pack_pieces
 from podium.llm.personal_data import KINDS, find_personal_data, span_text
 from podium.llm.quality_rules import judge_documents
 from podium.llm.repeated_units import remove_repeated_passages
@@ -97,7 +97,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in training sequences."""
-    pieces = document_pieces(table(spark, folder, "documents"), read_tokenizer())
+    pieces = document_pieces(table(spark, folder, "documents"), byte_bpe.default_vocabulary())
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 

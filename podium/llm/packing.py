@@ -14,87 +14,61 @@ sequences weigh little.
 
 from __future__ import annotations
 
-import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from podium.llm.byte_bpe import SPLIT_PATTERN, text_chunks, token_ranks
 from podium.llm.staging import staged
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
 GROUP_PIECES = 20_000
-#: Parts of texts whose ids a worker remembers before it starts anew.
+#: Chunks of text whose ids a worker remembers before it starts anew.
 CACHE_ENTRIES = 600_000
 
 
-class CachedTokenizer:
-    """Token ids of whole texts, with the ids of each word remembered.
+class KnownChunks(dict):
+    """Token ids, as little-endian unsigned 32-bit integers, of text from one blank to the next."""
 
-    A byte-level tokenizer starts a new token at a blank before a character
-    that is not white space, so text is cut there and each part is encoded once.
-    """
+    def __init__(self, vocabulary: bytes):
+        super().__init__()
+        self.encode = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(vocabulary),
+                                        special_tokens={}).encode_ordinary
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def parts(self, text: str) -> list[str]:
-        """Concatenated, the parts are the text."""
-        first, *rest = text.split(" ")
-        found = [first]
-        for part in rest:
-            if part and not part[0].isspace():
-                found.append(" " + part)
-            else:
-                found[-1] += " " + part
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        ids = self.encode(chunk)
+        self[chunk] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            parts = self.parts(text)
-            new = list({part for part in parts if part not in self.known})
-            if len(self.known) + len(new) > CACHE_ENTRIES:
-                self.known.clear()
-                new = list(set(parts))
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, parts))
-
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> CachedTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return CachedTokenizer(definition)
-
-
-def read_tokenizer(folder: str | None = None) -> str:
-    """The byte-level tokenizer's file in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
+def _known_chunks(vocabulary: bytes) -> KnownChunks:
+    return KnownChunks(vocabulary)
 
 
-def document_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def document_pieces(docs: DataFrame, vocabulary: bytes, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens): every document cut into pieces.
 
+    ``vocabulary`` is the content of a file of byte-level tokens and ranks.
     ``ids`` are little-endian unsigned 32-bit integers. A NULL or empty text is
     the separator alone. Repeated rows are documents of their own.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _tokenizer(tokenizer)
+        known = _known_chunks(vocabulary)
         separator = np.array([SEPARATOR_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            texts = [text or "" for text in batch["text"]]
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode(texts)):
-                ids += separator
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = b"".join([*map(known.__getitem__, text_chunks(text or "")), separator])
                 total = len(ids) // 4
                 rows += [(doc_id, at, min(length, total - at), ids[4 * at:4 * (at + length)], total)
                          for at in range(0, total, length)]
