@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm.packing import document_pieces, pack_pieces, read_tokenizer
+from podium.llm.byte_bpe import default_vocabulary
+from podium.llm.packing import document_pieces, pack_pieces
 from podium.llm.personal_data import mask_personal_data
 from podium.llm.quality_rules import keep_good_documents
 from podium.llm.repeated_units import remove_repeated_passages
@@ -40,7 +41,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, with their places in sequences of one length."""
-    return pack_pieces(document_pieces(docs, read_tokenizer()))
+    return pack_pieces(document_pieces(docs, default_vocabulary()))
 
 
 STAGES = [
