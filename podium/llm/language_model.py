@@ -78,6 +78,9 @@ class Frequent(NamedTuple):
     words: tuple[bytes, ...]
     counts: np.ndarray
 
+    def places(self) -> dict[bytes, int]:
+        return {word: k for k, word in enumerate(self.words)}
+
     @classmethod
     def of(cls, counts: DataFrame) -> Frequent:
         """At most ``FREQUENT_WORDS`` short words are read from the corpus counts."""
@@ -102,7 +105,8 @@ class Model(NamedTuple):
         """Small random vectors, with the classes' frequencies as biases."""
         random = np.random.default_rng(7)
         vectors = random.normal(0, 0.1, (2, len(shares), DIMENSIONS))
-        return cls(vectors[0], vectors[1], np.ones((2, DIMENSIONS)), np.log(shares))
+        return cls(*(part.astype(np.float32) for part in (
+            vectors[0], vectors[1], np.ones((2, DIMENSIONS)), np.log(shares))))
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return self.context[before[:, 0]] * self.position[0] + self.context[before[:, 1]] * self.position[1]
@@ -115,20 +119,20 @@ def pairs_before(classes: np.ndarray) -> np.ndarray:
 
 
 def _summed(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(at, column, size) for column in rows.T], axis=1)
+    return np.stack([np.bincount(at, column, size) for column in rows.T], axis=1).astype(np.float32)
 
 
 def gradient(model: Model, before: np.ndarray, seen: np.ndarray, noise: np.ndarray, shares: np.ndarray) -> Model:
     """How to change the model to tell the words seen from noise drawn by ``shares``."""
     context, target, position, bias = model
-    log_noise = np.log(NOISE_SAMPLES * shares)
+    log_noise = np.log(NOISE_SAMPLES * shares).astype(np.float32)
     predicted = model.predicted(before)
     score = (predicted * target[seen]).sum(axis=1) + bias[seen] - log_noise[seen]
     up = 1 / (1 + np.exp(np.clip(score, -30, 30)))
     score = predicted @ target[noise].T + bias[noise] - log_noise[noise]
     down = -1 / (1 + np.exp(-np.clip(score, -30, 30)))
     to_predicted = up[:, None] * target[seen] + down @ target[noise]
-    to_target, to_bias = _summed(seen, up[:, None] * predicted, len(shares)), np.bincount(seen, up, len(shares))
+    to_target, to_bias = _summed(seen, up[:, None] * predicted, len(shares)), np.bincount(seen, up, len(shares)).astype(np.float32)
     np.add.at(to_target, noise, down.T @ predicted)
     np.add.at(to_bias, noise, down.sum(axis=0))
     to_context = sum(_summed(before[:, k], to_predicted * position[k], len(shares)) for k in (0, 1))
@@ -155,14 +159,9 @@ class Trainer:
         self.tokens += len(seen)
 
 
-@lru_cache(maxsize=1)
-def _numbers(words: tuple[bytes, ...]) -> dict[bytes, int]:
-    return {word: k for k, word in enumerate(words)}
-
-
-def word_numbers(words: list[bytes], frequent: Frequent) -> np.ndarray:
+def word_numbers(words: list[bytes], places: dict[bytes, int]) -> np.ndarray:
     """The place of each word, and of the end, among the frequent ones; -1 for other words."""
-    return np.fromiter(map(_numbers(frequent.words).get, [*words, b""], repeat(-1)), np.int64, len(words) + 1)
+    return np.fromiter(map(places.get, [*words, b""], repeat(-1)), np.int64, len(words) + 1)
 
 
 def word_classes(numbers: np.ndarray, classes: int) -> np.ndarray:
@@ -182,10 +181,10 @@ def train_on_all(texts: DataFrame, frequent: Frequent, total: int, classes: int)
     shares = class_shares(frequent, total, classes)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trainer = Trainer(shares)
+        trainer, places = Trainer(shares), frequent.places()
         before, seen, waiting = [], [], 0
         for text in (text for batch in batches for text in batch["text"]):
-            found = word_classes(word_numbers(text_words(text), frequent), classes)
+            found = word_classes(word_numbers(text_words(text), places), classes)
             before.append(pairs_before(found))
             seen.append(found)
             waiting += len(found)
@@ -237,17 +236,17 @@ def _scorer(sizes: tuple[int, int], weights: bytes) -> Scorer:
 
 def text_scores(docs: DataFrame, frequent: Frequent, model: Model) -> DataFrame:
     """For every row the sums over its frequent words, and its other words with their numbers."""
-    classes, weights = len(model.bias), b"".join(x.tobytes() for x in model)
+    classes, weights = len(model.bias), b"".join(x.astype(np.float64).tobytes() for x in model)
 
     @F.pandas_udf("n_tokens long, n_known long, frequent double, shared double, n_shared long, classes double, "
                   "others array<struct<word:string,times:long>>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer, logs = _scorer((classes, DIMENSIONS), weights), np.log10(frequent.counts + 1)
+        scorer, logs, places = _scorer((classes, DIMENSIONS), weights), np.log10(frequent.counts + 1), frequent.places()
         for batch in batches:
             rows = []
             for text in batch:
                 words = text_words(text)
-                numbers = word_numbers(words, frequent)
+                numbers = word_numbers(words, places)
                 found, other = word_classes(numbers, classes), numbers < 0
                 counts = Counter(compress(words, other.tolist()))
                 own = numbers[~other]
