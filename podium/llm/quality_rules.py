@@ -77,7 +77,8 @@ def frequent_lines(facts: DataFrame, max_share: float = MAX_LINE_SHARE,
                    max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, hash): lines that more different documents of a host carry than the limits allow."""
     longest = bound(F.sort_array("lines", asc=False)["hash"], lambda hashes: F.array(
-        F.get(hashes, F.lit(0)), F.filter(hashes, lambda x: x != F.get(hashes, F.lit(0)))[0]))
+        F.get(hashes, F.lit(0)),
+        F.get(F.filter(hashes, lambda x: x != F.get(hashes, F.lit(0))), F.lit(0))))
     carried = (facts.select("host", longest.alias("top"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
                .select("host", "hash", F.when(F.get("top", F.lit(0)) == F.col("hash"), F.get("top", F.lit(1)))
                        .otherwise(F.get("top", F.lit(0))).alias("other")))

@@ -84,7 +84,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     """(x, y): pairs of different fingerprints that differ in at most ``max_distance`` bits.
 
     ``fingerprints`` has one row per fingerprint, in the column
-    ``fingerprint``. A pair can appear once for each segment it agrees in.
+    ``fingerprint``. There are two ``segments`` or more. A pair can appear once
+    for each segment it agrees in.
     """
     width = 64 // segments
     masks = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(low).cast("long").alias("low"))
