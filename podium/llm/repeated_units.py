@@ -60,11 +60,9 @@ def unit_owners(docs: DataFrame) -> DataFrame:
     """(doc_id, hash) for each unit that a document with a smaller id has too."""
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if text:
-                    found = {digest for *_, digest in hashed_units(text)}
-                    yield pd.DataFrame({"doc_id": pd.Series([doc_id] * len(found), dtype="Int64"),
-                                        "hash": pd.Series(list(found), dtype="int64")})
+            found = [list({digest for *_, digest in hashed_units(text or "")}) for text in batch["text"]]
+            rows = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "hash": found})
+            yield rows.explode("hash").dropna(subset="hash").astype({"hash": "int64"})
 
     rows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                   .mapInPandas(units, "doc_id long, hash long"), "text-units")
