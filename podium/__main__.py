@@ -17,7 +17,7 @@ import inspect
 import sys
 
 from podium import jobs
-from podium.session import build_session
+from podium.session import build_session, scale_settings, source_bytes
 
 
 def available_jobs() -> dict[str, object]:
@@ -61,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
                if k in accepted and k not in ("spark", "source_dir") and v is not None}
 
     spark = build_session(f"podium-{args.job}")
+    for key, value in scale_settings(source_bytes(spark, args.source_dir)).items():
+        spark.conf.set(key, value)
     result = fn(spark, args.source_dir, **options)
     if args.explain:
         result.explain("formatted")

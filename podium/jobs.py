@@ -53,6 +53,12 @@ def _tables(spark: SparkSession, source_dir: Source) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def _raw_tables(spark: SparkSession, source_dir: Source) -> SourceTables:
+    """The source tables for jobs that publish: never an earlier publication."""
+    t = _tables(spark, source_dir)
+    return SourceTables(spark, t.root, t.fmt, t.check_columns, t.paths, t.schema_overrides)
+
+
 def _source_key(source_dir: Source) -> str:
     return source_dir.root if isinstance(source_dir, SourceTables) else source_dir
 
@@ -140,7 +146,7 @@ def publish_nocs(spark: SparkSession, source_dir: Source, out_dir: str | None =
 def publish_entries(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the wide entries table (replacing it) and return it."""
     path = _out(spark, "entries", out_dir, source_dir)
-    sinks.write_parquet_overwrite(ingest.Entries(_tables(spark, source_dir)).published(), path)
+    sinks.write_parquet_overwrite(ingest.Entries(_raw_tables(spark, source_dir)).published(), path)
     return ingest.read_published_entries(spark, path)
 
 
@@ -151,7 +157,7 @@ def publish_tables(spark: SparkSession, source_dir: Source, out_dir: str | None
     Entries are stored partitioned by year, so reports of one year read one
     partition of the published table.
     """
-    return ingest.publish_tables(_tables(spark, source_dir),
+    return ingest.publish_tables(_raw_tables(spark, source_dir),
                                  _out(spark, "published", out_dir, source_dir),
                                  partition_entries_by_year)
 
@@ -173,17 +179,22 @@ def append_late_editions_recoded(spark: SparkSession, source_dir: Source,
 
 
 def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
-    """Store published entries by year, then replace the years of the late batch."""
+    """Replace the years of the late batch in the store of published entries.
+
+    The store is built from the raw tables only where there is none, so years
+    that earlier batches replaced keep their rows.
+    """
     store = _out(spark, "entries_by_year", out_dir, source_dir)
-    e = ingest.Entries(_tables(spark, source_dir))
-    ingest.store_entries_by_year(e.published(), store)
+    e = ingest.Entries(_raw_tables(spark, source_dir))
+    if not sinks.is_written(spark, store):
+        ingest.store_entries_by_year(e.published(), store)
     return ingest.replace_editions(spark, store, e.late())
 
 
 def write_bucketed_entries(spark: SparkSession, source_dir: Source,
                            out_dir: str | None = None) -> DataFrame:
     """Save entries bucketed by noc and by year; return the noc-bucketed table."""
-    published = ingest.Entries(_tables(spark, source_dir)).published()
+    published = ingest.Entries(_raw_tables(spark, source_dir)).published()
     return ingest.write_bucketed_entries(spark, published, _out(spark, "bucketed", out_dir, source_dir))
 
 

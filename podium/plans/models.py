@@ -15,6 +15,7 @@ by distributed gradient descent. Indexers learn one label list per category
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.relational import broadcast_if_bounded
+from podium.session import work_dir
 from podium.sources.sinks import stage
 
 COLOURS = ("G", "S", "B")
@@ -56,6 +58,17 @@ class FittedModel:
     held_out_auc: float | None
 
 
+def scoring_model(model: PipelineModel, rows: DataFrame) -> PipelineModel:
+    """The fitted pipeline as saved and loaded again, to score ``rows``.
+
+    A freshly fitted regression carries a summary of its training that refers to
+    the session, which Spark cannot send to executors. The loaded one has none.
+    """
+    path = work_dir(rows.sparkSession, "models", uuid.uuid4().hex)
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 # Medal likelihood ----------------------------------------------------------
 
 MEDAL_CATEGORIES = ["sport", "noc", "gender"]
@@ -89,7 +102,7 @@ def medal_pipeline(reg: float = 0.01) -> Pipeline:
         *_categorical([f"{c}_cat" for c in MEDAL_CATEGORIES]),
         *_measures([f"{c}_num" for c in MEDAL_MEASURES]),
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="won", regParam=reg, maxIter=20),
+        LogisticRegression(featuresCol="features", labelCol="won", regParam=reg, maxIter=200),
     ])
 
 
@@ -114,7 +127,7 @@ def fit_medal_model(entries: DataFrame, held_out: float = 0.2, seed: int = 11,
 
 def medal_likelihood(model: PipelineModel, entries: DataFrame) -> DataFrame:
     """Entries with ``medal_probability``, the model's probability of a medal."""
-    scored = model.transform(medal_features(entries))
+    scored = scoring_model(model, entries).transform(medal_features(entries))
     return scored.select(
         *entries.columns,
         F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS).alias("medal_probability"))
@@ -157,7 +170,7 @@ def gender_pipeline(reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         *_measures(measures),
         VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="female", regParam=reg, maxIter=20),
+        LogisticRegression(featuresCol="features", labelCol="female", regParam=reg, maxIter=200),
     ])
 
 
@@ -183,7 +196,7 @@ def impute_gender(athletes: DataFrame, results: DataFrame, competitions: DataFra
         features = stage(features, staging)
     fitted = fit_gender_model(features, held_out=0.0, seed=seed)
     missing = features.where(~F.coalesce(F.col("gender").isin("M", "F"), F.lit(False)))
-    scored = fitted.model.transform(missing)
+    scored = scoring_model(fitted.model, missing).transform(missing)
     p_female = vector_to_array("probability")[1]
     return scored.select(
         "id", "name",

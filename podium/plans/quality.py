@@ -13,12 +13,16 @@ the data and are joined with a shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.codes import CODE_MAP, RECODE_STEPS, recode_exact, recode_substring
 from podium.functions.expressions import is_number_text, name_key
 from podium.operators.relational import broadcast_all_bounded, broadcast_if_bounded, union_by_name
+from podium.session import work_dir
+from podium.sources.sinks import stage
 
 RESULT_ROW = ["athlete_id", "game_id", "sport_id", "team_id", "event_id", "age", "medal",
               "recorded_at"]
@@ -199,6 +203,8 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
     bounds = (results.groupBy("game_id")
               .agg(F.min("recorded_at").alias("first_recorded"),
                    F.max("recorded_at").alias("last_recorded")))
+    bounds = broadcast_if_bounded(
+        stage(bounds, work_dir(results.sparkSession, "games-bounds", uuid.uuid4().hex)))
     late_after = F.unix_micros("recorded_at") - F.unix_micros("first_recorded")
     window_micros = int(days) * 86_400 * 1_000_000
     late_counts = (results.select("game_id", "recorded_at")

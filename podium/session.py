@@ -63,6 +63,13 @@ def scale_settings(input_bytes: int) -> dict[str, str]:
     }
 
 
+def source_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder, on any file system that Spark reads."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+             .selectExpr("coalesce(sum(length), 0)"))
+    return int(files.first()[0])
+
+
 def build_session(app_name: str = "podium", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None,

@@ -1,17 +1,14 @@
 """Writers for the published tables.
 
 Every writer *replaces* what it owns, so running a job twice, or again after it
-stopped part way, leaves the same tables: Spark's file committer only makes a
-write visible when the whole job succeeded, and the next run overwrites
-whatever an interrupted one left behind.
+stopped part way, leaves the same tables. An overwrite first removes the old
+files, so after a failed one the table has no rows until the job runs again.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def clustered_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -67,13 +64,11 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
 def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """:func:`write_parquet_overwrite`, returning the number of rows written.
 
-    The count is observed while the rows are written, so no second job reads
-    the table back.
+    The number comes from the footers of the written files, so it is right even
+    if tasks ran again after a lost executor.
     """
-    seen = Observation(f"rows-{uuid.uuid4().hex}")
-    write_parquet_overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path,
-                            partition_by)
-    return int(seen.get["rows"])
+    write_parquet_overwrite(df, path, partition_by)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -85,3 +80,11 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException:
+        return False

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from podium.sources import schemas
 
+FOOTERS_AT_ONCE = 16
+
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
              sep: str = ",", check_header: bool = True) -> DataFrame:
@@ -49,15 +52,21 @@ def scan_csv_shards(spark: SparkSession, paths: Iterable[str],
 
 
 def check_parquet_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail when a Parquet dataset's columns differ in names or order from the schema.
+    """Fail when the columns of any file of a Parquet dataset differ from the schema.
 
-    Only the footer is read; extra trailing columns are allowed so that a
-    source may carry more than the job uses.
+    Names and order count; extra trailing columns are allowed so that a source
+    may carry more than the job uses. Only footers are read, those of several
+    files at a time.
     """
-    found = [f.name for f in spark.read.parquet(path).schema.fields]
     expected = [f.name for f in schema.fields]
-    if found[: len(expected)] != expected:
-        raise ValueError(f"{path}: columns {found} do not match the declared {expected}")
+
+    def check(file: str) -> None:
+        found = spark.read.parquet(file).columns
+        if found[: len(expected)] != expected:
+            raise ValueError(f"{file}: columns {found} do not match the declared {expected}")
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, spark.read.parquet(path).inputFiles()))
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
