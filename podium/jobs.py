@@ -3,13 +3,12 @@
 ``source_dir`` is a folder holding the raw sources as ``<name>.parquet``
 (results, athletes, games, cities, sports, competitions, teams, noc_regions,
 late_entries), or a :class:`~podium.sources.tables.SourceTables` describing a
-delivery laid out otherwise. Parameters have the defaults the reporting
-dashboard opens with: the tenth Summer edition in chronological order, any
-medal, and the committee ``GBR``.
+delivery laid out otherwise. Parameters default to the tenth Summer edition in
+chronological order, any medal, and the committee ``GBR``.
 
 Jobs that write (publishing, quarantine, bucketed copies, streaming, the
 report bundle) write under ``out_dir``; by default a folder named after the
-job inside the session's checkpoint directory (see
+job inside the shared checkpoint folder (see
 :func:`podium.session.work_dir`). They return what they wrote, read back.
 """
 
@@ -228,6 +227,17 @@ def duplicate_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     return quality.duplicate_results(_tables(spark, source_dir).results)
 
 
+def repeated_athletes(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Athletes listed more than once, and the rows they add to the published entries."""
+    t = _tables(spark, source_dir)
+    return quality.repeated_athletes(t.results, t.athletes, t.games, t.cities, t.sports, t.teams, t.competitions)
+
+
+def medal_table_by_region(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Medal tables of all years by region, each committee in one region."""
+    return medals.medal_table_by_region(append_late_editions_recoded(spark, source_dir), _nocs(spark, source_dir))
+
+
 # Lookups -------------------------------------------------------------------
 
 def edition_choices(spark: SparkSession, source_dir: Source) -> DataFrame:

@@ -208,6 +208,22 @@ __all__ = [
 ]
 
 
+def medal_table_by_region(entries: DataFrame, nocs: DataFrame) -> DataFrame:
+    """(year, region, gold, silver, bronze, total): medal tables rolled up to regions.
+
+    A committee counts in the first of its regions by name; committees without
+    one share the row with a NULL region. A team counts once per event and colour.
+    """
+    regions = nocs.groupBy("noc").agg(F.min("region").alias("region"))
+    won = (entries.where(F.col("medal").isin("G", "S", "B") & F.col("noc").isNotNull() & F.col("event").isNotNull())
+           .select("year", "noc", "sport", "event", "medal").distinct()
+           .groupBy("year", "noc").agg(*[F.count_if(F.col("medal") == colour).alias(name) for colour, name
+                                         in (("G", "gold"), ("S", "silver"), ("B", "bronze"))]))
+    return (won.join(regions, "noc", "left").groupBy("year", "region")
+            .agg(*[F.sum(name).alias(name) for name in ("gold", "silver", "bronze")])
+            .withColumn("total", F.col("gold") + F.col("silver") + F.col("bronze")))
+
+
 # The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 MEDALISTS_SQL = """

@@ -219,6 +219,26 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
         "game_id", "year", "rows", "late_rows", "first_recorded", "last_recorded")
 
 
+def repeated_athletes(results: DataFrame, athletes: DataFrame, games: DataFrame, cities: DataFrame,
+                      sports: DataFrame, teams: DataFrame, competitions: DataFrame) -> DataFrame:
+    """(id, copies, versions, results, extra_rows): athletes listed more than once.
+
+    Each further row of an athlete repeats all of the athlete's results in the
+    published entries; ``extra_rows`` says how many rows that adds.
+    """
+    row = F.struct("name", "gender", "height", "weight")
+    repeated = (athletes.groupBy("id").agg(F.count(F.lit(1)).alias("copies"),
+                                           F.size(F.collect_set(row)).cast("bigint").alias("versions"))
+                .where("copies > 1"))
+    entered = (results.join(games.join(cities, "city_id", "left_semi"), "game_id", "left_semi")
+               .join(sports, "sport_id", "left_semi").join(teams, "team_id", "left_semi")
+               .join(competitions, "event_id", "left_semi")
+               .groupBy(F.col("athlete_id").alias("id")).agg(F.count(F.lit(1)).alias("results")))
+    found = F.coalesce("results", F.lit(0)).cast("bigint")
+    return repeated.join(entered, "id", "left").select(
+        "id", "copies", "versions", found.alias("results"), ((F.col("copies") - 1) * found).alias("extra_rows"))
+
+
 # The reports in plain SQL (see podium.plans.sql_context) -------------------
 
 _MISSING_SQL = """concat_ws(',',
