@@ -15,10 +15,13 @@ job inside the shared checkpoint folder (see
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.functions.expressions import check_medal
+from podium.operators.relational import union_positional
 from podium.plans import (
     bundle,
     careers,
@@ -30,6 +33,7 @@ from podium.plans import (
     participation,
     programme,
     quality,
+    trends,
 )
 from podium.session import work_dir
 from podium.sources import sinks
@@ -43,6 +47,8 @@ Source = str | SourceTables
 DEFAULT_NOC = "GBR"
 DEFAULT_MEDAL = "Any"
 DEFAULT_EDITION_INDEX = 10
+#: Results recorded from here on are new to the published entries.
+DEFAULT_SINCE = datetime(2008, 1, 1, tzinfo=timezone.utc)
 
 
 def _tables(spark: SparkSession, source_dir: Source) -> SourceTables:
@@ -73,26 +79,32 @@ def _year_entries(spark: SparkSession, source_dir: Source, year: int | None) ->
     One small job over the Games lookup finds both the year and its game ids.
     """
     t = _tables(spark, source_dir)
+    if t.published_entries:
+        y = _resolve_year(spark, t, year)
+        return y, ingest.Entries(t, y).for_reports()
     y, ids = ingest.year_and_games(t.games, t.cities, year, DEFAULT_EDITION_INDEX)
     if y is None:
         raise ValueError("no default edition: fewer Summer Games than the default index")
     return y, ingest.Entries(t, y, ids).for_reports()
 
 
-def _seasoned(spark: SparkSession, source_dir: Source) -> DataFrame:
+def _seasoned(spark: SparkSession, source_dir: Source, recode_late: bool = False) -> DataFrame:
     """Published entries with the Games' season, plus late editions as Summer Games."""
     e = ingest.Entries(_tables(spark, source_dir))
     return e.published(keep_season=True).unionByName(
-        e.late().withColumn("season", F.lit(lookups.SUMMER)))
+        e.late(recode_codes=recode_late).withColumn("season", F.lit(lookups.SUMMER)))
 
 
 def _games(spark: SparkSession, source_dir: Source) -> DataFrame:
     t = _tables(spark, source_dir)
+    if t.published_games:
+        return spark.read.parquet(t.published_games)
     return ingest.games_table(t.games, t.cities)
 
 
 def _nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
-    return ingest.noc_table(_tables(spark, source_dir).noc_regions)
+    t = _tables(spark, source_dir)
+    return spark.read.parquet(t.published_nocs) if t.published_nocs else ingest.noc_table(t.noc_regions)
 
 
 def _resolve_year(spark: SparkSession, source_dir: Source, year: int | None) -> int:
@@ -131,14 +143,14 @@ def ingest_results(spark: SparkSession, source_dir: Source) -> DataFrame:
 def publish_games(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the Games table (replacing it) and return it."""
     path = _out(spark, "games", out_dir, source_dir)
-    sinks.write_parquet_overwrite(_games(spark, source_dir), path)
+    sinks.write_parquet_overwrite(_games(spark, _raw_tables(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
 def publish_nocs(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the committee table with recoded codes (replacing it) and return it."""
     path = _out(spark, "nocs", out_dir, source_dir)
-    sinks.write_parquet_overwrite(_nocs(spark, source_dir), path)
+    sinks.write_parquet_overwrite(_nocs(spark, _raw_tables(spark, source_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -190,6 +202,22 @@ def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | Non
     return ingest.replace_editions(spark, store, e.late())
 
 
+def refresh_published_entries(spark: SparkSession, source_dir: Source, since: datetime = DEFAULT_SINCE,
+                              out_dir: str | None = None) -> DataFrame:
+    """Add the results recorded since the last publication to the entries stored by year.
+
+    The earlier publication is made first where there is none. It counts as made
+    once the table ``complete`` stands beside it, so a stop in between repeats it.
+    """
+    out = _out(spark, "refreshed_entries", out_dir, source_dir)
+    t = _raw_tables(spark, source_dir)
+    if not sinks.is_written(spark, f"{out}/complete"):
+        earlier = t.results.where(~F.coalesce(F.col("recorded_at") >= F.lit(since), F.lit(False)))
+        ingest.store_entries_by_year(ingest.Entries(t).of(earlier), f"{out}/entries")
+        sinks.write_parquet_overwrite(spark.createDataFrame([(since,)], "before timestamp"), f"{out}/complete")
+    return ingest.refresh_entries(t, f"{out}/entries", since)
+
+
 def write_bucketed_entries(spark: SparkSession, source_dir: Source,
                            out_dir: str | None = None) -> DataFrame:
     """Save entries bucketed by noc and by year; return the noc-bucketed table."""
@@ -681,3 +709,62 @@ def report_bundle(spark: SparkSession, source_dir: Source, year: int | None = No
     """Write every report for one year, medal and committee; (report, rows) per report."""
     return bundle.report_bundle(spark, _entries(spark, source_dir), _out(spark, "reports", out_dir, source_dir),
                                 _resolve_year(spark, source_dir, year), medal, noc)
+
+
+# Developments over the Games -----------------------------------------------
+
+def athlete_committee_changes(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Athletes who competed for more than one committee, in order."""
+    t = _tables(spark, source_dir)
+    return trends.athlete_committee_changes(t.results, t.games, t.teams)
+
+
+def athlete_turnover(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Newcomers and returning athletes of each Games."""
+    t = _tables(spark, source_dir)
+    return trends.athlete_turnover(t.results, t.games)
+
+
+def event_title_streaks(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Each committee's longest run of gold medals in an event."""
+    return trends.event_title_streaks(_entries(spark, source_dir, recode_late=True))
+
+
+def host_nation_medals(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Medals of the host committees at home and at other Games."""
+    return trends.host_nation_medals(_seasoned(spark, source_dir, recode_late=True),
+                                     _tables(spark, source_dir).hosts)
+
+
+def medal_forecast(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Each committee's medals at the next Summer Games, and a check against the latest."""
+    counted = sinks.stage(trends.medals_by_games(_seasoned(spark, source_dir, recode_late=True)),
+                          _out(spark, "medals_by_games", None, source_dir))
+    return trends.medal_forecast(counted)
+
+
+def dashboard_from_published(spark: SparkSession, source_dir: Source, edition: str | None = None,
+                             medal: str = "G", committee: str = "GBR, UK",
+                             out_dir: str | None = None) -> DataFrame:
+    """(page, label, value): the dashboard's pages, from published tables and late editions alone.
+
+    ``edition`` and ``committee`` are labels as the dashboard offers them. The
+    raw tables are read only to publish games, nocs and entries beforehand.
+    """
+    check_medal(medal)
+    raw = _raw_tables(spark, source_dir)
+    paths = ingest.PublishedPaths(_out(spark, "dashboard_tables", out_dir, source_dir))
+    publish_tables(spark, raw, paths.root)
+    t = SourceTables(spark, raw.root, raw.fmt, raw.check_columns, raw.paths, raw.schema_overrides,
+                     paths.entries, paths.games, paths.nocs)
+    year = _resolve_year(spark, t, int(edition.split(" ")[0]) if edition else None)
+    none = F.lit(None)
+    pages = [("edition_choices", edition_choices(spark, t), "label", none),
+             ("noc_choices", noc_choices(spark, t), "label", none),
+             ("host_city", host_city(spark, t, year), "city", none),
+             ("medal_table", medal_table(spark, t, year, medal), "noc", F.col("medals")),
+             ("medal_progression", medal_progression(spark, t, committee.split(",")[0], medal), "edition",
+              F.col("medals"))]
+    return union_positional(*[rows.select(F.lit(page).alias("page"), F.col(label).alias("label"),
+                                          value.cast("long").alias("value"))
+                              for page, rows, label, value in pages])

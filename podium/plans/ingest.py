@@ -22,13 +22,14 @@ partitions of athletes with many entries.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.codes import recode
 from podium.functions.expressions import parse_height, parse_weight
-from podium.operators.relational import broadcast_all_bounded, broadcast_if_bounded, union_positional
+from podium.operators.relational import union_positional
 from podium.sources import sinks
 from podium.sources.schemas import ENTRY_COLUMNS, RESULT_FILE
 from podium.sources.tables import SourceTables, check_parquet_columns, scan_csv_shards
@@ -72,8 +73,7 @@ def ingest_results(tables: SourceTables) -> DataFrame:
 
 def games_table(games: DataFrame, cities: DataFrame) -> DataFrame:
     """(year, season, city, country) per Games; a Games without a city row drops out."""
-    host = broadcast_if_bounded(cities.select("city_id", "city", "country"))
-    return games.join(host, "city_id").select("year", "season", "city", "country")
+    return games.join(cities.select("city_id", "city", "country"), "city_id").select("year", "season", "city", "country")
 
 
 def noc_table(noc_regions: DataFrame, substring: bool = False) -> DataFrame:
@@ -89,19 +89,16 @@ def star_join(results: DataFrame, athletes: DataFrame, games: DataFrame, cities:
 
     Orphan results drop out; a lookup key listed twice multiplies its rows.
     Output columns: the result ids, medal, age, recorded_at, year, season,
-    city, sport, raw team code, event, name, gender, height, weight.
+    city, sport, raw team code, event, name, gender, height, weight. Each lookup
+    is joined straight from its files, whose size tells Spark whether to
+    broadcast it.
     """
-    host = (games.select("game_id", "year", "season", "city_id")
-            .join(cities.select("city_id", "city"), "city_id").drop("city_id"))
-    host, sport, team, event = broadcast_all_bounded(
-        host, sports.select("sport_id", "sport"),
-        teams.select("team_id", F.col("noc").alias("team_noc")),
-        competitions.select("event_id", "event"))
     return (results
-            .join(host, "game_id")
-            .join(sport, "sport_id")
-            .join(team, "team_id")
-            .join(event, "event_id")
+            .join(games.select("game_id", "year", "season", "city_id"), "game_id")
+            .join(cities.select("city_id", "city"), "city_id").drop("city_id")
+            .join(sports.select("sport_id", "sport"), "sport_id")
+            .join(teams.select("team_id", F.col("noc").alias("team_noc")), "team_id")
+            .join(competitions.select("event_id", "event"), "event_id")
             .join(athletes.select(F.col("id").alias("athlete_id"), "name", "gender",
                                   "height", "weight"), "athlete_id"))
 
@@ -216,7 +213,12 @@ class Entries:
             if self.year is not None:
                 stored = stored.where(F.col("year") == F.lit(int(self.year)))
             return stored
-        return entries_table(self._results(), t.athletes, t.games, t.cities, t.sports, t.teams,
+        return self.of(self._results(), keep_season)
+
+    def of(self, results: DataFrame, keep_season: bool = False) -> DataFrame:
+        """The published entries of some results."""
+        t = self.tables
+        return entries_table(results, t.athletes, t.games, t.cities, t.sports, t.teams,
                              t.competitions, keep_season=keep_season)
 
     def late(self, strict: bool = False, recode_codes: bool = False) -> DataFrame:
@@ -292,6 +294,24 @@ def replace_editions(spark: SparkSession, store: str, batch: DataFrame) -> DataF
     return read_published_entries(spark, store)
 
 
+def refresh_entries(tables: SourceTables, store: str, since: datetime) -> DataFrame:
+    """Bring an entries table stored by year up to date with results recorded at or after ``since``.
+
+    The years that got new entries are built anew from all their results and
+    replace the stored ones, so a rerun, also after a stop part way, adds nothing
+    twice; other years stay untouched. Returns (year, rows_before, rows_added).
+    """
+    spark, new = tables.spark, F.col("recorded_at") >= F.lit(since)
+    added = dict(map(tuple, Entries(tables).of(tables.results.where(new)).groupBy("year").count().collect()))
+    games = tables.games.where(F.col("year").isin(list(added))).select("game_id").distinct().collect()
+    concerned = tables.results.where(F.col("game_id").isin([row["game_id"] for row in games]))
+    if added:
+        sinks.replace_partitions(Entries(tables).of(concerned), store, ["year"])
+    stored = read_published_entries(spark, store).where(F.col("year").isin(list(added)))
+    rows = [(year, total - added[year], added[year]) for year, total in stored.groupBy("year").count().collect()]
+    return spark.createDataFrame(rows, "year int, rows_before bigint, rows_added bigint")
+
+
 def store_entries_by_year(entries: DataFrame, store: str) -> None:
     """(Re)write the whole entries table partitioned by year."""
     sinks.write_parquet_overwrite(entries.select(*ENTRY_COLUMNS), store, ["year"])

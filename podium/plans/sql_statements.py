@@ -7,7 +7,7 @@ ready-to-run jobs of :mod:`podium.jobs` use by default.
 
 from __future__ import annotations
 
-from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality
+from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality, trends
 from podium.plans.sql_context import statement_sql
 from podium.streaming import aggregates as streaming
 
@@ -83,6 +83,12 @@ BODIES: dict[str, tuple[str, dict]] = {
     "top_medal_athletes": (careers.TOP_MEDAL_ATHLETES_SQL, {}),
     "age_profile_by_sport": (careers.AGE_PROFILE_BY_SPORT_SQL, {}),
     "athlete_medal_spans": (careers.ATHLETE_MEDAL_SPANS_SQL, {}),
+    "athlete_committee_changes": (trends.ATHLETE_COMMITTEE_CHANGES_SQL, {}),
+    "athlete_turnover": (trends.ATHLETE_TURNOVER_SQL, {}),
+    "event_title_streaks": (trends.EVENT_TITLE_STREAKS_SQL, {}),
+    "host_nation_medals": (trends.HOST_NATION_MEDALS_SQL, {}),
+    "dashboard_from_published": (trends.DASHBOARD_SQL, {"medal": "G"}),
+    "refresh_published_entries": (trends.REFRESHED_YEARS_SQL, {}),
     "approx_top_nocs": (explore.APPROX_TOP_NOCS_SQL, {}),
     "stream_results_ingest": (ingest.INGEST_RESULTS_SQL, {}),
     "stream_medal_table": (streaming.LIVE_MEDAL_TABLE_SQL, {}),

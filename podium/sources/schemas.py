@@ -65,8 +65,7 @@ ENTRIES = _schema(
 )
 ENTRY_COLUMNS = [f.name for f in ENTRIES.fields]
 
-PUBLISHED_GAMES = _schema(("year", IntegerType()), ("season", StringType()),
-                          ("city", StringType()), ("country", StringType()))
+HOSTS = _schema(("year", IntegerType()), ("season", StringType()), ("noc", StringType()))
 
 SOURCES = {
     "results": RESULTS,
@@ -78,4 +77,5 @@ SOURCES = {
     "teams": TEAMS,
     "noc_regions": NOC_REGIONS,
     "late_entries": LATE_ENTRIES,
+    "hosts": HOSTS,
 }

@@ -91,16 +91,21 @@ class SourceTables:
     the declared schema that an override lacks are added as NULL, so every
     job runs on any layout. ``published_entries`` points at an entries table
     already published by the ingestion job; reports then read it (with year
-    partitions pruned) instead of joining the raw results again. Each accessor
+    partitions pruned) instead of joining the raw results again.
+    ``published_games`` and ``published_nocs`` do the same for the lookups, so
+    reports need no raw table but the late editions. Each accessor
     returns a fresh lazy DataFrame; nothing is read until a job runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  check_columns: bool = False, paths: dict[str, str | list[str]] | None = None,
                  schemas: dict[str, StructType] | None = None,
-                 published_entries: str | None = None):
+                 published_entries: str | None = None, published_games: str | None = None,
+                 published_nocs: str | None = None):
         self.spark = spark
         self.published_entries = published_entries
+        self.published_games = published_games
+        self.published_nocs = published_nocs
         self.root = root
         self.fmt = fmt
         self.check_columns = check_columns

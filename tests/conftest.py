@@ -13,7 +13,7 @@ import pytest
 from podium.session import build_session
 
 SOURCES = ["results", "athletes", "games", "cities", "sports", "competitions", "teams",
-           "noc_regions", "late_entries"]
+           "noc_regions", "late_entries", "hosts"]
 
 
 def data_dir(name: str) -> str:
