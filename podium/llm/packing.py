@@ -129,6 +129,8 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
             out["sequence_id"], out["offset"] = first_fit_decreasing(out["length"].to_numpy(), length)
             yield out
 
-    packed = (short.repartition(max(groups, 1)).mapInPandas(pack, whole.schema)
+    # Sorted, a group that runs again after a lost executor is packed as before.
+    dealt = short.repartition(max(groups, 1)).sortWithinPartitions(F.desc("length"), *pieces.columns)
+    packed = (dealt.mapInPandas(pack, whole.schema)
               .withColumn("sequence_id", (F.spark_partition_id().cast("long") * (1 << 33) + F.col("sequence_id")) * 2 + 1))
     return whole.unionByName(packed)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.staging import staged
+from podium.llm.staging import staged, with_texts
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -195,9 +195,6 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                    .dropDuplicates(["found_id", "found_digest"]), "documents-with-personal-data")
     rows = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
                      & (F.xxhash64(docs["text"]) == found["found_digest"]), "left")
-    none = F.array().cast(SPANS)
-    out = rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        mask(F.coalesce("text", F.lit("")), F.coalesce("spans", none))))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    spans, none = found["spans"], F.array().cast(SPANS)
+    return with_texts(rows, docs, F.when(spans.isNull(), docs["text"]).otherwise(
+        mask(F.coalesce(docs["text"], F.lit("")), F.coalesce(spans, none))))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.native_text import bound, spaced, words
-from podium.llm.staging import staged
+from podium.llm.staging import staged, with_texts
 
 SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
@@ -124,9 +124,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source", **limits: float)
                       .dropDuplicates(["kept_id", "kept_digest"]), "kept-documents")
     kept = docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["kept_id"])
                      & (F.xxhash64(docs["text"], docs[host]) == verdicts["kept_digest"]))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        "boilerplate", F.xxhash64(normal_line(line)))), "\n")
-    out = kept.withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(left))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    boilerplate = verdicts["boilerplate"]
+    left = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(
+        boilerplate, F.xxhash64(normal_line(line)))), "\n")
+    return with_texts(kept, docs, F.when(boilerplate.isNull(), docs["text"]).otherwise(left))

@@ -1,7 +1,9 @@
 """Removal of passages that repeat across documents, by hashing sentences.
 
-A text is cut into units: sentences, and lines where sentences do not end. Each
-unit is compared by the hash of its words in lower case. The document with the
+A text is cut into units: sentences, and lines where sentences do not end. A
+repeated passage can start or end within a long sentence, so those are cut
+further, after certain words: the same words give the same cuts wherever they
+stand. Each unit is compared by the hash of its words in lower case. The document with the
 smallest id keeps a unit; in all others, and at later places of the same
 document, it is a repeat. A run of neighbouring repeats is removed if it has at
 least ``MIN_RUN_WORDS`` words, so a passage goes as a whole, its short sentences
@@ -13,6 +15,7 @@ Removed spans are given as offsets into the original text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,11 +23,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.staging import staged
+from podium.llm.staging import staged, with_texts
 
 MIN_RUN_WORDS = 20
 #: White space after the end of a sentence, or the end of a line.
 UNIT_END = re.compile(r"(?<=[.!?])[ \t]+|\n+")
+WORD = re.compile(r"\S+\s*")
+#: Sentences with more words are cut further, after one of so many different words.
+LONG_SENTENCE_WORDS = 20
+CUTTING_WORDS = 8
+
+
+def inner_ends(text: str, start: int, end: int) -> Iterator[int]:
+    """Where the parts of a long sentence end."""
+    for found in WORD.finditer(text, start, end):
+        if found.end() == end or zlib.crc32(found[0].strip().lower().encode()) % CUTTING_WORDS == 0:
+            yield found.end()
 
 
 def hashed_units(text: str) -> list[tuple[int, int, int, int]]:
@@ -33,11 +47,14 @@ def hashed_units(text: str) -> list[tuple[int, int, int, int]]:
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
     found, start = [], 0
-    for end in ends:
-        words = text[start:end].lower().split()
-        if words:
-            found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
-        start = end
+    for sentence_end in ends:
+        words = text[start:sentence_end].lower().split()
+        parts = inner_ends(text, start, sentence_end) if len(words) > LONG_SENTENCE_WORDS else (sentence_end,)
+        for end in parts:
+            words = text[start:end].lower().split()
+            if words:
+                found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
+            start = end
     return found
 
 
@@ -85,7 +102,8 @@ def _spans(text: Column, repeats: Column, min_run_words: int) -> Column:
 def remove_repeated_passages(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_spans``.
 
-    ``removed_spans`` lists (start, end) in code points of the original text.
+    ``removed_spans`` lists (start, end) in code points of the original text; it
+    replaces a column of that name.
     All rows and other columns stay; ``n_chars``, where there is one, follows
     the text. A NULL text stays NULL. Rows that repeat an id count as one
     document, so what only they share stays. A row without an id never owns a
@@ -93,13 +111,12 @@ def remove_repeated_passages(docs: DataFrame, min_run_words: int = MIN_RUN_WORDS
     """
     repeats = staged(unit_owners(docs).groupBy(F.col("doc_id").alias("with_repeats"))
                      .agg(F.collect_set("hash").alias("repeats")), "document-repeats")
-    found = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("with_repeats")), "left")
-    found = found.withColumn("removed_spans", _spans(F.col("text"), F.col("repeats"), min_run_words))
+    marked = docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["with_repeats"]), "left")
+    kept = docs.drop("removed_spans")
+    found = with_texts(marked, kept, docs["text"],
+                       _spans(docs["text"], repeats["repeats"], min_run_words).alias("removed_spans"))
     starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed_spans.end"))
     ends = F.concat(F.col("removed_spans.start"), F.array(F.length("text").cast("long")))
     left = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(
         F.col("text"), (a + 1).cast("int"), (b - a).cast("int"))), "")
-    out = found.withColumn("text", F.when(F.size("removed_spans") > 0, left).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns, "removed_spans")
+    return with_texts(found, found, F.when(F.size("removed_spans") > 0, left).otherwise(F.col("text")))

@@ -143,6 +143,6 @@ def keep_first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     rows without an id stay if no document with an id has their fingerprint.
     """
     groups = simhash_components(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(staged(kept, "kept-documents"), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(),
+                  "kept-documents")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")

@@ -87,6 +87,29 @@ def test_near_fingerprints_misses_no_pair(spark, segments):
     assert {frozenset(p) for p in pairs} == expected
 
 
+def test_passages_within_long_sentences_are_found():
+    random = np.random.default_rng(5)
+    draw = lambda count: " ".join(f"w{k}" for k in random.integers(0, 10 ** 9, count))
+    passage = draw(80)
+    first, second = (f"{draw(30)} {passage} {draw(30)}." for _ in range(2))
+    known = frozenset(digest for *_, digest in repeated_units.hashed_units(first))
+    (start, end), = repeated_units.repeated_spans(second, known, repeated_units.MIN_RUN_WORDS)
+    assert second[start:end].strip() in passage and len(second[start:end].split()) > 30
+
+
+def test_columns_with_names_used_inside(spark):
+    names = ("kept_id", "kept_digest", "boilerplate", "spans", "found_id", "found_digest", "repeats", "with_repeats",
+             "removed_spans", "component_id", "digest")
+    docs = documents(spark, [STORY + " Mail a@b.org now.", STORY + " Something else."]).select(
+        "*", *[F.lit(name).alias(name) for name in names])
+    for change in (quality_rules.keep_good_documents, simhash_dedup.keep_first_of_each,
+                   personal_data.mask_personal_data):
+        found = change(docs)
+        assert found.columns == docs.columns and all(r[name] == name for r in found.collect() for name in names)
+    found = repeated_units.remove_repeated_passages(docs)
+    assert sorted(found.columns) == sorted(docs.columns) and found.first()["repeats"] == "repeats"
+
+
 def test_repeated_passages_stay_in_the_first_document(spark):
     passage = "It was a very long day for everyone in the old town. So it was. Nobody wanted to leave before the lights went out."
     texts = [f"First text here. {passage} The end of one.", f"Other words.\n{passage} Different end.", None, "",
