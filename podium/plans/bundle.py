@@ -44,7 +44,11 @@ def bundle_reports(entries: DataFrame, year: int, medal: str, noc: str) -> dict[
 
 def report_bundle(spark: SparkSession, entries: DataFrame, out_root: str, year: int,
                   medal: str, noc: str) -> DataFrame:
-    """Write every report to ``out_root/<report>`` (replacing it); (report, rows) per report."""
+    """Write every report to ``out_root/<report>`` (replacing it); (report, rows) per report.
+
+    Of the two reports on winners only one applies to a medal. Where an earlier
+    run left the other, it is replaced by an empty table.
+    """
     check_medal(medal)
     staging = f"{out_root}/_entries_by_year"
     store_entries_by_year(entries, staging)
@@ -52,4 +56,7 @@ def report_bundle(spark: SparkSession, entries: DataFrame, out_root: str, year:
     counts = []
     for name, report in bundle_reports(staged, year, medal, noc).items():
         counts.append((name, sinks.write_counted(report, f"{out_root}/{name}")))
+    other = f"{out_root}/{'event_winners' if medal == 'Any' else 'event_podiums'}"
+    if sinks.is_written(spark, other):
+        sinks.write_parquet_overwrite(spark.createDataFrame([], spark.read.parquet(other).schema), other)
     return spark.createDataFrame(counts, "report string, rows bigint")

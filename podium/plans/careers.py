@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.graph import membership_components
 from podium.operators.ranking import top_k_with_ties
-from podium.operators.relational import broadcast_if_bounded, count_when
+from podium.operators.relational import count_when
 from podium.plans.quality import RESULT_ROW
 from podium.session import work_dir
 from podium.sources.sinks import stage
@@ -23,7 +23,7 @@ def athlete_careers(results: DataFrame, games: DataFrame) -> DataFrame:
     Identical repeated result rows count once. Years come from the Games
     table, a small lookup joined map-side.
     """
-    years = broadcast_if_bounded(games.select("game_id", "year"))
+    years = games.select("game_id", "year")
     rows = results.select(*RESULT_ROW).distinct().join(years, "game_id", "left")
     return rows.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("entries"),
@@ -41,7 +41,7 @@ def athlete_medal_spans(results: DataFrame, games: DataFrame, min_games: int = 2
     rows are first reduced to distinct (athlete, game) pairs, so an athlete
     with many medals at one Games adds one row.
     """
-    years = broadcast_if_bounded(games.select("game_id", "year"))
+    years = games.select("game_id", "year")
     wins = (results.where(F.col("medal").isin(*COLOURS))
             .select("athlete_id", "game_id").distinct()
             .join(years, "game_id", "left"))
@@ -64,9 +64,9 @@ def top_medal_athletes(results: DataFrame, games: DataFrame, athletes: DataFrame
     careers = (athlete_careers(results, games).select("athlete_id", "medals", "golds")
                .where(F.col("medals") > 0))
     top = top_k_with_ties(careers, "medals", k)
-    names = (athletes.where(F.col("name").isNotNull())
-             .groupBy(F.col("id").alias("athlete_id")).agg(F.min("name").alias("name")))
+    names = athletes.where(F.col("name").isNotNull()).select(F.col("id").alias("athlete_id"), "name")
     return (top.join(names, "athlete_id", "left")
+            .groupBy("athlete_id", "medals", "golds", "rank").agg(F.min("name").alias("name"))
             .select("athlete_id", "name", "medals", "golds", "rank"))
 
 
@@ -114,10 +114,10 @@ def age_profile_by_sport(results: DataFrame, sports: DataFrame) -> DataFrame:
     """(sport, entries, aged, youngest, oldest, mean_age): competitor ages per sport.
 
     The published entries drop age, so this reads the raw results joined to
-    the sports lookup (broadcast after a size probe). Rows whose sport id is
+    the sports lookup. Rows whose sport id is
     unknown drop out; two sport ids with the same name are one sport.
     """
-    names = broadcast_if_bounded(sports.select("sport_id", "sport"))
+    names = sports.select("sport_id", "sport")
     return (results.select("sport_id", "age").join(names, "sport_id")
             .groupBy("sport")
             .agg(F.count(F.lit(1)).alias("entries"), F.count("age").alias("aged"),

@@ -10,7 +10,7 @@ The reports read ``entries`` plus the later editions, which arrive already flat
 (:func:`append_editions`).
 
 Join plan of the star join: the five lookup tables are small and fixed (tens to
-about a thousand rows), so each is broadcast after a bounded size probe and
+about a thousand rows), so Spark broadcasts each by its size and they are
 joined map-side without moving the fact rows. Only the athletes join shuffles,
 because athletes grow with the results. It runs last, after every broadcast
 join, so that a report's filter on year, committee, sport or event (which
@@ -21,6 +21,7 @@ partitions of athletes with many entries.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from podium.functions.codes import recode
 from podium.functions.expressions import parse_height, parse_weight
 from podium.operators.relational import union_positional
+from podium.session import work_dir
 from podium.sources import sinks
 from podium.sources.schemas import ENTRY_COLUMNS, RESULT_FILE
 from podium.sources.tables import SourceTables, check_parquet_columns, scan_csv_shards
@@ -323,8 +325,10 @@ def write_bucketed_entries(spark: SparkSession, entries: DataFrame, location: st
                            buckets: int = 10) -> DataFrame:
     """Save the entries twice as catalog tables bucketed by noc and by year.
 
-    Returns the noc-bucketed table read back through the catalog.
+    Returns the noc-bucketed table read back through the catalog. The entries
+    are built once and staged for both writes.
     """
+    entries = sinks.stage(entries, work_dir(spark, "entries-to-bucket", uuid.uuid4().hex))
     sinks.save_bucketed_table(entries, by_noc, "noc", buckets, f"{location}/{by_noc}")
     sinks.save_bucketed_table(entries, by_year, "year", buckets, f"{location}/{by_year}")
     return spark.table(by_noc).select(*ENTRY_COLUMNS)

@@ -122,14 +122,21 @@ def gender_by_sport(entries: DataFrame) -> DataFrame:
 
 
 def edition_summary(entries: DataFrame) -> DataFrame:
-    """One overview row per edition, all counts from one scan of the entries."""
-    return entries.groupBy(edition_label().alias("edition")).agg(
-        F.count(F.lit(1)).alias("entries"),
+    """One overview row per edition, all counts from one scan of the entries.
+
+    Entries are first counted per committee and event, so the distinct counts,
+    which multiply their input, work on far fewer rows.
+    """
+    totals = ("males", "females", "medal_rows")
+    teams = entries.groupBy(edition_label().alias("edition"), "noc", "sport", "event").agg(
+        F.count(F.lit(1)).alias("entries"), *_gender_counts(),
+        count_when(medal_passes("Any")).alias("medal_rows"))
+    return teams.groupBy("edition").agg(
+        F.sum("entries").alias("entries"),
         F.count_distinct("noc").alias("nocs"),
         F.count_distinct("sport").alias("sports"),
         F.count_distinct("event").alias("events"),
-        *_gender_counts(),
-        count_when(medal_passes("Any")).alias("medal_rows"))
+        *[F.sum(name).alias(name) for name in totals])
 
 
 def noc_summary(entries: DataFrame) -> DataFrame:

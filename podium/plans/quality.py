@@ -135,7 +135,7 @@ def unmapped_codes(entries: DataFrame, nocs: DataFrame) -> DataFrame:
     """(noc, entries): codes used by entries that the committee table does not list."""
     used = (entries.where(F.col("noc").isNotNull()).groupBy("noc")
             .agg(F.count(F.lit(1)).alias("entries")))
-    known = broadcast_if_bounded(nocs.select("noc").distinct())
+    known = nocs.select("noc").distinct()
     return used.join(known, "noc", "left_anti")
 
 
@@ -214,7 +214,7 @@ def late_recorded_results(results: DataFrame, games: DataFrame, days: int = 30)
                         F.count(F.when(late_after > F.lit(window_micros), F.lit(1))).alias("late_rows"),
                         F.min("first_recorded").alias("first_recorded"),
                         F.max("last_recorded").alias("last_recorded")))
-    years = broadcast_if_bounded(games.groupBy("game_id").agg(F.min("year").alias("year")))
+    years = games.groupBy("game_id").agg(F.min("year").alias("year"))
     return late_counts.join(years, "game_id", "left").select(
         "game_id", "year", "rows", "late_rows", "first_recorded", "last_recorded")
 

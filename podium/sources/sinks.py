@@ -53,7 +53,7 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
     reads co-located buckets and skips the shuffle. With ``path`` the table's
     files live there (an external table) instead of the warehouse folder.
     """
-    writer = df.write.format("parquet").mode("overwrite").bucketBy(buckets, key)
+    writer = clustered_for(df, [key]).write.format("parquet").mode("overwrite").bucketBy(buckets, key)
     if sort:
         writer = writer.sortBy(key)
     if path:
