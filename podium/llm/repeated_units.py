@@ -34,11 +34,19 @@ LONG_SENTENCE_WORDS = 20
 CUTTING_WORDS = 8
 
 
-def inner_ends(text: str, start: int, end: int) -> Iterator[int]:
-    """Where the parts of a long sentence end."""
-    for found in WORD.finditer(text, start, end):
-        if found.end() == end or zlib.crc32(found[0].strip().lower().encode()) % CUTTING_WORDS == 0:
-            yield found.end()
+def sentence_parts(text: str, start: int, end: int) -> Iterator[tuple[int, list[str]]]:
+    """(end, words in lower case) of a sentence, or of each part of a long one."""
+    words = text[start:end].lower().split()
+    if len(words) > LONG_SENTENCE_WORDS:
+        part = []
+        for word, found in zip(words, WORD.finditer(text, start, end)):
+            part.append(word)
+            if zlib.crc32(word.encode()) % CUTTING_WORDS == 0:
+                yield found.end(), part
+                part = []
+        words = part
+    if words:
+        yield end, words
 
 
 def hashed_units(text: str) -> list[tuple[int, int, int, int]]:
@@ -48,13 +56,10 @@ def hashed_units(text: str) -> list[tuple[int, int, int, int]]:
         ends.append(len(text))
     found, start = [], 0
     for sentence_end in ends:
-        words = text[start:sentence_end].lower().split()
-        parts = inner_ends(text, start, sentence_end) if len(words) > LONG_SENTENCE_WORDS else (sentence_end,)
-        for end in parts:
-            words = text[start:end].lower().split()
-            if words:
-                found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
+        for end, words in sentence_parts(text, start, sentence_end):
+            found.append((start, end, len(words), xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)))
             start = end
+        start = sentence_end
     return found
 
 
