@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers have a fixed form
 and are found in each text by itself. Others, such as a phone number in a local
 form, are found by bootstrapping over the whole corpus. The two words before a
-known entity are a lexical pattern. Other tokens with several digits that stand
-after the same words are candidates. Spark scores the graph of patterns and
+known entity are a lexical pattern. Runs of digit groups, tokens with several
+digits and mail-like words that stand after the same words are candidates. Spark scores the graph of patterns and
 instances in turns: a pattern is as good as the share of its different instances
 that are known or believed, an instance as good as its best pattern. What good
 patterns introduce is personal data of the kind that they usually introduce.
@@ -28,9 +28,20 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-#: A token with at least this many digits can be an identifier.
-CANDIDATE = re.compile(r"(?<![^\s\"'(<\[:=])(?=[^\s0-9]{0,20}[0-9])[\w(+][\w.()/+-]{4,38}\w(?!\w)")
+#: Where an identifier can start.
+EDGE = r"(?<![^\s\"'(<\[:=])"
+#: A single token with a digit.
+TOKEN = EDGE + r"(?=[^\s0-9]{0,20}[0-9])[\w(+][\w.()/+-]{4,38}\w(?!\w)"
+#: Digit groups with blanks, brackets, dashes, slashes or dots between them.
+DIGIT_RUN = EDGE + r"[(+]?[0-9](?:(?:\.| ?[-/] ?|\)?[ -]?\(?)[0-9])*(?![./+-]?\w)"
+#: ``name@intranet``, ``name (at) example.com`` or ``name at example dot com``.
+MAIL_LIKE = EDGE + (r"[\w.%+-]{1,64}(?:(?:@| ?[(\[]at[)\]] ?)[\w-]+(?:(?:\.| dot | ?[(\[]dot[)\]] ?)[\w-]+)*"
+                    r"| at [\w-]+(?: dot [\w-]+)+)")
+CANDIDATE = re.compile(f"(?P<mail>{MAIL_LIKE})|(?P<run>{DIGIT_RUN})|{TOKEN}", re.IGNORECASE)
+SINGLE = re.compile(TOKEN)
+#: An identifier without ``@`` or "at" has at least this many digits, and a run of digit groups at most so many characters.
 MIN_DIGITS = 5
+MAX_RUN_CHARS = 40
 #: Characters before a token in which its two words of context are looked for.
 CONTEXT_CHARS = 80
 #: Different known instances a pattern needs, the share it needs of them, and the turns.
@@ -82,21 +93,32 @@ def context(text: str, start: int) -> str | None:
     return re.sub(r"\d", "0", " ".join(words).lower()) if len(words) == 2 else None
 
 
+def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Places between ``start`` and ``end`` that can be identifiers; of overlong runs each token by itself."""
+    for m in CANDIDATE.finditer(text, start, end):
+        long = m["run"] and m.end() - m.start() > MAX_RUN_CHARS
+        for part in SINGLE.finditer(text, *m.span()) if long else [m]:
+            if m["mail"] or sum(map(str.isdigit, part[0])) >= MIN_DIGITS:
+                yield part.span()
+
+
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """Known entities and candidates, each with its context."""
     found = [(start, end, kind) for start, kind, end in known]
-    if DIGIT.search(text):
-        taken = iter([*known, (len(text) + 1, 0, len(text) + 1)])
-        start, _, end = next(taken)
-        for m in CANDIDATE.finditer(text):
-            while end <= m.start():
-                start, _, end = next(taken)
-            if m.end() <= start and sum(map(str.isdigit, m[0])) >= MIN_DIGITS:
-                found.append((m.start(), m.end(), None))
+    free = 0
+    for start, _, end in [*known, (len(text), 0, len(text))]:
+        if free < start:
+            found += [(a, b, None) for a, b in candidates(text, free, start)]
+        free = max(free, end)
     return [{"start": a, "end": b, "kind": kind, "pattern": pattern, "instance": text[a:b].lower()}
             for a, b, kind in found if (pattern := context(text, a))]
 
 
+def fits(kind: Column, instance: Column) -> Column:
+    """Whether a candidate can be of a kind: mail-like words are mail only, and digits alone are not."""
+    return F.when(instance.rlike(r"@|\bat\b"), kind == 0).otherwise((kind != 0) | instance.rlike(r"[^0-9 ().+/-]"))
+
+
 def document_mentions(docs: DataFrame) -> DataFrame:
     """(row, doc_id, digest, base, mentions) for every row of ``docs``."""
     @F.pandas_udf(f"base {SPANS}, mentions array<struct<start:int,end:int,kind:int,pattern:string,instance:string>>")
@@ -123,7 +145,7 @@ def trusted_patterns(edges: DataFrame, turns: int = TURNS, min_support: int = MI
     """
     sizes = staged(edges.groupBy("pattern").agg(F.count_distinct("instance").alias("instances")), "pattern-sizes")
     known = edges.where("kind IS NOT NULL").select("pattern", "instance", "kind", F.lit(1.0).alias("score"))
-    candidates = edges.where("kind IS NULL").select("pattern", "instance")
+    unknown = edges.where("kind IS NULL").select("pattern", "instance")
     scored = known
     for turn in range(turns):
         mass = scored.groupBy("pattern", "kind").agg(F.sum("score").alias("mass"), F.count(F.lit(1)).alias("support"))
@@ -134,11 +156,11 @@ def trusted_patterns(edges: DataFrame, turns: int = TURNS, min_support: int = MI
                           .select("pattern", "best.*"), f"trusted-patterns-{turn}")
         if turn + 1 == turns or patterns.isEmpty():
             break
-        best = staged(candidates.join(patterns, "pattern").groupBy("instance")
+        best = staged(unknown.join(patterns, "pattern").where(fits(F.col("kind"), F.col("instance"))).groupBy("instance")
                       .agg(F.max(F.struct("confidence", "kind")).alias("best"))
                       .select("instance", "best.kind", F.col("best.confidence").alias("score")),
                       f"believed-instances-{turn}")
-        scored = known.unionByName(candidates.join(best, "instance").select(*known.columns))
+        scored = known.unionByName(unknown.join(best, "instance").select(*known.columns))
     return patterns.select("pattern", "kind")
 
 
@@ -153,7 +175,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     each = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     edges = staged(each.select("pattern", "instance", "kind").distinct(), "pattern-instances")
     trusted = trusted_patterns(edges).withColumnRenamed("kind", "found_kind")
-    new = staged(each.where("kind IS NULL").join(trusted, "pattern").groupBy("row").agg(
+    new = staged(each.where("kind IS NULL").join(trusted, "pattern")
+                 .where(fits(F.col("found_kind"), F.col("instance"))).groupBy("row").agg(
         F.collect_list(F.struct("start", F.col("found_kind").alias("kind"), "end")).alias("new")), "found-by-context")
     spans = F.when(F.col("new").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "new")))
     return rows.join(new, "row", "left").select("row", "doc_id", "digest", "base", spans.alias("spans"))

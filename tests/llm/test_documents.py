@@ -142,6 +142,15 @@ def test_personal_data_found_by_context(spark):
     assert [(r["doc_id"], texts[8][r["spans"][0]["start"]:r["spans"][0]["end"]]) for r in rows] == [(8, "555-867-5309")]
 
 
+def test_numbers_in_groups_and_addresses_without_digits_are_found_by_context(spark):
+    texts = [f"Please ring +1 (555) 010-{1000 + k} today or just write to user{k}@example.org now" for k in range(20)]
+    hidden = ["030 123 4567", "(017) 555-7713", "jane.doe@intranet", "jane at example dot com"]
+    texts += [f"Please {'ring' if k < 2 else 'just write to'} {x} today" for k, x in enumerate(hidden)]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(documents(spark, texts)).collect()}
+    assert [masked[20 + k] for k in range(4)] == ["Please ring [PHONE] today"] * 2 + [
+        "Please just write to [EMAIL] today"] * 2
+
+
 @pytest.fixture(scope="module")
 def library():
     ranks = byte_bpe.token_ranks(byte_bpe.default_vocabulary())
