@@ -5,8 +5,10 @@ and are found in each text by itself. Others, such as a phone number in a local
 form, are found by bootstrapping over the whole corpus. The two words before a
 known entity are a lexical pattern. Runs of digit groups, tokens with several
 digits and mail-like words that stand after the same words are candidates. Spark scores the graph of patterns and
-instances in turns: a pattern is as good as the share of its different instances
-that are known or believed, an instance as good as its best pattern. What good
+instances in turns: a pattern is as good as the share of one kind among its
+different instances that are known or believed to be something, an instance as
+good as its best pattern. Instances of which nothing is known yet do not count
+against a pattern; dates, spans of years and amounts do. What good
 patterns introduce is personal data of the kind that they usually introduce.
 """
 
@@ -42,12 +44,21 @@ SINGLE = re.compile(TOKEN)
 #: An identifier without ``@`` or "at" has at least this many digits, and a run of digit groups at most so many characters.
 MIN_DIGITS = 5
 MAX_RUN_CHARS = 40
+#: Numbers that identify nobody: dates, with an hour too, spans of years and amounts with two decimals.
+YEAR = "(?:1[5-9]|20)[0-9]{2}"
+NO_IDENTIFIER = re.compile(
+    rf"(?:{YEAR}([-./])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:{YEAR}|[0-9]{{2}}))(?: [0-2]?[0-9])?"
+    rf"|{YEAR} ?[-/] ?{YEAR}|[0-9]+\.[0-9]{{2}}")
+#: Stands for a kind where a number is known to be no identifier.
+NOBODY = -1
 #: Characters before a token in which its two words of context are looked for.
 CONTEXT_CHARS = 80
 #: Different known instances a pattern needs, the share it needs of them, and the turns.
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.6
 TURNS = 3
+#: Sums of equal scores can miss their exact value by less than this.
+ROUNDING = 1e-9
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -103,12 +114,13 @@ def candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
 
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Known entities and candidates, each with its context."""
+    """Known entities, candidates and numbers that identify nobody, each with its context."""
     found = [(start, end, kind) for start, kind, end in known]
     free = 0
     for start, _, end in [*known, (len(text), 0, len(text))]:
         if free < start:
-            found += [(a, b, None) for a, b in candidates(text, free, start)]
+            found += [(a, b, NOBODY if NO_IDENTIFIER.fullmatch(text, a, b) else None)
+                      for a, b in candidates(text, free, start)]
         free = max(free, end)
     return [{"start": a, "end": b, "kind": kind, "pattern": pattern, "instance": text[a:b].lower()}
             for a, b, kind in found if (pattern := context(text, a))]
@@ -139,19 +151,21 @@ def trusted_patterns(edges: DataFrame, turns: int = TURNS, min_support: int = MI
     """(pattern, kind): patterns that mostly introduce one kind of entity.
 
     ``edges`` has the distinct (pattern, instance, kind); the kind of a
-    candidate is NULL. In each turn a pattern's confidence in a kind is the sum
-    of its instances' scores over their number plus one, and a candidate's score
-    is that of its best pattern.
+    candidate is NULL, that of a number that identifies nobody ``NOBODY``. In each
+    turn a pattern's confidence in a kind is the sum of the scores of its instances
+    of that kind, over the number of its instances with any kind plus one. A
+    candidate's score is that of its best pattern; it has no kind before it has one.
     """
-    sizes = staged(edges.groupBy("pattern").agg(F.count_distinct("instance").alias("instances")), "pattern-sizes")
     known = edges.where("kind IS NOT NULL").select("pattern", "instance", "kind", F.lit(1.0).alias("score"))
     unknown = edges.where("kind IS NULL").select("pattern", "instance")
     scored = known
     for turn in range(turns):
         mass = scored.groupBy("pattern", "kind").agg(F.sum("score").alias("mass"), F.count(F.lit(1)).alias("support"))
-        patterns = staged(mass.where(F.col("support") >= min_support).join(sizes, "pattern")
+        sizes = scored.groupBy("pattern").agg(F.count_distinct("instance").alias("instances"))
+        patterns = staged(mass.where((F.col("support") >= min_support) & (F.col("kind") != NOBODY))
+                          .join(sizes, "pattern")
                           .withColumn("confidence", F.col("mass") / (F.col("instances") + 1))
-                          .where(F.col("confidence") >= min_confidence)
+                          .where(F.col("confidence") >= min_confidence - ROUNDING)
                           .groupBy("pattern").agg(F.max(F.struct("confidence", "kind")).alias("best"))
                           .select("pattern", "best.*"), f"trusted-patterns-{turn}")
         if turn + 1 == turns or patterns.isEmpty():

@@ -151,6 +151,16 @@ def test_numbers_in_groups_and_addresses_without_digits_are_found_by_context(spa
         "Please just write to [EMAIL] today"] * 2
 
 
+def test_unknown_numbers_do_not_count_against_their_pattern(spark):
+    known = [("call us", f"+1 555 010 {k}", 3) for k in range(50)] + [("built in", f"+1 555 011 {k}", 3) for k in range(3)]
+    edges = known + [("call us", f"555-{k}", None) for k in range(100)]
+    edges += [("built in", f"1990-{k}", personal_data.NOBODY) for k in range(2000, 2010)]
+    found = personal_data.trusted_patterns(spark.createDataFrame(edges, "pattern string, instance string, kind int"))
+    assert [tuple(r) for r in found.collect()] == [("call us", 3)]
+    numbers = ["2024-01-05", "5.1.2024 10", "1990-2000", "12345.67", "555-7713", "030 123 4567"]
+    assert [m["kind"] for x in numbers for m in personal_data.mentions(f"now call us {x}", [])] == [-1] * 4 + [None] * 2
+
+
 @pytest.fixture(scope="module")
 def library():
     ranks = byte_bpe.token_ranks(byte_bpe.default_vocabulary())
