@@ -4,8 +4,8 @@ A line that many different documents of one host carry (a licence, a cookie
 notice, a heading of the site) is boilerplate: it is removed, and a document of
 which little remains is rejected. Lines are compared by hash after lower-casing
 and joining white space. Copies of one document must not turn its lines into
-boilerplate, so documents count as different only if their longest *other* line
-differs.
+boilerplate, so each group of copies and near copies, told by SimHash, counts as
+one document.
 
 The base rules reject documents with few words and those that repeat
 themselves. Everything here runs on built-in functions.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.native_text import bound, spaced, words
+from podium.llm.simhash_dedup import built_in_fingerprint, fingerprint_groups
 from podium.llm.staging import staged, with_texts
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -56,7 +57,7 @@ def normal_line(line: Column) -> Column:
 
 
 def document_facts(docs: DataFrame, host: str) -> DataFrame:
-    """One row per document: its counts, and hash and length of each of its lines."""
+    """One row per document: its counts, its fingerprint, and hash and length of each of its lines."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(spaced(line)) != "")
     counts = bound(words(text), lambda w: F.struct(
@@ -70,19 +71,17 @@ def document_facts(docs: DataFrame, host: str) -> DataFrame:
         counts.alias("counts"),
         (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        hashed.alias("lines")).select("doc_id", "digest", "host", "counts.*", "n_symbols", "n_dup_lines", "lines")
+        built_in_fingerprint(F.col("text")).alias("fingerprint"), hashed.alias("lines")).select(
+            "doc_id", "digest", "host", "counts.*", "n_symbols", "n_dup_lines", "fingerprint", "lines")
 
 
 def frequent_lines(facts: DataFrame, max_share: float = MAX_LINE_SHARE,
                    max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
     """(host, hash): lines that more different documents of a host carry than the limits allow."""
-    longest = bound(F.sort_array("lines", asc=False)["hash"], lambda hashes: F.array(
-        F.get(hashes, F.lit(0)),
-        F.get(F.filter(hashes, lambda x: x != F.get(hashes, F.lit(0))), F.lit(0))))
-    carried = (facts.select("host", longest.alias("top"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
-               .select("host", "hash", F.when(F.get("top", F.lit(0)) == F.col("hash"), F.get("top", F.lit(1)))
-                       .otherwise(F.get("top", F.lit(0))).alias("other")))
-    lines = carried.distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
+    groups = fingerprint_groups(facts.select(F.col("fingerprint").alias("doc_id"), "fingerprint"))
+    carried = facts.select("host", "fingerprint", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
+    lines = (carried.join(groups, "fingerprint").select("host", "hash", "component_id").distinct()
+             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")))
     hosts = staged(facts.groupBy("host").agg(F.count(F.lit(1)).alias("all_documents")), "hosts")
     above = lines.where(F.col("documents") > max_documents).join(hosts, "host")
     return above.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "hash")

@@ -19,6 +19,7 @@ bounded number of others within the distance.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
@@ -28,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.native_text import bound, words
 from podium.llm.staging import staged
 from podium.operators.graph import connected_components
 
@@ -71,6 +73,31 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
+def built_in_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """:func:`text_fingerprint` with built-in functions only, which takes longer.
+
+    Each half of a 64-bit number counts the votes for one bit.
+    """
+    lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    half = F.lit(1 | 1 << 32).cast("long")
+
+    def shingles(found: Column) -> Column:
+        count = F.greatest(F.size(found) - (shingle_words - 1), F.least(F.size(found), F.lit(1)))
+        return F.transform(F.slice(found, 1, count), lambda word, at: F.xxhash64(
+            F.concat_ws(" ", word, *[F.get(found, at + k) for k in range(1, shingle_words)])))
+
+    def majority(hashes: Column) -> Column:
+        votes = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda bit: F.aggregate(
+            hashes, F.lit(0).cast("long"),
+            lambda total, x: total + F.call_function("shiftrightunsigned", x, bit).bitwiseAND(half)))
+        most = lambda count, bit: F.call_function(
+            "shiftleft", (count * 2 > F.size(hashes)).cast("long"), bit)
+        return F.aggregate(F.transform(votes, lambda v, bit: most(v.bitwiseAND(F.lit((1 << 32) - 1)), bit).bitwiseOR(
+            most(F.shiftrightunsigned(v, 32), bit + 32))), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(x))
+
+    return bound(bound(words(lower), shingles), majority)
+
+
 def ball_masks(bits: int, radius: int) -> list[tuple[int, int]]:
     """(mask, lowest bit of the mask) for every way to flip at most ``radius`` of ``bits`` bits."""
     found = [(0, 0)]
@@ -108,6 +135,21 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     return met.select("x", "y")
 
 
+def fingerprint_groups(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """(fingerprint, component_id) for the different fingerprints in rows of ``doc_id`` and ``fingerprint``."""
+    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
+                      "distinct-fingerprints")
+    ids = distinct.where("first_id IS NOT NULL")
+    pairs = near_fingerprints(ids.select("fingerprint"), max_distance)
+    links = (pairs.join(ids.select(F.col("fingerprint").alias("x"), F.col("first_id").alias("a")), "x")
+             .join(ids.select(F.col("fingerprint").alias("y"), F.col("first_id").alias("b")), "y")
+             .select("a", "b"))
+    linked = connected_components(links, "a", "b")
+    return staged(distinct.join(linked, distinct["first_id"] == linked["node"], "left")
+                  .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")),
+                  "fingerprint-groups")
+
+
 def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The columns of ``docs`` but for the text, with ``fingerprint`` and ``component_id``.
@@ -121,17 +163,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     rows = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle_words)
                               .alias("fingerprint")), "fingerprints")
-    distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
-                      "distinct-fingerprints")
-    ids = distinct.where("first_id IS NOT NULL")
-    pairs = near_fingerprints(ids.select("fingerprint"), max_distance)
-    links = (pairs.join(ids.select(F.col("fingerprint").alias("x"), F.col("first_id").alias("a")), "x")
-             .join(ids.select(F.col("fingerprint").alias("y"), F.col("first_id").alias("b")), "y")
-             .select("a", "b"))
-    linked = connected_components(links, "a", "b")
-    groups = staged(distinct.join(linked, distinct["first_id"] == linked["node"], "left")
-                    .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")),
-                    "fingerprint-groups")
+    groups = fingerprint_groups(rows, max_distance)
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -50,6 +50,19 @@ def test_quality_removes_frequent_lines_and_depleted_documents(spark):
     assert all(kept[k]["text"] == STORY for k in range(31, 71)), "copies of one document are no boilerplate"
 
 
+def test_quality_counts_documents_that_share_their_longest_lines(spark):
+    legal = [" ".join(f"{name}{k}" for k in range(40)) for name in ("licence", "notice")]
+    body = [" ".join(f"w{k}x{j}" for j in range(35)) for k in range(30)]
+    texts = ["\n".join([*legal, "We use cookies", x]) for x in body]
+    kept = {r["doc_id"]: r["text"] for r in quality_rules.keep_good_documents(documents(spark, texts)).collect()}
+    assert [kept.get(k) for k in range(30)] == body
+
+
+def test_built_in_fingerprint_equals_the_other(spark):
+    rows = documents(spark, [*ODD, "A b C"]).select("text", simhash_dedup.built_in_fingerprint(F.col("text"))).collect()
+    assert [r[1] for r in rows] == [simhash_dedup.text_fingerprint(r[0]) for r in rows]
+
+
 def test_simhash_groups(spark):
     near = STORY.replace("word7 ", "word7x ")
     texts = [*ODD, near, "one two", "", "A B C d e a b c d e a b c d e"]
