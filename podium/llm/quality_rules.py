@@ -24,7 +24,7 @@ SYMBOLS = "[#*$%&|<>]+"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A line is boilerplate above this share of a host's documents, and above this number.
+#: A line is boilerplate above this share of a host's different documents, and above this number.
 MAX_LINE_SHARE = 0.005
 MAX_LINE_DOCUMENTS = 20
 #: A document is depleted if less than this share of its characters remains.
@@ -82,7 +82,9 @@ def frequent_lines(facts: DataFrame, max_share: float = MAX_LINE_SHARE,
     carried = facts.select("host", "fingerprint", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
     lines = (carried.join(groups, "fingerprint").select("host", "hash", "component_id").distinct()
              .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")))
-    hosts = staged(facts.groupBy("host").agg(F.count(F.lit(1)).alias("all_documents")), "hosts")
+    hosts = staged(facts.select("host", "fingerprint").distinct().join(groups, "fingerprint")
+                   .select("host", "component_id").distinct()
+                   .groupBy("host").agg(F.count(F.lit(1)).alias("all_documents")), "hosts")
     above = lines.where(F.col("documents") > max_documents).join(hosts, "host")
     return above.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "hash")
 

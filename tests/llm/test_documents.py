@@ -58,6 +58,13 @@ def test_quality_counts_documents_that_share_their_longest_lines(spark):
     assert [kept.get(k) for k in range(30)] == body
 
 
+def test_copies_do_not_hide_frequent_lines(spark):
+    body = [" ".join(f"w{k}x{j}" for j in range(35)) for k in range(50)]
+    texts = [f"{x}\nWe use cookies" if k < 8 else x for k, x in enumerate(body)] + [STORY] * 100
+    kept = quality_rules.keep_good_documents(documents(spark, texts), max_share=0.1, max_documents=3)
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate([*body, *[STORY] * 100]))
+
+
 def test_built_in_fingerprint_equals_the_other(spark):
     rows = documents(spark, [*ODD, "A b C"]).select("text", simhash_dedup.built_in_fingerprint(F.col("text"))).collect()
     assert [r[1] for r in rows] == [simhash_dedup.text_fingerprint(r[0]) for r in rows]
