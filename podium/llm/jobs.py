@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import byte_bpe
+from podium.llm.language_id import identify_languages, learn_languages
 from podium.llm.language_model import score_texts
 from podium.llm.main_text import extract_main_text
 from podium.llm.packing import document_pieces, pack_pieces
@@ -104,3 +105,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document."""
     return judge_documents(table(spark, folder, "documents")).drop("digest", "boilerplate")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of each document, learned from the labels of four fifths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = learn_languages(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), identify_languages(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
