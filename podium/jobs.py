@@ -15,6 +15,7 @@ job inside the shared checkpoint folder (see
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,13 @@ def _seasoned(spark: SparkSession, source_dir: Source, recode_late: bool = False
 def _games(spark: SparkSession, source_dir: Source) -> DataFrame:
     t = _tables(spark, source_dir)
     if t.published_games:
-        return spark.read.parquet(t.published_games)
+        return sinks.read_table(spark, t.published_games)
     return ingest.games_table(t.games, t.cities)
 
 
 def _nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
     t = _tables(spark, source_dir)
-    return spark.read.parquet(t.published_nocs) if t.published_nocs else ingest.noc_table(t.noc_regions)
+    return sinks.read_table(spark, t.published_nocs) if t.published_nocs else ingest.noc_table(t.noc_regions)
 
 
 def _resolve_year(spark: SparkSession, source_dir: Source, year: int | None) -> int:
@@ -143,22 +144,19 @@ def ingest_results(spark: SparkSession, source_dir: Source) -> DataFrame:
 def publish_games(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the Games table (replacing it) and return it."""
     path = _out(spark, "games", out_dir, source_dir)
-    sinks.write_parquet_overwrite(_games(spark, _raw_tables(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    return sinks.publish(_games(spark, _raw_tables(spark, source_dir)), path)
 
 
 def publish_nocs(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the committee table with recoded codes (replacing it) and return it."""
     path = _out(spark, "nocs", out_dir, source_dir)
-    sinks.write_parquet_overwrite(_nocs(spark, _raw_tables(spark, source_dir)), path)
-    return spark.read.parquet(path)
+    return sinks.publish(_nocs(spark, _raw_tables(spark, source_dir)), path)
 
 
 def publish_entries(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the wide entries table (replacing it) and return it."""
     path = _out(spark, "entries", out_dir, source_dir)
-    sinks.write_parquet_overwrite(ingest.Entries(_raw_tables(spark, source_dir)).published(), path)
-    return ingest.read_published_entries(spark, path)
+    return sinks.publish(ingest.Entries(_raw_tables(spark, source_dir)).published(), path)
 
 
 def publish_tables(spark: SparkSession, source_dir: Source, out_dir: str | None = None,
@@ -192,30 +190,36 @@ def append_late_editions_recoded(spark: SparkSession, source_dir: Source,
 def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Replace the years of the late batch in the store of published entries.
 
-    The store is built from the raw tables only where there is none, so years
-    that earlier batches replaced keep their rows.
+    The store is built from the raw tables only where there is no complete one, so
+    years that earlier batches replaced keep their rows.
     """
-    store = _out(spark, "entries_by_year", out_dir, source_dir)
     e = ingest.Entries(_raw_tables(spark, source_dir))
-    if not sinks.is_written(spark, store):
-        ingest.store_entries_by_year(e.published(), store)
+    store = _entries_store(spark, _out(spark, "entries_by_year", out_dir, source_dir), e.published)
     return ingest.replace_editions(spark, store, e.late())
 
 
+def _entries_store(spark: SparkSession, root: str, first: Callable[[], DataFrame]) -> str:
+    """The folder of a store of entries by year, filled with ``first`` where that was not done to the end.
+
+    The table ``complete`` is written beside the store once all years are there.
+    """
+    if not sinks.is_written(spark, f"{root}/complete"):
+        ingest.store_entries_by_year(first(), f"{root}/entries")
+        sinks.publish(spark.range(1), f"{root}/complete")
+    return f"{root}/entries"
+
+
 def refresh_published_entries(spark: SparkSession, source_dir: Source, since: datetime = DEFAULT_SINCE,
                               out_dir: str | None = None) -> DataFrame:
     """Add the results recorded since the last publication to the entries stored by year.
 
-    The earlier publication is made first where there is none. It counts as made
-    once the table ``complete`` stands beside it, so a stop in between repeats it.
+    The earlier publication is made first where there is no complete one.
     """
-    out = _out(spark, "refreshed_entries", out_dir, source_dir)
     t = _raw_tables(spark, source_dir)
-    if not sinks.is_written(spark, f"{out}/complete"):
-        earlier = t.results.where(~F.coalesce(F.col("recorded_at") >= F.lit(since), F.lit(False)))
-        ingest.store_entries_by_year(ingest.Entries(t).of(earlier), f"{out}/entries")
-        sinks.write_parquet_overwrite(spark.createDataFrame([(since,)], "before timestamp"), f"{out}/complete")
-    return ingest.refresh_entries(t, f"{out}/entries", since)
+    earlier = t.results.where(~F.coalesce(F.col("recorded_at") >= F.lit(since), F.lit(False)))
+    store = _entries_store(spark, _out(spark, "refreshed_entries", out_dir, source_dir),
+                           lambda: ingest.Entries(t).of(earlier))
+    return ingest.refresh_entries(t, store, since)
 
 
 def write_bucketed_entries(spark: SparkSession, source_dir: Source,
@@ -229,18 +233,15 @@ def quarantine_late_rows(spark: SparkSession, source_dir: Source,
                          out_dir: str | None = None) -> DataFrame:
     """Write late rows that fail validation to a quarantine table and return them."""
     path = _out(spark, "quarantine_late_rows", out_dir, source_dir)
-    sinks.write_parquet_overwrite(
-        quality.quarantine_late_rows(_tables(spark, source_dir).late_entries), path)
-    return spark.read.parquet(path)
+    return sinks.publish(quality.quarantine_late_rows(_tables(spark, source_dir).late_entries), path)
 
 
 def orphan_results(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
     """Write the results the star join drops, with the failed lookups, and return them."""
     t = _tables(spark, source_dir)
     path = _out(spark, "orphan_results", out_dir, source_dir)
-    sinks.write_parquet_overwrite(quality.orphan_results(
+    return sinks.publish(quality.orphan_results(
         t.results, t.athletes, t.games, t.cities, t.sports, t.teams, t.competitions), path)
-    return spark.read.parquet(path)
 
 
 def validate_results(spark: SparkSession, source_dir: Source) -> DataFrame:
@@ -631,17 +632,18 @@ def approx_top_nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 def _results_landing(spark: SparkSession, source_dir: Source) -> str:
-    """Result files of a source folder as a stream source: ``results*.parquet``.
+    """Result files of a source folder as a stream source.
 
     A glob rather than the dataset path, so that a single file, a folder of
-    part files and newly landed ``results-<batch>.parquet`` files all match.
+    part files and newly landed ``results-<batch>.parquet`` files all match, but
+    neighbours such as ``results_old.parquet`` do not.
     """
     if isinstance(source_dir, SourceTables):
         path = source_dir.path("results")
         if isinstance(path, list):
             raise ValueError("a stream reads one landing folder or glob, not a list of files")
         return path
-    return f"{source_dir.rstrip('/')}/results*.parquet"
+    return f"{source_dir.rstrip('/')}/results{{,-*}}.parquet"
 
 
 def stream_results_ingest(spark: SparkSession, source_dir: Source,
@@ -660,7 +662,7 @@ def stream_medal_table(spark: SparkSession, source_dir: Source, out_dir: str | N
     query = streaming_aggregates.run_complete(
         streaming_aggregates.live_medal_table(entries), f"{root}/table", f"{root}/checkpoint")
     streaming_aggregates.stream_and_wait(query)
-    return spark.read.parquet(f"{root}/table")
+    return sinks.read_table(spark, f"{root}/table")
 
 
 def stream_edition_counts(spark: SparkSession, source_dir: Source,
@@ -672,7 +674,7 @@ def stream_edition_counts(spark: SparkSession, source_dir: Source,
     query = streaming_aggregates.run_complete(
         streaming_aggregates.live_edition_counts(entries), f"{root}/table", f"{root}/checkpoint")
     streaming_aggregates.stream_and_wait(query)
-    return spark.read.parquet(f"{root}/table")
+    return sinks.read_table(spark, f"{root}/table")
 
 
 def stream_daily_volume_watermarked(spark: SparkSession, source_dir: Source,

@@ -55,8 +55,8 @@ def report_bundle(spark: SparkSession, entries: DataFrame, out_root: str, year:
     staged = read_published_entries(spark, staging)
     counts = []
     for name, report in bundle_reports(staged, year, medal, noc).items():
-        counts.append((name, sinks.write_counted(report, f"{out_root}/{name}")))
+        counts.append((name, sinks.publish_counted(report, f"{out_root}/{name}")))
     other = f"{out_root}/{'event_winners' if medal == 'Any' else 'event_podiums'}"
     if sinks.is_written(spark, other):
-        sinks.write_parquet_overwrite(spark.createDataFrame([], spark.read.parquet(other).schema), other)
+        sinks.publish(sinks.read_table(spark, other).limit(0), other)
     return spark.createDataFrame(counts, "report string, rows bigint")

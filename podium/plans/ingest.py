@@ -265,24 +265,24 @@ def publish_tables(tables: SourceTables, out_root: str,
                    partition_entries_by_year: bool = False) -> DataFrame:
     """Publish games, nocs and entries, each replacing its previous contents.
 
-    Returns (table, rows) with the row count of each table as written. Every
-    write is a full overwrite committed only on success, so a rerun after a
-    stop, at any point, leaves exactly the same three tables.
+    Returns (table, rows) with the row count of each table as written. Readers
+    keep the previous contents of a table until its new ones are complete, and a
+    rerun after a stop, at any point, leaves exactly the same three tables.
     """
     spark = tables.spark
     paths = PublishedPaths(out_root)
     partition = ["year"] if partition_entries_by_year else None
     counts = [
-        ("games", sinks.write_counted(games_table(tables.games, tables.cities), paths.games)),
-        ("nocs", sinks.write_counted(noc_table(tables.noc_regions), paths.nocs)),
-        ("entries", sinks.write_counted(Entries(tables).published(), paths.entries, partition)),
+        ("games", sinks.publish_counted(games_table(tables.games, tables.cities), paths.games)),
+        ("nocs", sinks.publish_counted(noc_table(tables.noc_regions), paths.nocs)),
+        ("entries", sinks.publish_counted(Entries(tables).published(), paths.entries, partition)),
     ]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
 def read_published_entries(spark: SparkSession, path: str) -> DataFrame:
     """Published entries in the canonical column order (a year partition column moves last)."""
-    return spark.read.parquet(path).select(*ENTRY_COLUMNS)
+    return sinks.read_table(spark, path).select(*ENTRY_COLUMNS)
 
 
 def replace_editions(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:

@@ -1,14 +1,83 @@
 """Writers for the published tables.
 
 Every writer *replaces* what it owns, so running a job twice, or again after it
-stopped part way, leaves the same tables. An overwrite first removes the old
-files, so after a failed one the table has no rows until the job runs again.
+stopped part way, leaves the same tables.
+
+:func:`publish` keeps a few versions of a table side by side. A new version is
+written into the folder of the oldest one and becomes current only when a marker
+is added to it after its last row, so readers see the whole old table until the
+whole new one is there, also when a write fails half-way. :func:`read_table` reads
+the current version. The other writers overwrite a folder in place; they serve
+tables that one job writes and reads itself.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Versions of a published table on disk. A reader that has started can go on
+#: until this many versions, less one, have been published after the one it reads.
+VERSIONS = 3
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the published table at ``path`` by the rows of ``df``, and return it.
+
+    The rows may come from the table itself. One job at a time may publish a table.
+    """
+    latest = _latest(df.sparkSession, path)
+    number = latest[0] + 1 if latest else 0
+    folder = _version_folder(path, number)
+    write_parquet_overwrite(df, f"{folder}/rows", partition_by)
+    marker = df.sparkSession.range(number, number + 1, 1, 1).select(
+        F.col("id").alias("number"), F.lit(df.schema.json()).alias("columns"))
+    marker.write.mode("overwrite").parquet(f"{folder}/complete")
+    return _rows(df.sparkSession, folder, df.schema)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a published table, or else the Parquet table at ``path``.
+
+    Folders of versions are hidden from Spark, so one whose first version never
+    became complete is no table.
+    """
+    latest = _latest(spark, path)
+    if latest is None:
+        return spark.read.parquet(path)
+    return _rows(spark, _version_folder(path, latest[0]), StructType.fromJson(json.loads(latest[1])))
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version's Parquet files, for other programs that read them."""
+    latest = _latest(spark, path)
+    return f"{_version_folder(path, latest[0])}/rows" if latest else None
+
+
+def _version_folder(path: str, number: int) -> str:
+    return f"{path}/_version-{number % VERSIONS}"
+
+
+def _rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{folder}/rows")
+
+
+def _latest(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and columns of the newest complete version.
+
+    The marker of the oldest version may vanish while it is read, as a writer is
+    replacing it; that version is not the newest one.
+    """
+    try:
+        markers = (spark.read.schema("number long, columns string").option("ignoreMissingFiles", True)
+                   .parquet(f"{path}/_version-*/complete").collect())
+    except AnalysisException:
+        return None
+    return max(map(tuple, markers), default=None)
 
 
 def clustered_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -61,14 +130,13 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
     writer.saveAsTable(table)
 
 
-def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """:func:`write_parquet_overwrite`, returning the number of rows written.
+def publish_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """:func:`publish`, returning the number of rows written.
 
     The number comes from the footers of the written files, so it is right even
     if tasks ran again after a lost executor.
     """
-    write_parquet_overwrite(df, path, partition_by)
-    return df.sparkSession.read.parquet(path).count()
+    return publish(df, path, partition_by).count()
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -83,8 +151,8 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
+    """Whether a table can be read at ``path``."""
     try:
-        return bool(spark.read.parquet(path).columns)
+        return bool(read_table(spark, path).columns)
     except AnalysisException:
         return False

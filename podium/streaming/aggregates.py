@@ -7,9 +7,9 @@ recounting or losing rows.
 
 Each job publishes its current totals through ``foreachBatch``:
 
-* complete-mode aggregates (medal table, edition counts) overwrite their table
-  with the full, current result after every micro-batch - idempotent if a
-  batch is replayed;
+* complete-mode aggregates (medal table, edition counts) publish the full,
+  current result after every micro-batch - idempotent if a batch is replayed,
+  and readers always find the whole table of one batch;
 * the watermarked daily volume runs in update mode and appends each batch's
   changed rows, tagged with the batch id, to a change log partitioned by batch;
   a replayed batch overwrites its own partition, and readers take the latest
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.expressions import edition_label, medal_passes
 from podium.plans.ingest import entries_table
+from podium.sources.sinks import publish
 from podium.sources.tables import SourceTables
 
 
@@ -32,9 +33,9 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _overwrite_each_batch(path: str):
+def _publish_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish(batch, path)
     return write
 
 
@@ -66,7 +67,7 @@ def live_edition_counts(entries: DataFrame) -> DataFrame:
 def run_complete(agg: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep ``table`` equal to the current complete result of a streaming aggregate."""
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_each_batch(table)))
+              .foreachBatch(_publish_each_batch(table)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

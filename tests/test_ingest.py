@@ -66,7 +66,7 @@ def test_publish_twice_leaves_the_same_tables(spark, tables):
     assert first == second
     assert first["games"] == 51
     assert first["entries"] == ingest.Entries(tables).published().count()
-    assert spark.read.parquet(f"{out}/entries").count() == first["entries"]
+    assert sinks.read_table(spark, f"{out}/entries").count() == first["entries"]
 
 
 def test_replace_editions_is_idempotent(spark, tables):
@@ -127,7 +127,7 @@ def test_published_entries_partitioned_by_year(spark, tables):
     out = fresh_dir()
     counts = {r["table"]: r["rows"] for r in
               ingest.publish_tables(tables, out, partition_entries_by_year=True).collect()}
-    assert any(p.startswith("year=") for p in os.listdir(f"{out}/entries"))
+    assert any(p.startswith("year=") for p in os.listdir(sinks.current_folder(spark, f"{out}/entries")))
     back = ingest.read_published_entries(spark, f"{out}/entries")
     assert back.count() == counts["entries"]
     assert_same_rows(spark_rows(back), spark_rows(ingest.Entries(tables).published()), "entries")
@@ -145,7 +145,7 @@ def test_publish_after_a_stopped_run_leaves_no_old_rows(spark, tables):
     counts = {r["table"]: r["rows"] for r in
               ingest.publish_tables(tables, out, partition_entries_by_year=True).collect()}
     assert counts["entries"] == ingest.Entries(tables).published().count()
-    assert spark.read.parquet(f"{out}/games").where("year = 1800").count() == 0
+    assert sinks.read_table(spark, f"{out}/games").where("year = 1800").count() == 0
     assert_same_rows(spark_rows(ingest.read_published_entries(spark, f"{out}/entries")),
                      spark_rows(ingest.Entries(tables).published()), "entries")
 

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, spark_rows
 from podium.plans import ingest, medals, participation
+from podium.sources.sinks import read_table
 from podium.sources.tables import SourceTables
 from podium.streaming import aggregates, ingest as stream_ingest
 
@@ -64,7 +65,7 @@ def test_live_medal_table_matches_batch_after_restart(spark, tables):
         query = aggregates.run_complete(aggregates.live_medal_table(entries),
                                         f"{out}/table", f"{out}/ckpt")
         aggregates.stream_and_wait(query)
-        return spark.read.parquet(f"{out}/table")
+        return read_table(spark, f"{out}/table")
 
     move_in(folders[0], landing, "results-0.parquet")
     run()
@@ -84,7 +85,7 @@ def test_live_edition_counts_match_batch(spark, tables):
         f"{out}/table", f"{out}/ckpt")
     aggregates.stream_and_wait(query)
     batch = participation.entries_per_edition(ingest.Entries(tables).published())
-    assert_same_rows(spark_rows(spark.read.parquet(f"{out}/table")), spark_rows(batch), "edition")
+    assert_same_rows(spark_rows(read_table(spark, f"{out}/table")), spark_rows(batch), "edition")
 
 
 def test_daily_volume_drops_rows_past_the_lateness_allowance(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.plans import bundle, careers, medals, participation, programme, quality
 from podium.sources.schemas import ENTRIES
+from podium.sources.sinks import read_table
 
 #: Two golds of one committee in a team, a tie in 2000, a repeated row, NULLs and an unknown medal marker.
 ROWS = [
@@ -104,7 +105,7 @@ def test_late_names_that_match_athletes(spark):
 
 def test_a_bundle_leaves_no_winners_of_another_medal(spark, entries, tmp_path):
     bundle.report_bundle(spark, entries, str(tmp_path), 2000, "Any", "GBR")
-    assert spark.read.parquet(f"{tmp_path}/event_podiums").count() > 0
+    assert read_table(spark, f"{tmp_path}/event_podiums").count() > 0
     written = {r["report"] for r in bundle.report_bundle(spark, entries, str(tmp_path), 2000, "G", "GBR").collect()}
     assert "event_winners" in written and "event_podiums" not in written
-    assert spark.read.parquet(f"{tmp_path}/event_podiums").count() == 0
+    assert read_table(spark, f"{tmp_path}/event_podiums").count() == 0
