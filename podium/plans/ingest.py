@@ -33,8 +33,9 @@ from podium.functions.expressions import parse_height, parse_weight
 from podium.operators.relational import union_positional
 from podium.session import work_dir
 from podium.sources import sinks
+from podium.sources.file_checks import check_parquet_columns
 from podium.sources.schemas import ENTRY_COLUMNS, RESULT_FILE
-from podium.sources.tables import SourceTables, check_parquet_columns, scan_csv_shards
+from podium.sources.tables import SourceTables, scan_csv_shards
 
 RESULT_COLUMNS = [f.name for f in RESULT_FILE.fields if f.name != "age"]
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.sources import schemas
-
-FOOTERS_AT_ONCE = 16
+from podium.sources.file_checks import check_parquet_columns
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None,
@@ -51,24 +49,6 @@ def scan_csv_shards(spark: SparkSession, paths: Iterable[str],
     return scan_csv(spark, paths, schema, sep, check_header=True)
 
 
-def check_parquet_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail when the columns of any file of a Parquet dataset differ from the schema.
-
-    Names and order count; extra trailing columns are allowed so that a source
-    may carry more than the job uses. Only footers are read, those of several
-    files at a time.
-    """
-    expected = [f.name for f in schema.fields]
-
-    def check(file: str) -> None:
-        found = spark.read.parquet(file).columns
-        if found[: len(expected)] != expected:
-            raise ValueError(f"{file}: columns {found} do not match the declared {expected}")
-
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        list(pool.map(check, spark.read.parquet(path).inputFiles()))
-
-
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Load a Parquet dataset, with a declared schema when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.plans.ingest import RESULT_COLUMNS
+from podium.sources.file_checks import check_parquet_columns, checked_as_read
 from podium.sources.schemas import RESULT_FILE, RESULTS
-from podium.sources.tables import check_parquet_columns
 
 
 #: Result columns that are never empty; a Parquet file without one of them
@@ -46,8 +46,8 @@ def read_result_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
 
     CSV files must carry a header naming the declared columns in order
     (``enforceSchema=False``), otherwise the batch fails; Parquet files are
-    read by column name with the declared schema, and a batch fails when a
-    file lacks one of the required id columns (:func:`require_ids`).
+    read by column name with the declared schema, and a batch fails when one of
+    its files has other columns, or a NULL in a required id (:func:`require_ids`).
     """
     reader = spark.readStream
     if max_files_per_batch:
@@ -56,7 +56,7 @@ def read_result_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
         return (reader.schema(RESULT_FILE).option("header", True)
                 .option("enforceSchema", False).csv(landing))
     check_parquet_columns(spark, landing, RESULT_FILE)
-    return require_ids(reader.schema(RESULTS).parquet(landing))
+    return require_ids(checked_as_read(reader.schema(RESULTS).parquet(landing), RESULT_FILE))
 
 
 def start_results_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
