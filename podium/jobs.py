@@ -15,8 +15,9 @@ job inside the shared checkpoint folder (see
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,18 @@ from podium.plans import (
     bundle,
     careers,
     explore,
+    history,
     ingest,
     lookups,
+    matching,
     medals,
     models,
+    name_sketches,
     participation,
     programme,
     quality,
+    ratings,
+    timetable,
     trends,
 )
 from podium.session import work_dir
@@ -41,6 +47,7 @@ from podium.sources import sinks
 from podium.sources.tables import SourceTables
 from podium.streaming import aggregates as streaming_aggregates
 from podium.streaming import ingest as streaming_ingest
+from podium.streaming import podiums as streaming_podiums
 
 #: A folder of source tables, or a delivery described as :class:`SourceTables`.
 Source = str | SourceTables
@@ -48,6 +55,8 @@ Source = str | SourceTables
 DEFAULT_NOC = "GBR"
 DEFAULT_MEDAL = "Any"
 DEFAULT_EDITION_INDEX = 10
+#: Dates on which to look back at the medal tables.
+DEFAULT_DATES = [date(year, 1, 1) for year in range(2001, 2026)]
 #: Results recorded from here on are new to the published entries.
 DEFAULT_SINCE = datetime(2008, 1, 1, tzinfo=timezone.utc)
 
@@ -131,6 +140,11 @@ def _out(spark: SparkSession, name: str, out_dir: str | None,
     return work_dir(spark, "podium", name, source_key)
 
 
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A folder of this run alone, so that results of earlier runs stay readable."""
+    return work_dir(spark, "podium", name, uuid.uuid4().hex)
+
+
 # Ingestion and publishing --------------------------------------------------
 
 def ingest_results(spark: SparkSession, source_dir: Source) -> DataFrame:
@@ -267,6 +281,19 @@ def medal_table_by_region(spark: SparkSession, source_dir: Source) -> DataFrame:
     return medals.medal_table_by_region(append_late_editions_recoded(spark, source_dir), _nocs(spark, source_dir))
 
 
+def medal_subtotals(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Medals by season, region and sport, with every subtotal up to the grand total."""
+    return medals.medal_subtotals(_seasoned(spark, source_dir, recode_late=True), _nocs(spark, source_dir))
+
+
+def medal_table_as_of(spark: SparkSession, source_dir: Source, dates: list[date] | None = None) -> DataFrame:
+    """Every medal table as it was known on given dates."""
+    t = _tables(spark, source_dir)
+    joined = ingest.star_join(t.results, t.athletes, t.games, t.cities, t.sports, t.teams, t.competitions)
+    changes = sinks.stage(history.medal_table_changes(joined), _scratch(spark, "medal_table_changes"))
+    return history.medal_table_as_of(changes, DEFAULT_DATES if dates is None else dates)
+
+
 # Lookups -------------------------------------------------------------------
 
 def edition_choices(spark: SparkSession, source_dir: Source) -> DataFrame:
@@ -569,6 +596,13 @@ def late_entries_athlete_match(spark: SparkSession, source_dir: Source) -> DataF
     return quality.late_entries_athlete_match(t.late_entries, t.athletes)
 
 
+def late_entries_fuzzy_match(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Late-edition names linked to the nearest athlete records, up to two misspelt letters away."""
+    t = _tables(spark, source_dir)
+    named = sinks.stage(matching.named_athletes(t.athletes), _scratch(spark, "named_athletes"))
+    return matching.late_entries_fuzzy_match(t.late_entries, named)
+
+
 def late_recorded_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Per Games, result rows recorded more than 30 days after the first."""
     t = _tables(spark, source_dir)
@@ -629,6 +663,13 @@ def approx_top_nocs(spark: SparkSession, source_dir: Source) -> DataFrame:
     return explore.approx_top_nocs(_entries(spark, source_dir))
 
 
+def edition_name_sketches(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct names for every span of Games years, from one stored sketch per year."""
+    store = _out(spark, "name_sketches", out_dir, source_dir)
+    name_sketches.add_new_years(_entries(spark, source_dir), store)
+    return name_sketches.names_by_span(name_sketches.stored_sketches(spark, store))
+
+
 # Streaming -----------------------------------------------------------------
 
 def _results_landing(spark: SparkSession, source_dir: Source) -> str:
@@ -689,6 +730,15 @@ def stream_daily_volume_watermarked(spark: SparkSession, source_dir: Source,
                                                        ["game_id", "day"], ["rows"])
 
 
+def stream_podium_corrections(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
+    """Late results that put a further committee on a podium, kept up to date while results arrive."""
+    root, t = _out(spark, "stream_podium_corrections", out_dir, source_dir), _tables(spark, source_dir)
+    results = streaming_ingest.read_result_stream(spark, _results_landing(spark, source_dir))
+    streaming_aggregates.stream_and_wait(streaming_podiums.run_podium_corrections(
+        streaming_podiums.podium_places(results, t.games, t.teams), f"{root}/table", f"{root}/checkpoint"))
+    return sinks.read_table(spark, f"{root}/table")
+
+
 # Models and the reporting job ----------------------------------------------
 
 def medal_likelihood_model(spark: SparkSession, source_dir: Source) -> DataFrame:
@@ -715,6 +765,20 @@ def report_bundle(spark: SparkSession, source_dir: Source, year: int | None = No
 
 # Developments over the Games -----------------------------------------------
 
+def committee_ratings(spark: SparkSession, source_dir: Source) -> DataFrame:
+    """Strength of every committee by whom it beat in shared events."""
+    contests = ratings.contest_results(append_late_editions_recoded(spark, source_dir))
+    return ratings.committee_ratings(sinks.stage(contests, _scratch(spark, "contest_results")))
+
+
+def events_entered_together(spark: SparkSession, source_dir: Source, one_in: int = 10_000) -> DataFrame:
+    """Sets of events that athletes often enter at the same Games."""
+    t = _tables(spark, source_dir)
+    programmes = timetable.athlete_programmes(t.results, t.games, t.competitions)
+    staged = sinks.stage(programmes, _scratch(spark, "athlete_programmes"))
+    return timetable.events_entered_together(staged, one_in)
+
+
 def athlete_committee_changes(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Athletes who competed for more than one committee, in order."""
     t = _tables(spark, source_dir)
@@ -741,7 +805,7 @@ def host_nation_medals(spark: SparkSession, source_dir: Source) -> DataFrame:
 def medal_forecast(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Each committee's medals at the next Summer Games, and a check against the latest."""
     counted = sinks.stage(trends.medals_by_games(_seasoned(spark, source_dir, recode_late=True)),
-                          _out(spark, "medals_by_games", None, source_dir))
+                          _scratch(spark, "medals_by_games"))
     return trends.medal_forecast(counted)
 
 

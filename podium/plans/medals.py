@@ -30,6 +30,7 @@ from podium.functions.expressions import (
 from podium.operators.ranking import rank_by_value, top_k_with_ties
 from podium.operators.relational import count_values_with_null, joined_with_repeats
 from podium.plans.programme import programme_multiplicity
+from podium.plans.sql_context import recode_sql
 
 COLOURS = ("G", "S", "B")
 
@@ -224,8 +225,45 @@ def medal_table_by_region(entries: DataFrame, nocs: DataFrame) -> DataFrame:
             .withColumn("total", F.col("gold") + F.col("silver") + F.col("bronze")))
 
 
+def medal_subtotals(entries: DataFrame, nocs: DataFrame) -> DataFrame:
+    """(level, season, region, sport, gold, silver, bronze, total): medals with all subtotals.
+
+    ``level`` names the columns that a row is about, ``all`` for the grand total;
+    the others are NULL. ``entries`` need a ``season``. Medals are counted by season,
+    region and sport first, so the eight levels are made from that small table.
+    """
+    by, names = ("season", "region", "sport"), {"gold": "G", "silver": "S", "bronze": "B"}
+    regions = nocs.groupBy("noc").agg(F.min("region").alias("region"))
+    counted = (entries.where(F.col("medal").isin(*names.values()) & F.col("noc").isNotNull() & F.col("event").isNotNull())
+               .select("season", "year", "noc", "sport", "event", "medal").distinct()
+               .groupBy("season", "noc", "sport")
+               .agg(*[F.count_if(F.col("medal") == letter).alias(name) for name, letter in names.items()])
+               .join(regions, "noc", "left").groupBy(*by).agg(*[F.sum(name).alias(name) for name in names]))
+    level = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in by])
+    totals = counted.cube(*by).agg(level.alias("level"), *[F.sum(name).alias(name) for name in names])
+    return totals.where("gold IS NOT NULL").select(
+        F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *by, *names,
+        (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"))
+
+
 # The reports in plain SQL (see podium.plans.sql_context) -------------------
 
+MEDAL_SUBTOTALS_SQL = f"""
+won AS (
+  SELECT DISTINCT season, year, noc, sport, event, medal FROM (
+    SELECT season, year, noc, sport, event, medal FROM published
+    UNION ALL SELECT 'Summer', year, {recode_sql('late.noc')}, sport, event, medal FROM late)
+  WHERE noc IS NOT NULL AND event IS NOT NULL AND medal IN ('G', 'S', 'B')),
+placed AS (SELECT w.*, (SELECT min(region) FROM nocs_pub n WHERE n.noc = w.noc) AS region FROM won w)
+-- query
+SELECT CASE GROUPING(season, region, sport)
+         WHEN 0 THEN 'season,region,sport' WHEN 1 THEN 'season,region' WHEN 2 THEN 'season,sport' WHEN 3 THEN 'season'
+         WHEN 4 THEN 'region,sport' WHEN 5 THEN 'region' WHEN 6 THEN 'sport' ELSE 'all' END AS level,
+       season, region, sport, count(*) FILTER (WHERE medal = 'G') AS gold,
+       count(*) FILTER (WHERE medal = 'S') AS silver, count(*) FILTER (WHERE medal = 'B') AS bronze, count(*) AS total
+FROM placed GROUP BY CUBE (season, region, sport) HAVING count(*) > 0
+"""
+
 MEDALISTS_SQL = """
 SELECT * FROM medal_rows ORDER BY noc NULLS FIRST
 """

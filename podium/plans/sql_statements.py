@@ -7,9 +7,10 @@ ready-to-run jobs of :mod:`podium.jobs` use by default.
 
 from __future__ import annotations
 
-from podium.plans import careers, explore, ingest, lookups, medals, participation, programme, quality, trends
+from podium.plans import careers, explore, history, ingest, lookups, medals, participation, programme, quality, trends
 from podium.plans.sql_context import statement_sql
 from podium.streaming import aggregates as streaming
+from podium.streaming import podiums
 
 #: Report name -> (SQL body, parameters other than the defaults).
 BODIES: dict[str, tuple[str, dict]] = {
@@ -47,6 +48,8 @@ BODIES: dict[str, tuple[str, dict]] = {
     "top_nocs_per_edition": (medals.TOP_NOCS_PER_EDITION_SQL, {}),
     "medal_share_by_noc": (medals.MEDAL_SHARE_BY_NOC_SQL, {}),
     "medals_by_sport_noc": (medals.MEDALS_BY_SPORT_NOC_SQL, {}),
+    "medal_subtotals": (medals.MEDAL_SUBTOTALS_SQL, {}),
+    "medal_table_as_of": (history.MEDAL_TABLE_AS_OF_SQL, {}),
     "podium_anomalies": (medals.PODIUM_ANOMALIES_SQL, {}),
     "entries_by_noc": (participation.ENTRIES_BY_NOC_SQL, {}),
     "edition_totals": (participation.EDITION_TOTALS_SQL, {}),
@@ -92,6 +95,7 @@ BODIES: dict[str, tuple[str, dict]] = {
     "approx_top_nocs": (explore.APPROX_TOP_NOCS_SQL, {}),
     "stream_results_ingest": (ingest.INGEST_RESULTS_SQL, {}),
     "stream_medal_table": (streaming.LIVE_MEDAL_TABLE_SQL, {}),
+    "stream_podium_corrections": (podiums.PODIUM_CORRECTIONS_SQL, {}),
     "stream_edition_counts": (streaming.LIVE_EDITION_COUNTS_SQL, {}),
 }
 
