@@ -37,6 +37,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEGMENTS = 2
 HASH_SEED = 42
+#: Votes that a byte can count, also the highest one of a signed number.
+VOTES_PER_BYTE = 127
 #: Shingles whose votes are counted at once, which bounds memory on very long texts.
 VOTES_AT_ONCE = 50_000
 
@@ -76,10 +78,11 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def built_in_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """:func:`text_fingerprint` with built-in functions only, which takes longer.
 
-    Each half of a 64-bit number counts the votes for one bit.
+    Each byte of a 64-bit number counts the votes for one bit, so one pass over the
+    hashes counts eight bits. Hashes are counted in blocks that no byte overflows on.
     """
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    half = F.lit(1 | 1 << 32).cast("long")
+    ones = F.lit(0x0101010101010101).cast("long")
 
     def shingles(found: Column) -> Column:
         count = F.greatest(F.size(found) - (shingle_words - 1), F.least(F.size(found), F.lit(1)))
@@ -87,13 +90,20 @@ def built_in_fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Co
             F.concat_ws(" ", word, *[F.get(found, at + k) for k in range(1, shingle_words)])))
 
     def majority(hashes: Column) -> Column:
-        votes = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda bit: F.aggregate(
-            hashes, F.lit(0).cast("long"),
-            lambda total, x: total + F.call_function("shiftrightunsigned", x, bit).bitwiseAND(half)))
-        most = lambda count, bit: F.call_function(
-            "shiftleft", (count * 2 > F.size(hashes)).cast("long"), bit)
-        return F.aggregate(F.transform(votes, lambda v, bit: most(v.bitwiseAND(F.lit((1 << 32) - 1)), bit).bitwiseOR(
-            most(F.shiftrightunsigned(v, 32), bit + 32))), F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(x))
+        last = F.greatest(F.floor((F.size(hashes) - 1) / VOTES_PER_BYTE), F.lit(0)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(
+            hashes, k * VOTES_PER_BYTE + 1, VOTES_PER_BYTE))
+        votes = bound(blocks, lambda every: F.transform(F.sequence(F.lit(0), F.lit(7)), lambda bit: F.transform(
+            every, lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda total, x: total + F.call_function(
+                "shiftrightunsigned", x, bit).bitwiseAND(ones)))))
+
+        def most(sums: Column, place: Column) -> Column:
+            count = F.aggregate(sums, F.lit(0).cast("long"), lambda total, x: total + F.call_function(
+                "shiftrightunsigned", x, place - place % 8).bitwiseAND(F.lit(255).cast("long")))
+            return F.call_function("shiftleft", (count * 2 > F.size(hashes)).cast("long"), place)
+
+        return bound(votes, lambda of_bit: F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda
+                     bits, place: bits.bitwiseOR(most(F.get(of_bit, place % 8), place))))
 
     return bound(bound(words(lower), shingles), majority)
 
