@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from podium.llm import language_model, main_text, url_filters, vector_dedup
@@ -79,6 +81,29 @@ def test_main_text(spark):
     assert (found[90], found[91], found[92]) == ("One\nTwo <3", "", "")
 
 
+@pytest.mark.parametrize("html, texts", [
+    ('<article class="category-social-policy"><p>Text</article>', ["Text"]),
+    ('<div class="has-sidebar"><article><p>Text</article><div class=sidebar>Other</div></div>', ["Text"]),
+    ('<main class="with-sidebar"><p>Text</main>', ["Text"]),
+    ("<ul><li class=ad>Buy<li>Item one<li>Item two</ul>", ["Item one", "Item two"]),
+    ("<table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table>", ["Cell", "Next"]),
+    ("<dl><dt class=promo>Buy<dd>Meaning</dl>", ["Meaning"]),
+    ("<form id=page><div class=menu>Menu</div><div><p>Text</div></form>", ["Text"]),
+    ("<p>Text<form><label>Mail</label></form>", ["Text"]),
+    ("<div class=layout-social><h1>Title</h1><p>Text</div><p class=cookie-notice>Cookies", ["Title", "Text"]),
+    ("<div class=comments><article>Reply</article></div>", []),
+])
+def test_common_markup(html, texts):
+    assert [text for _, text in main_text.page_blocks(html)] == texts
+
+
+def test_unclosed_items_do_not_nest():
+    tracemalloc.start()
+    assert len(main_text.page_blocks("<ul>" + "<li>item" * 100_000)) == 100_000
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 def test_language_model_learns_what_follows(spark):
     random = np.random.default_rng(2)
     follows = {f"w{k}": f"w{(7 * k + 3) % 40}" for k in range(40)}
