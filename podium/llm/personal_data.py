@@ -220,7 +220,8 @@ def masked(text: str, spans: list[dict]) -> str:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the kind, such as ``[EMAIL]``, in place of each entity in ``text``.
 
-    All rows and columns stay; ``n_chars``, where there is one, follows the text.
+    All rows and columns stay; ``n_chars``, where there is one, follows the text. The
+    found spans grow with the documents, so they are never broadcast.
     """
     @F.pandas_udf("string")
     def mask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -230,7 +231,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where(F.size("spans") > 0)
     found = staged(found.select(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"), "spans")
                    .dropDuplicates(["found_id", "found_digest"]), "documents-with-personal-data")
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
+    rows = docs.join(found.hint("merge"), docs["doc_id"].eqNullSafe(found["found_id"])
                      & (F.xxhash64(docs["text"]) == found["found_digest"]), "left")
     spans, none = found["spans"], F.array().cast(SPANS)
     return with_texts(rows, docs, F.when(spans.isNull(), docs["text"]).otherwise(
