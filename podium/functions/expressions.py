@@ -139,6 +139,16 @@ def medal_rank(medal: Column | str = "medal") -> Column:
     return expr
 
 
+def trim_space(text: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def spelling_key(text: Column | str) -> Column:
+    """Equal for texts that differ in case and surrounding white space only."""
+    return F.lower(F.upper(trim_space(text)))
+
+
 def name_key(name: Column | str) -> Column:
     """Matching key of a person's name: blanks collapsed and trimmed, lower case."""
     return F.lower(F.trim(F.regexp_replace(_col(name), r"(?U)\s+", " ")))

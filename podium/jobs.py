@@ -39,6 +39,7 @@ from podium.plans import (
     programme,
     quality,
     ratings,
+    raw_tables,
     timetable,
     trends,
 )
@@ -71,7 +72,7 @@ def _tables(spark: SparkSession, source_dir: Source) -> SourceTables:
 def _raw_tables(spark: SparkSession, source_dir: Source) -> SourceTables:
     """The source tables for jobs that publish: never an earlier publication."""
     t = _tables(spark, source_dir)
-    return SourceTables(spark, t.root, t.fmt, t.check_columns, t.paths, t.schema_overrides)
+    return t.with_frames({})
 
 
 def _source_key(source_dir: Source) -> str:
@@ -258,6 +259,18 @@ def orphan_results(spark: SparkSession, source_dir: Source, out_dir: str | None
         t.results, t.athletes, t.games, t.cities, t.sports, t.teams, t.competitions), path)
 
 
+def clean_raw_tables(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
+    """Write the raw results and their lookups cleaned of repeats and variants; return the results."""
+    return raw_tables.clean_raw_tables(_raw_tables(spark, source_dir),
+                                       _out(spark, "cleaned", out_dir, source_dir))
+
+
+def late_editions_to_raw(spark: SparkSession, source_dir: Source, out_dir: str | None = None) -> DataFrame:
+    """Write the late editions as raw tables and return the entries published from them."""
+    return raw_tables.late_editions_to_raw(_raw_tables(spark, source_dir),
+                                           _out(spark, "late_raw", out_dir, source_dir))
+
+
 def validate_results(spark: SparkSession, source_dir: Source) -> DataFrame:
     """Control totals of the raw results: the nine checks."""
     t = _tables(spark, source_dir)

@@ -6,6 +6,7 @@
 * ``programme``     - sports and events held, programme changes;
 * ``lookups``       - choices and captions offered to report users;
 * ``quality``       - orphans, repeats, control totals, code audits;
+* ``raw_tables``    - cleaned raw tables, late editions in the raw layout;
 * ``careers``       - athlete careers, top athletes, teammate networks, ages;
 * ``explore``       - sketches, percentiles, samples, heavy hitters;
 * ``models``        - medal likelihood and gender imputation (Spark ML);

@@ -7,7 +7,19 @@ ready-to-run jobs of :mod:`podium.jobs` use by default.
 
 from __future__ import annotations
 
-from podium.plans import careers, explore, history, ingest, lookups, medals, participation, programme, quality, trends
+from podium.plans import (
+    careers,
+    explore,
+    history,
+    ingest,
+    lookups,
+    medals,
+    participation,
+    programme,
+    quality,
+    raw_tables,
+    trends,
+)
 from podium.plans.sql_context import statement_sql
 from podium.streaming import aggregates as streaming
 from podium.streaming import podiums
@@ -27,6 +39,8 @@ BODIES: dict[str, tuple[str, dict]] = {
     "orphan_results": (quality.ORPHAN_RESULTS_SQL, {}),
     "validate_results": (quality.VALIDATE_RESULTS_SQL, {}),
     "duplicate_results": (quality.DUPLICATE_RESULTS_SQL, {}),
+    "clean_raw_tables": (raw_tables.CLEAN_RAW_TABLES_SQL, {}),
+    "late_editions_to_raw": (raw_tables.LATE_EDITIONS_TO_RAW_SQL, {}),
     "edition_choices": (lookups.EDITION_CHOICES_SQL, {}),
     "default_edition": (lookups.DEFAULT_EDITION_SQL, {}),
     "noc_choices": (lookups.NOC_CHOICES_SQL, {}),

@@ -73,7 +73,8 @@ class SourceTables:
     already published by the ingestion job; reports then read it (with year
     partitions pruned) instead of joining the raw results again.
     ``published_games`` and ``published_nocs`` do the same for the lookups, so
-    reports need no raw table but the late editions. Each accessor
+    reports need no raw table but the late editions. ``frames`` gives tables as
+    DataFrames instead of files, such as cleaned ones. Each accessor
     returns a fresh lazy DataFrame; nothing is read until a job runs.
     """
 
@@ -81,7 +82,7 @@ class SourceTables:
                  check_columns: bool = False, paths: dict[str, str | list[str]] | None = None,
                  schemas: dict[str, StructType] | None = None,
                  published_entries: str | None = None, published_games: str | None = None,
-                 published_nocs: str | None = None):
+                 published_nocs: str | None = None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.published_entries = published_entries
         self.published_games = published_games
@@ -91,12 +92,20 @@ class SourceTables:
         self.check_columns = check_columns
         self.paths = dict(paths or {})
         self.schema_overrides = dict(schemas or {})
+        self.frames = dict(frames or {})
+
+    def with_frames(self, frames: dict[str, DataFrame]) -> SourceTables:
+        """The raw tables of this delivery with some of them replaced; no earlier publication."""
+        return SourceTables(self.spark, self.root, self.fmt, self.check_columns, self.paths,
+                            self.schema_overrides, frames={**self.frames, **frames})
 
     def path(self, name: str) -> str | list[str]:
         return self.paths.get(name) or source_path(self.root, name, self.fmt)
 
     def table(self, name: str) -> DataFrame:
         declared = schemas.SOURCES[name]
+        if name in self.frames:
+            return self.frames[name].select(*declared.fieldNames())
         schema = self.schema_overrides.get(name, declared)
         path = self.path(name)
         if self.fmt == "csv":
