@@ -2,8 +2,8 @@
 
 A text is cut into units: sentences, and lines where sentences do not end. A
 repeated passage can start or end within a long sentence, so those are cut
-further, after certain words: the same words give the same cuts wherever they
-stand. Each unit is compared by the hash of its words in lower case. The document with the
+further, after the word with the lowest hash of each window of words: the same words
+give the same cuts wherever they stand, and no part is long. Each unit is compared by the hash of its words in lower case. The document with the
 smallest id keeps a unit; in all others, and at later places of the same
 document, it is a repeat. A run of neighbouring repeats is removed if it has at
 least ``MIN_RUN_WORDS`` words, so a passage goes as a whole, its short sentences
@@ -29,24 +29,37 @@ MIN_RUN_WORDS = 20
 #: White space after the end of a sentence, or the end of a line.
 UNIT_END = re.compile(r"(?<=[.!?])[ \t]+|\n+")
 WORD = re.compile(r"\S+\s*")
-#: Sentences with more words are cut further, after one of so many different words.
-LONG_SENTENCE_WORDS = 20
-CUTTING_WORDS = 8
+#: Of so many neighbouring words without a sentence's end, one ends a unit. Two texts
+#: that share 51 words then share units of ``MIN_RUN_WORDS`` words or more in a row: at
+#: most 15 words are lost at either end.
+WINDOW_WORDS = 15
+
+
+def lowest_of_windows(hashes: list[int], size: int) -> list[int]:
+    """Positions that hold the lowest value of some ``size`` neighbours, the last of equals."""
+    found, lowest = [], -1
+    for end in range(size - 1, len(hashes)):
+        if lowest > end - size:
+            if hashes[end] > hashes[lowest]:
+                continue
+            lowest = end
+        else:
+            lowest = min(range(end, end - size, -1), key=hashes.__getitem__)
+        found.append(lowest)
+    return found
 
 
 def sentence_parts(text: str, start: int, end: int) -> Iterator[tuple[int, list[str]]]:
     """(end, words in lower case) of a sentence, or of each part of a long one."""
     words = text[start:end].lower().split()
-    if len(words) > LONG_SENTENCE_WORDS:
-        part = []
-        for word, found in zip(words, WORD.finditer(text, start, end)):
-            part.append(word)
-            if zlib.crc32(word.encode()) % CUTTING_WORDS == 0:
-                yield found.end(), part
-                part = []
-        words = part
+    begin = 0
+    if len(words) > WINDOW_WORDS:
+        ends = [found.end() for found in WORD.finditer(text, start, end)]
+        for last in lowest_of_windows([zlib.crc32(word.encode()) for word in words[:-1]], WINDOW_WORDS):
+            yield ends[last], words[begin:last + 1]
+            begin = last + 1
     if words:
-        yield end, words
+        yield end, words[begin:]
 
 
 def hashed_units(text: str) -> list[tuple[int, int, int, int]]:

@@ -117,6 +117,25 @@ def test_passages_within_long_sentences_are_found():
     assert second[start:end].strip() in passage and len(second[start:end].split()) > 30
 
 
+def test_shared_passages_of_51_words_are_always_found():
+    random = np.random.default_rng(7)
+    draw = lambda count: [f"w{k}{'.' if end < 0.03 else ''}" for k, end in zip(
+        random.integers(0, 3000, count), random.random(count))]
+    for _ in range(1500):
+        passage = draw(51)
+        first, second = (" ".join([*draw(random.integers(60)), *passage, *draw(random.integers(60))]) for _ in range(2))
+        known = frozenset(digest for *_, digest in repeated_units.hashed_units(first))
+        assert repeated_units.repeated_spans(second, known, repeated_units.MIN_RUN_WORDS)
+
+
+@pytest.mark.parametrize("size", [1, 3, 8])
+def test_lowest_of_windows_equals_brute_force(size):
+    for values in np.random.default_rng(8).integers(0, 6, (200, 12)).tolist():
+        values = values[:values[0] * 2]
+        expected = {max(range(k, k + size), key=lambda at: (-values[at], at)) for k in range(len(values) - size + 1)}
+        assert set(repeated_units.lowest_of_windows(values, size)) == expected
+
+
 def test_columns_with_names_used_inside(spark):
     names = ("kept_id", "kept_digest", "boilerplate", "spans", "found_id", "found_digest", "repeats", "with_repeats",
              "removed_spans", "component_id", "digest")
