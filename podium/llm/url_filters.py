@@ -5,8 +5,10 @@ that few URLs of the host have at that depth, is variable and becomes a
 wildcard; equal results are one template. Labelled URLs give each template a
 share of bad ones. Sibling templates, which differ in their last fixed segment
 alone, are merged where their shares do not differ statistically. A template is
-rejected if its smoothed share of bad labels, its purity, reaches a limit; one
-without labels stays allowed.
+rejected if its smoothed share of bad labels, its purity, reaches a limit. What its
+own labels leave open, the branches beside it decide, level by level from the host
+down. Each of them counts once, however many URLs it has, so one bad branch alone
+does not condemn the others.
 
 Everything here runs on built-in functions.
 """
@@ -26,7 +28,8 @@ from podium.llm.staging import staged
 MIN_SEGMENT_URLS = 5
 #: Standard deviations up to which a branch counts as similar to its siblings.
 SIMILAR = 2.0
-#: The purity of a template is (bad + 1) / (labelled + 2).
+#: The purity of a template is (bad + 2 x expected) / (labelled + 2); without any
+#: labels on the host, 0.5 is expected.
 MIN_PURITY = 0.8
 
 
@@ -74,6 +77,32 @@ def path_templates(urls: DataFrame) -> DataFrame:
                         F.array_join(above, "/").alias("parent"))
 
 
+def expected_purity(leaves: DataFrame) -> DataFrame:
+    """(host, template, expected): the share of bad labels that the branches beside a template suggest.
+
+    ``leaves`` has ``labelled`` and ``bad`` URLs per host and template. At each level
+    the expected share becomes (bad branches + 2 x expected) / (branches + 2), over the
+    labelled branches beside the template's own; a partly bad branch counts in part.
+    """
+    nodes = F.aggregate(F.split("template", "/"), F.array(F.lit(0).cast("long")), lambda found, step: F.concat(
+        found, F.array(F.xxhash64(F.element_at(found, -1), step))))
+    steps = (leaves.withColumn("nodes", nodes)
+             .select("host", "template", "labelled", "bad", "nodes", F.posexplode("nodes").alias("level", "node"))
+             .where("level > 0").withColumn("above", F.element_at("nodes", F.col("level"))).drop("nodes"))
+    steps = staged(steps, "template-steps")
+    branches = staged(steps.where("labelled > 0").groupBy("host", "above", "node")
+                      .agg((F.sum("bad") / F.sum("labelled")).alias("share")), "labelled-branches")
+    levels = staged(branches.groupBy("host", "above").agg(
+        F.count("share").alias("branches"), F.sum("share").alias("shares")), "labelled-levels")
+    beside = (steps.join(levels, ["host", "above"]).join(branches, ["host", "above", "node"], "left")
+              .select("host", "template", F.struct(
+                  "level", (F.col("branches") - F.col("share").isNotNull().cast("int")).alias("branches"),
+                  (F.col("shares") - F.coalesce("share", F.lit(0.0))).alias("shares")).alias("beside")))
+    return beside.groupBy("host", "template").agg(F.aggregate(
+        F.sort_array(F.collect_list("beside")), F.lit(0.5),
+        lambda expected, at: (at["shares"] + 2 * expected) / (at["branches"] + 2)).alias("expected"))
+
+
 def template_verdicts(urls: DataFrame) -> DataFrame:
     """(host, path, template, purity) for rows of ``host``, ``path`` and ``bad``.
 
@@ -93,10 +122,13 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
     merged = staged(leaves.join(pooled, ["host", "parent"])
                     .withColumn("branch", F.when(similar, F.col("parent")).otherwise(F.col("template")))
                     .withColumn("merged", similar), "merged-branches")
-    purity = staged(merged.groupBy("host", "branch", "merged").agg(
-        ((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("purity")), "purities")
-    verdicts = staged(merged.join(purity, ["host", "branch", "merged"]).select("host", "template", "purity"),
-                      "template-purities")
+    counts = staged(merged.groupBy("host", "branch", "merged").agg(
+        F.sum("bad").alias("all_bad"), F.sum("labelled").alias("all_labelled")), "branch-counts")
+    expected = staged(expected_purity(leaves), "expected-purities")
+    purity = (F.col("all_bad") + 2 * F.coalesce("expected", F.lit(0.5))) / (F.col("all_labelled") + 2)
+    verdicts = staged(merged.join(counts, ["host", "branch", "merged"])
+                      .join(expected, ["host", "template"], "left")
+                      .select("host", "template", purity.alias("purity")), "template-purities")
     return placed.join(verdicts, ["host", "template"]).select("host", "path", "template", "purity")
 
 

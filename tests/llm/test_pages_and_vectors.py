@@ -38,6 +38,28 @@ def test_templates_learn_from_labels(spark):
     assert found["/about"]["purity"] == 0.5
 
 
+def test_templates_expect_what_the_branches_beside_them_show(spark):
+    random = np.random.default_rng(3)
+    leaves = {("/".join(["", *random.choice(["a", "b", "c", "*"], random.integers(1, 5))])): (
+        int(labelled), int(random.integers(labelled + 1))) for labelled in random.choice([0, 0, 1, 4], 60)}
+    def share(start):
+        """Share of bad labels below a beginning of steps, None without labels."""
+        below = [n for path, n in leaves.items() if path.split("/")[:len(start)] == start]
+        return sum(bad for _, bad in below) / sum(n for n, _ in below) if any(n for n, _ in below) else None
+    def expected(steps):
+        value = 0.5
+        for level in range(len(steps)):
+            others = {path.split("/")[level] for path in leaves if path.split("/")[:level] == steps[:level]
+                      and len(path.split("/")) > level} - {steps[level]}
+            shares = [s for s in (share([*steps[:level], other]) for other in others) if s is not None]
+            value = (sum(shares) + 2 * value) / (len(shares) + 2)
+        return value
+    rows = [(host, path, *(counts if host == "h" else (0, 0))) for host in "hi" for path, counts in leaves.items()]
+    found = {(r["host"], r["template"]): r["expected"] for r in url_filters.expected_purity(spark.createDataFrame(
+        rows, "host string, template string, labelled long, bad long")).collect()}
+    assert found == {("h", path): pytest.approx(expected(path.split("/"))) for path in leaves}
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 10)  # so that a bucket has several blocks
     random = np.random.default_rng(5)
