@@ -1,14 +1,15 @@
 """Near-duplicate vectors by random-hyperplane hashing with exact verification.
 
 The side of a random hyperplane on which a vector lies is one bit; two vectors
-at an angle t agree in a bit with probability 1 - t/pi. ``BITS`` bits make the
-key of a hash table, and there are ``TABLES`` tables. At a cosine of exactly
-0.98 two vectors agree in a whole key with probability 0.27 and miss each other
-in all tables with probability below one in a million; above 0.98 more rarely.
+at an angle t agree in a bit with probability 1 - t/pi. The key of a hash table has
+as many bits as it takes to number the vectors, so buckets do not fill up with
+vectors that meet by chance as a table grows. There are as many hash tables as keep
+the probability of missing a pair at the limit, in all of them, below ``MAX_MISSED``.
 
 Vectors that share a bucket are compared exactly, in blocks: a bucket with many
 members is cut into blocks of about ``BLOCK`` vectors, and every two blocks are
-one task's group, so that no group grows with the bucket. A block pair gives
+one unit of work, so that none grows with the bucket; small buckets are compared
+many at a time. A block pair gives
 back counts of links and one link to a representative per vector, not all
 pairs. A pair that meets in several tables counts in the first of them alone.
 
@@ -17,6 +18,7 @@ Equal vectors take part as one, with their number as weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,60 +30,93 @@ from podium.llm.staging import staged
 from podium.operators.graph import connected_components
 
 MIN_COSINE = 0.98
-BITS = 20
-TABLES = 48
+MIN_BITS = 20
+MAX_MISSED = 1e-6
 BLOCK = 1000
 SEED = 17
 
 
-def hyperplane_keys(vectors: np.ndarray, bits: int = BITS, tables: int = TABLES) -> np.ndarray:
+def key_sizes(vectors: int, min_cosine: float) -> tuple[int, int]:
+    """(bits of a key, number of hash tables) for so many vectors."""
+    bits = min(max(MIN_BITS, vectors.bit_length()), 62)
+    met = (1 - math.acos(min(min_cosine, 1.0)) / math.pi) ** bits
+    return bits, 1 if met == 1 else math.ceil(math.log(MAX_MISSED) / math.log1p(-met))
+
+
+def hyperplane_keys(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """One row of ``tables`` integer keys per row of ``vectors``."""
     planes = np.random.default_rng(SEED).standard_normal((vectors.shape[1], tables * bits))
     sides = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
     return sides @ (1 << np.arange(bits, dtype=np.int64))
 
 
-def _keys(vector: Column) -> Column:
-    @F.pandas_udf("array<int>")
+def _keys(vector: Column, bits: int, tables: int) -> Column:
+    @F.pandas_udf("array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             out = pd.Series([None] * len(batch), dtype=object)
             for _, same in batch.groupby(batch.map(len)):
-                found = hyperplane_keys(np.stack(same.to_numpy()).astype(np.float64))
-                for at, row in zip(same.index, found.astype(np.int32)):
-                    out[at] = row
+                for start in range(0, len(same), BLOCK):
+                    part = same.iloc[start:start + BLOCK]
+                    found = hyperplane_keys(np.stack(part.to_numpy()).astype(np.float64), bits, tables)
+                    for at, row in zip(part.index, found):
+                        out[at] = row
             yield out
 
     return keys(vector)
 
 
+def compare_equal_blocks(rows: pd.DataFrame, unit: np.ndarray, keys: np.ndarray, at: np.ndarray,
+                         min_cosine: float) -> pd.DataFrame:
+    """Links within each of several buckets of one size; row k of ``at`` has the places of bucket k's members."""
+    def column(name: str) -> np.ndarray:
+        return rows[name].to_numpy()[at]
+
+    near = unit[at] @ unit[at].transpose(0, 2, 1) >= min_cosine
+    members = np.arange(at.shape[1])
+    near[:, members, members] = False
+    block, whole = column("block"), column("low")[:, 0] == column("high")[:, 0]
+    near &= (block[:, :, None] != block[:, None, :]) | whole[:, None, None]
+    some = near.any(axis=(1, 2))
+    at, near = at[some], near[some]
+    if not len(at):
+        return pd.DataFrame({"id": [], "links": [], "near_id": []}, dtype="int64")
+    table = column("t")[:, 0]
+    for earlier in range(table.max()):
+        key = keys[at, earlier]
+        near &= (key[:, :, None] != key[:, None, :]) | (table <= earlier)[:, None, None]
+    links = np.where(near, column("copies")[:, None, :], 0).sum(axis=2)
+    label = np.tile(members, (len(at), 1))
+    while True:
+        lower = np.minimum(label, np.where(near, label[:, None, :], len(members)).min(axis=2))
+        if (lower == label).all():
+            break
+        label = lower
+    ids, linked = column("id"), near.any(axis=2)
+    return pd.DataFrame({"id": ids[linked], "links": links[linked],
+                         "near_id": np.take_along_axis(ids, label, axis=1)[linked]})
+
+
 def compare_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links within one block, or between two blocks, of a bucket.
+    """Links within blocks, or between two blocks, of any number of buckets.
 
     Returns (id, links, near_id) for every vector with a link found here first:
     the number of rows it links with, and the smallest id of its group here.
     """
-    rows = rows.sort_values("id", ignore_index=True)
-    ids, table, block = rows["id"].to_numpy(), int(rows["t"].iloc[0]), rows["block"].to_numpy()
-    vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = unit @ unit.T >= min_cosine
-    np.fill_diagonal(near, False)
-    if rows["low"].iloc[0] != rows["high"].iloc[0]:
-        near &= block[:, None] != block[None, :]
-    if near.any():
-        keys = np.stack(rows["keys"].to_numpy())
-        for earlier in range(table):
-            near &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
-    links = near @ rows["copies"].to_numpy()
-    label = np.arange(len(ids))
-    while True:
-        lower = np.minimum(label, np.where(near, label[None, :], len(ids)).min(axis=1))
-        if (lower == label).all():
-            break
-        label = lower
-    linked = near.any(axis=1)
-    return pd.DataFrame({"id": ids[linked], "links": links[linked], "near_id": ids[label[linked]]})
+    found = []
+    for _, same in rows.groupby("dims"):
+        same = same.assign(bucket=same.groupby(["label", "t", "key", "low", "high"]).ngroup())
+        same = same.sort_values(["bucket", "id"], ignore_index=True)
+        vectors = np.stack(same["vector"].to_numpy()).astype(np.float64)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        keys = np.stack(same["keys"].to_numpy())
+        _, starts, sizes = np.unique(same["bucket"], return_index=True, return_counts=True)
+        for size in np.unique(sizes[sizes > 1]):
+            alike = starts[sizes == size][:, None] + np.arange(size)
+            step = max(1, BLOCK * BLOCK // (size * max(size, unit.shape[1])))
+            found += [compare_equal_blocks(same, unit, keys, alike[k:k + step], min_cosine)
+                      for k in range(0, len(alike), step)]
+    return pd.concat(found) if found else pd.DataFrame({"id": [], "links": [], "near_id": []}, dtype="int64")
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -106,7 +141,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     distinct = staged(rows.join(groups, (rows["vec_id"] == groups["id"]) & (rows["d1"] == groups["d1"]))
                       .dropDuplicates(["id"])
                       .select("id", "label", "copies", F.col("embedding").alias("vector"))
-                      .withColumn("keys", _keys(F.col("vector"))), "distinct-vectors")
+                      .withColumn("keys", _keys(F.col("vector"), *key_sizes(groups.count(), min_cosine))),
+                      "distinct-vectors")
 
     bucket = ["label", "dims", "t", "key"]
     members = distinct.select("id", "label", F.size("vector").alias("dims"),
@@ -120,8 +156,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("id", *bucket, "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
+    compared = shared.agg(F.sum(F.col("members") * blocks)).first()[0] or 0
     found = (placed.join(distinct.drop("label"), "id")
-             .groupBy(*bucket, "low", "high")
+             .groupBy(F.pmod(F.xxhash64(*bucket, "low", "high"), F.lit(compared // BLOCK + 1)))
              .applyInPandas(lambda part: compare_blocks(part, min_cosine),
                             "id long, links long, near_id long"))
     found = staged(found, "vector-links")

@@ -60,6 +60,16 @@ def test_templates_expect_what_the_branches_beside_them_show(spark):
     assert found == {("h", path): pytest.approx(expected(path.split("/"))) for path in leaves}
 
 
+def test_near_pairs_meet_in_some_hash_table():
+    assert vector_dedup.key_sizes(1000, 0.98)[0] == 20 and vector_dedup.key_sizes(10 ** 10, 0.98)[0] == 34
+    bits, tables = vector_dedup.key_sizes(2 ** 23, 0.98)
+    random = np.random.default_rng(11)
+    first, other = np.linalg.qr(random.standard_normal((500, 32, 2)))[0].transpose(2, 0, 1)
+    second = 0.98 * first + math.sqrt(1 - 0.98 ** 2) * other
+    keys = [vector_dedup.hyperplane_keys(side, bits, tables) for side in (first, second)]
+    assert (keys[0] == keys[1]).any(axis=1).all()
+
+
 def test_near_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 10)  # so that a bucket has several blocks
     random = np.random.default_rng(5)
