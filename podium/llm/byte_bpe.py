@@ -29,6 +29,8 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries a cache holds before it starts anew, which bounds a worker's memory.
 CACHE_ENTRIES = 600_000
+#: Longer chunks, such as encoded files, hardly come again and are not remembered.
+CACHED_CHARS = 100
 IDS_AT_ONCE = 100_000
 #: Bytes of a piece after which tokens are written before its end.
 LONG_PIECE = 1_000
@@ -191,9 +193,10 @@ class _Chunks(dict):
             found = struct.pack(f"<{len(ids)}I", *ids)
         else:
             found = b"".join(map(self.__getitem__, pieces))
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        self[chunk] = found
+        if len(chunk) <= CACHED_CHARS:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[chunk] = found
         return found
 
 

@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.byte_bpe import SPLIT_PATTERN, text_chunks, token_ranks
+from podium.llm.byte_bpe import CACHED_CHARS, SPLIT_PATTERN, text_chunks, token_ranks
 from podium.llm.staging import staged
 
 SEQUENCE_TOKENS = 1024
@@ -43,10 +43,12 @@ class KnownChunks(dict):
                                         special_tokens={}).encode_ordinary
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
         ids = self.encode(chunk)
-        self[chunk] = found = struct.pack(f"<{len(ids)}I", *ids)
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(chunk) <= CACHED_CHARS:
+            if len(self) >= CACHE_ENTRIES:
+                self.clear()
+            self[chunk] = found
         return found
 
 

@@ -181,9 +181,10 @@ def keep_first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each group of near copies: that with the smallest id.
 
-    Every column stays as it is. Rows that repeat a kept id stay repeated, and
-    rows without an id stay if no document with an id has their fingerprint. The
-    kept ids grow with the documents, so they are never broadcast.
+    Every column stays as it is. Rows that repeat a kept id stay repeated. Rows
+    without an id cannot be told apart: all of them stay if one has a fingerprint
+    that no document with an id has, else none. The kept ids grow with the
+    documents, so they are never broadcast.
     """
     groups = simhash_components(docs, shingle_words, max_distance)
     kept = staged(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(),
