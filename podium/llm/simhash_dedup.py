@@ -122,7 +122,8 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 
     ``fingerprints`` has one row per fingerprint, in the column
     ``fingerprint``. There are two ``segments`` or more. A pair can appear once
-    for each segment it agrees in.
+    for each segment it agrees in. Spark takes exploded rows for as small as the
+    rows they come from, so the join is told to shuffle and never to broadcast them.
     """
     width = 64 // segments
     masks = F.array(*[F.struct(F.lit(m).cast("long").alias("mask"), F.lit(low).cast("long").alias("low"))
@@ -138,7 +139,7 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
                       F.col("value").bitwiseXOR(F.col("m.mask")).alias("key"),
                       (F.col("m.mask") == 0).alias("same")))
     apart = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
-    met = probes.join(stored, (probes["segment"] == stored["segment"])
+    met = probes.join(stored.hint("merge"), (probes["segment"] == stored["segment"])
                       & (probes["key"] == stored["key"])
                       & (apart <= max_distance) & (apart > 0)
                       & (~F.col("same") | (F.col("x") < F.col("y"))))

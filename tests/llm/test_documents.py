@@ -107,6 +107,12 @@ def test_near_fingerprints_misses_no_pair(spark, segments):
     assert {frozenset(p) for p in pairs} == expected
 
 
+def test_looked_up_fingerprints_are_never_broadcast(spark):
+    pairs = simhash_dedup.near_fingerprints(spark.range(5).select(F.xxhash64("id").alias("fingerprint")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_passages_within_long_sentences_are_found():
     random = np.random.default_rng(5)
     draw = lambda count: " ".join(f"w{k}" for k in random.integers(0, 10 ** 9, count))
