@@ -40,6 +40,12 @@ def test_every_near_pair_is_found(spark):
     assert set(rows) == expected and len(rows) == len(expected)
 
 
+def test_keys_of_shortened_texts_are_never_broadcast(spark):
+    texts = spark.range(5).selectExpr("concat('name ', id) AS l", "concat('mane ', id) AS r")
+    plan = near_pairs(texts, texts, "l", "r")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_late_names_and_their_nearest_athletes(spark):
     athletes = spark.createDataFrame(
         [(1, "Zoë Lind"), (2, "Maria Holm"), (3, "maria  holm "), (4, "Marja Holm"), (5, "Ada Berg"), (5, "Ada Berk"),
