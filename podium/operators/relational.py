@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 #: Largest dimension broadcast to every task: rows and bytes of string data.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+#: Most rows of one part where a model keeps its training rows in memory.
+ROWS_PER_PART = 500_000
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,15 @@ def broadcast_all_bounded(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return [F.broadcast(df) if c.within else df for df, c in zip(dfs, checks)]
 
 
+def in_even_parts(df: DataFrame, rows: int, most: int = ROWS_PER_PART) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt evenly into parts of about ``most`` rows at the most.
+
+    Parquet files can hold very many repetitive rows in few bytes, so a scan task,
+    which is cut by bytes, can hold far more in memory than its files suggest.
+    """
+    return df if rows <= most else df.repartition(-(-rows // most))
+
+
 def union_positional(*dfs: DataFrame) -> DataFrame:
     """UNION ALL by column position; names come from the first input."""
     if not dfs:

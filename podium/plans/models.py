@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.relational import broadcast_if_bounded
+from podium.operators.relational import broadcast_if_bounded, in_even_parts
 from podium.session import work_dir
 from podium.sources.sinks import stage
 
@@ -58,6 +58,14 @@ class FittedModel:
     held_out_auc: float | None
 
 
+def fit_in_parts(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline whose last stage, the regression, keeps the rows in memory in even parts."""
+    *preparing, regression = pipeline.getStages()
+    prepared = Pipeline(stages=preparing).fit(train)
+    inputs = prepared.transform(in_even_parts(train, train.count()))
+    return PipelineModel([*prepared.stages, regression.fit(inputs)])
+
+
 def scoring_model(model: PipelineModel, rows: DataFrame) -> PipelineModel:
     """The fitted pipeline as saved and loaded again, to score ``rows``.
 
@@ -117,7 +125,7 @@ def fit_medal_model(entries: DataFrame, held_out: float = 0.2, seed: int = 11,
     if staging:
         rows = stage(rows, staging)
     train, test = rows.randomSplit([1.0 - held_out, held_out], seed) if held_out > 0 else (rows, None)
-    model = medal_pipeline().fit(train)
+    model = fit_in_parts(medal_pipeline(), train)
     auc = None
     if test is not None:
         evaluator = BinaryClassificationEvaluator(labelCol="won", rawPredictionCol="rawPrediction")
@@ -180,7 +188,7 @@ def fit_gender_model(features: DataFrame, held_out: float = 0.2, seed: int = 11)
              .withColumn("female", (F.col("gender") == "F").cast("double")))
     train, test = (known.randomSplit([1.0 - held_out, held_out], seed) if held_out > 0
                    else (known, None))
-    model = gender_pipeline().fit(train)
+    model = fit_in_parts(gender_pipeline(), train)
     auc = None
     if test is not None:
         evaluator = BinaryClassificationEvaluator(labelCol="female", rawPredictionCol="rawPrediction")

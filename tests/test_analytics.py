@@ -12,6 +12,7 @@ from conftest import data_dir
 from podium import jobs
 from podium.functions.expressions import edition_label
 from podium.operators.graph import membership_components
+from podium.operators.relational import in_even_parts
 from podium.plans import careers, explore, ingest, models
 from podium.sources.tables import SourceTables
 
@@ -162,3 +163,19 @@ def test_long_chains_converge_in_few_rounds(spark):
     df = spark.createDataFrame(edges, "m long, g string")
     got = membership_components(df, "m", "g", max_rounds=12)
     assert {r["component"] for r in got.collect()} == {0}
+
+
+def test_rows_are_dealt_into_even_parts(spark):
+    dealt = in_even_parts(spark.range(0, 100, 1, 1), 100, most=30)
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 100 and max(sizes) <= 30
+
+
+def test_models_keep_their_training_rows_in_even_parts(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(models, "in_even_parts", lambda df, rows: asked.append(rows) or df)
+    rows = spark.range(40).selectExpr("160.0 + id AS height", "60.0 + id % 7 AS weight", "1.0 AS entries",
+                                      "id % 2.0 AS womens_share", "0.0 AS mens_share", "id % 2.0D AS female")
+    rows = rows.select(*[F.col(name).cast("double") for name in rows.columns])
+    models.fit_in_parts(models.gender_pipeline(), rows)
+    assert asked == [40]
