@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.relational import in_even_parts
+
 
 def athlete_programmes(results: DataFrame, games: DataFrame, competitions: DataFrame) -> DataFrame:
     """(events): the distinct events of one athlete at the Games of one season and year."""
@@ -24,7 +26,8 @@ def events_entered_together(programmes: DataFrame, one_in: int = 10_000) -> Data
     """
     total = programmes.count()
     least = max(2, -(-total // one_in))
-    found = FPGrowth(itemsCol="events", minSupport=min(1.0, (least - 0.5) / max(total, 1))).fit(programmes).freqItemsets
+    growth = FPGrowth(itemsCol="events", minSupport=min(1.0, (least - 0.5) / max(total, 1)))
+    found = growth.fit(in_even_parts(programmes, total)).freqItemsets
     share = F.col("freq") / F.lit(float(max(total, 1)))
     single = found.where("size(items) = 1").select(F.col("items")[0].alias("event"), share.alias("share"))
     sets = found.where("size(items) > 1").select(F.array_sort("items").alias("items"), "freq")

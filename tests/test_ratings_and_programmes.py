@@ -90,3 +90,11 @@ def test_sketches_stay_close_and_are_only_added(spark, tmp_path):
     for first_year, last_year, estimate in spans:
         exact = len(set().union(*(names[year] for year in names if first_year <= year <= last_year)))
         assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_programmes_are_searched_in_even_parts(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(timetable, "in_even_parts", lambda df, rows: asked.append(rows) or df)
+    programmes = spark.createDataFrame([(["a", "b"],), (["a", "b"],), (["c"],)], "events array<string>")
+    found = timetable.events_entered_together(programmes).collect()
+    assert asked == [3] and [(r["events"], r["programmes"]) for r in found] == [("a + b", 2)]
