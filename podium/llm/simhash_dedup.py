@@ -147,16 +147,20 @@ def near_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 
 
 def fingerprint_groups(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(fingerprint, component_id) for the different fingerprints in rows of ``doc_id`` and ``fingerprint``."""
+    """(fingerprint, component_id) for the different fingerprints in rows of ``doc_id`` and ``fingerprint``.
+
+    Every table here grows with the documents, and its files are many times smaller
+    than its rows in memory, so no join may broadcast one.
+    """
     distinct = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                       "distinct-fingerprints")
     ids = distinct.where("first_id IS NOT NULL")
     pairs = near_fingerprints(ids.select("fingerprint"), max_distance)
-    links = (pairs.join(ids.select(F.col("fingerprint").alias("x"), F.col("first_id").alias("a")), "x")
-             .join(ids.select(F.col("fingerprint").alias("y"), F.col("first_id").alias("b")), "y")
+    links = (pairs.join(ids.select(F.col("fingerprint").alias("x"), F.col("first_id").alias("a")).hint("merge"), "x")
+             .join(ids.select(F.col("fingerprint").alias("y"), F.col("first_id").alias("b")).hint("merge"), "y")
              .select("a", "b"))
     linked = connected_components(links, "a", "b")
-    return staged(distinct.join(linked, distinct["first_id"] == linked["node"], "left")
+    return staged(distinct.join(linked.hint("merge"), distinct["first_id"] == linked["node"], "left")
                   .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")),
                   "fingerprint-groups")
 
@@ -175,7 +179,7 @@ def simhash_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     rows = staged(docs.select("doc_id", fingerprint(F.col("text"), shingle_words)
                               .alias("fingerprint")), "fingerprints")
     groups = fingerprint_groups(rows, max_distance)
-    return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

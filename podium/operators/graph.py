@@ -12,7 +12,8 @@ equi-joins against tables with one row per node. Every intermediate table is
 written to a folder of this run under the shared checkpoint root and read back:
 a lost executor never replays more than one round, and both sides of each join
 start from a shuffle of their own, which lets adaptive execution split a node
-that holds a large share of all rows.
+that holds a large share of all rows. Tables with one row per node grow with the
+graph and are never broadcast, however small their files.
 """
 
 from __future__ import annotations
@@ -47,12 +48,12 @@ def connected_components(edges: DataFrame, source: str, target: str,
         if labels is None:
             labels = merged.select(F.col("old").alias("node"), F.col("new").alias("label"))
         else:
-            labels = stage(labels.join(merged, labels["label"] == merged["old"], "left")
+            labels = stage(labels.join(merged.hint("merge"), labels["label"] == merged["old"], "left")
                            .select("node", F.coalesce("new", "label").alias("label")),
                            f"{run}/labels-{n}")
         left = merged.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
         right = merged.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
-        links = stage(links.join(left, "a").join(right, "b").where("new_a <> new_b")
+        links = stage(links.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where("new_a <> new_b")
                       .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(),
                       f"{run}/links-{n + 1}")
         if links.isEmpty():
@@ -61,7 +62,7 @@ def connected_components(edges: DataFrame, source: str, target: str,
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     smallest = stage(labels.groupBy("label").agg(F.min("node").alias("component")),
                      f"{run}/smallest")
-    return labels.join(smallest, "label").select("node", "component")
+    return labels.join(smallest.hint("merge"), "label").select("node", "component")
 
 
 def membership_components(memberships: DataFrame, member: str, group: str,

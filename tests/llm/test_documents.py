@@ -113,6 +113,12 @@ def test_looked_up_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_near_copies_are_never_broadcast(spark):
+    docs = spark.createDataFrame([(n, f"one text of some words {n // 2}") for n in range(6)], "doc_id long, text string")
+    plan = simhash_dedup.simhash_components(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_passages_within_long_sentences_are_found():
     random = np.random.default_rng(5)
     draw = lambda count: " ".join(f"w{k}" for k in random.integers(0, 10 ** 9, count))
