@@ -208,18 +208,21 @@ def replace_editions(spark: SparkSession, source_dir: Source, out_dir: str | Non
     The store is built from the raw tables only where there is no complete one, so
     years that earlier batches replaced keep their rows.
     """
-    e = ingest.Entries(_raw_tables(spark, source_dir))
-    store = _entries_store(spark, _out(spark, "entries_by_year", out_dir, source_dir), e.published)
+    t = _raw_tables(spark, source_dir)
+    e = ingest.Entries(t)
+    store = _entries_store(spark, _out(spark, "entries_by_year", out_dir, source_dir),
+                           lambda: e.of(t.results, by_year=True))
     return ingest.replace_editions(spark, store, e.late())
 
 
 def _entries_store(spark: SparkSession, root: str, first: Callable[[], DataFrame]) -> str:
     """The folder of a store of entries by year, filled with ``first`` where that was not done to the end.
 
+    The entries that ``first`` builds are clustered by year.
     The table ``complete`` is written beside the store once all years are there.
     """
     if not sinks.is_written(spark, f"{root}/complete"):
-        ingest.store_entries_by_year(first(), f"{root}/entries")
+        ingest.store_entries_by_year(first(), f"{root}/entries", clustered=True)
         sinks.publish(spark.range(1), f"{root}/complete")
     return f"{root}/entries"
 
@@ -233,7 +236,7 @@ def refresh_published_entries(spark: SparkSession, source_dir: Source, since: da
     t = _raw_tables(spark, source_dir)
     earlier = t.results.where(~F.coalesce(F.col("recorded_at") >= F.lit(since), F.lit(False)))
     store = _entries_store(spark, _out(spark, "refreshed_entries", out_dir, source_dir),
-                           lambda: ingest.Entries(t).of(earlier))
+                           lambda: ingest.Entries(t).of(earlier, by_year=True))
     return ingest.refresh_entries(t, store, since)
 
 

@@ -12,10 +12,11 @@ The reports read ``entries`` plus the later editions, which arrive already flat
 Join plan of the star join: the five lookup tables are small and fixed (tens to
 about a thousand rows), so Spark broadcasts each by its size and they are
 joined map-side without moving the fact rows. Only the athletes join shuffles,
-because athletes grow with the results. It runs last, after every broadcast
-join, so that a report's filter on year, committee, sport or event (which
-Catalyst pushes into the lookup side) has already dropped the fact rows it does
-not need before anything crosses the network. Adaptive execution splits the
+because athletes grow with the results. It runs while the fact rows still hold
+short ids; the names of cities, sports and events, many times as long, are joined
+after it and never cross the network. The committee code is as short as its id and
+is joined first, so that a report's filter on it drops rows before the shuffle; a
+report's year and medal filter the scan itself. Adaptive execution splits the
 partitions of athletes with many entries.
 """
 
@@ -87,31 +88,36 @@ def noc_table(noc_regions: DataFrame, substring: bool = False) -> DataFrame:
 # Entries -------------------------------------------------------------------
 
 def star_join(results: DataFrame, athletes: DataFrame, games: DataFrame, cities: DataFrame,
-              sports: DataFrame, teams: DataFrame, competitions: DataFrame) -> DataFrame:
+              sports: DataFrame, teams: DataFrame, competitions: DataFrame,
+              by_year: bool = False) -> DataFrame:
     """Inner join of results to all six lookups, keeping every column reports may need.
 
     Orphan results drop out; a lookup key listed twice multiplies its rows.
     Output columns: the result ids, medal, age, recorded_at, year, season,
     city, sport, raw team code, event, name, gender, height, weight. Each lookup
     is joined straight from its files, whose size tells Spark whether to
-    broadcast it.
+    broadcast it. With ``by_year`` the rows are clustered by year for a write,
+    also while they are short.
     """
-    return (results
-            .join(games.select("game_id", "year", "season", "city_id"), "game_id")
+    joined = (results
+              .join(teams.select("team_id", F.col("noc").alias("team_noc")), "team_id")
+              .join(athletes.select(F.col("id").alias("athlete_id"), "name", "gender",
+                                    "height", "weight"), "athlete_id")
+              .join(games.select("game_id", "year", "season", "city_id"), "game_id"))
+    if by_year:
+        joined = sinks.clustered_for(joined, ["year"])
+    return (joined
             .join(cities.select("city_id", "city"), "city_id").drop("city_id")
             .join(sports.select("sport_id", "sport"), "sport_id")
-            .join(teams.select("team_id", F.col("noc").alias("team_noc")), "team_id")
-            .join(competitions.select("event_id", "event"), "event_id")
-            .join(athletes.select(F.col("id").alias("athlete_id"), "name", "gender",
-                                  "height", "weight"), "athlete_id"))
+            .join(competitions.select("event_id", "event"), "event_id"))
 
 
 def entries_table(results: DataFrame, athletes: DataFrame, games: DataFrame,
                   cities: DataFrame, sports: DataFrame, teams: DataFrame,
                   competitions: DataFrame, substring: bool = False,
-                  keep_season: bool = False) -> DataFrame:
+                  keep_season: bool = False, by_year: bool = False) -> DataFrame:
     """The published entries: star join, ten columns, committee code recoded."""
-    joined = star_join(results, athletes, games, cities, sports, teams, competitions)
+    joined = star_join(results, athletes, games, cities, sports, teams, competitions, by_year)
     cols = [F.col(c) for c in ENTRY_COLUMNS if c != "noc"]
     cols.insert(3, recode("team_noc", substring).alias("noc"))
     if keep_season:
@@ -218,11 +224,11 @@ class Entries:
             return stored
         return self.of(self._results(), keep_season)
 
-    def of(self, results: DataFrame, keep_season: bool = False) -> DataFrame:
-        """The published entries of some results."""
+    def of(self, results: DataFrame, keep_season: bool = False, by_year: bool = False) -> DataFrame:
+        """The published entries of some results, clustered by year for a write if asked."""
         t = self.tables
         return entries_table(results, t.athletes, t.games, t.cities, t.sports, t.teams,
-                             t.competitions, keep_season=keep_season)
+                             t.competitions, keep_season=keep_season, by_year=by_year)
 
     def late(self, strict: bool = False, recode_codes: bool = False) -> DataFrame:
         late = self.tables.late_entries
@@ -276,7 +282,8 @@ def publish_tables(tables: SourceTables, out_root: str,
     counts = [
         ("games", sinks.publish_counted(games_table(tables.games, tables.cities), paths.games)),
         ("nocs", sinks.publish_counted(noc_table(tables.noc_regions), paths.nocs)),
-        ("entries", sinks.publish_counted(Entries(tables).published(), paths.entries, partition)),
+        ("entries", sinks.publish_counted(Entries(tables).of(tables.results, by_year=partition_entries_by_year),
+                                          paths.entries, partition, clustered=True)),
     ]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
@@ -309,15 +316,15 @@ def refresh_entries(tables: SourceTables, store: str, since: datetime) -> DataFr
     games = tables.games.where(F.col("year").isin(list(added))).select("game_id").distinct().collect()
     concerned = tables.results.where(F.col("game_id").isin([row["game_id"] for row in games]))
     if added:
-        sinks.replace_partitions(Entries(tables).of(concerned), store, ["year"])
+        sinks.replace_partitions(Entries(tables).of(concerned, by_year=True), store, ["year"], clustered=True)
     stored = read_published_entries(spark, store).where(F.col("year").isin(list(added)))
     rows = [(year, total - added[year], added[year]) for year, total in stored.groupBy("year").count().collect()]
     return spark.createDataFrame(rows, "year int, rows_before bigint, rows_added bigint")
 
 
-def store_entries_by_year(entries: DataFrame, store: str) -> None:
-    """(Re)write the whole entries table partitioned by year."""
-    sinks.write_parquet_overwrite(entries.select(*ENTRY_COLUMNS), store, ["year"])
+def store_entries_by_year(entries: DataFrame, store: str, clustered: bool = False) -> None:
+    """(Re)write the whole entries table partitioned by year; ``clustered`` entries are clustered by it already."""
+    sinks.write_parquet_overwrite(entries.select(*ENTRY_COLUMNS), store, ["year"], clustered)
 
 
 def write_bucketed_entries(spark: SparkSession, entries: DataFrame, location: str,

@@ -25,15 +25,17 @@ from pyspark.sql.types import StructType
 VERSIONS = 3
 
 
-def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
+            clustered: bool = False) -> DataFrame:
     """Replace the published table at ``path`` by the rows of ``df``, and return it.
 
+    ``clustered`` rows are clustered by the partition columns already.
     The rows may come from the table itself. One job at a time may publish a table.
     """
     latest = _latest(df.sparkSession, path)
     number = latest[0] + 1 if latest else 0
     folder = _version_folder(path, number)
-    write_parquet_overwrite(df, f"{folder}/rows", partition_by)
+    write_parquet_overwrite(df, f"{folder}/rows", partition_by, clustered)
     marker = df.sparkSession.range(number, number + 1, 1, 1).select(
         F.col("id").alias("number"), F.lit(df.schema.json()).alias("columns"))
     marker.write.mode("overwrite").parquet(f"{folder}/complete")
@@ -94,9 +96,9 @@ def clustered_for(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_parquet_overwrite(df: DataFrame, path: str,
-                            partition_by: list[str] | None = None) -> None:
+                            partition_by: list[str] | None = None, clustered: bool = False) -> None:
     """Full refresh of a Parquet table (all partitions replaced)."""
-    if partition_by:
+    if partition_by and not clustered:
         df = clustered_for(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -104,13 +106,14 @@ def write_parquet_overwrite(df: DataFrame, path: str,
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], clustered: bool = False) -> None:
     """Replace only the partitions present in ``df``; others keep their rows.
 
     Re-running with the same batch rewrites the same partitions with the same
     rows, so the refresh is idempotent.
     """
-    (clustered_for(df, partition_by).write.mode("overwrite")
+    df = df if clustered else clustered_for(df, partition_by)
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
@@ -130,13 +133,14 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
     writer.saveAsTable(table)
 
 
-def publish_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+def publish_counted(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    clustered: bool = False) -> int:
     """:func:`publish`, returning the number of rows written.
 
     The number comes from the footers of the written files, so it is right even
     if tasks ran again after a lost executor.
     """
-    return publish(df, path, partition_by).count()
+    return publish(df, path, partition_by, clustered).count()
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

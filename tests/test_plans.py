@@ -7,6 +7,8 @@ import pytest
 from conftest import data_dir
 from podium import jobs
 from podium.operators.relational import probe_size
+from podium.plans.ingest import Entries
+from podium.sources.tables import SourceTables
 
 
 def plan_of(df) -> str:
@@ -93,3 +95,11 @@ def test_plans_have_no_products_and_no_python(spark, folder, name):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+def test_names_of_events_are_joined_after_all_shuffles_of_entries(spark, folder):
+    tables = SourceTables(spark, folder)
+    plan = plan_of(Entries(tables).of(tables.results, by_year=True))
+    assert plan.index("competitions.parquet") > plan.index("REBALANCE_PARTITIONS_BY_COL") > plan.index("BroadcastHashJoin")
+    below = plan[plan.index("REBALANCE_PARTITIONS_BY_COL"):plan.index("athletes.parquet")]
+    assert "SortMergeJoin" in below and "event#" not in below and "sport#" not in below
