@@ -225,9 +225,14 @@ class Entries:
         return self.of(self._results(), keep_season)
 
     def of(self, results: DataFrame, keep_season: bool = False, by_year: bool = False) -> DataFrame:
-        """The published entries of some results, clustered by year for a write if asked."""
+        """The published entries of some results, clustered by year for a write if asked.
+
+        All athletes are never broadcast: their files are small for what they need
+        in memory. One year has few results, so there Spark decides.
+        """
         t = self.tables
-        return entries_table(results, t.athletes, t.games, t.cities, t.sports, t.teams,
+        athletes = t.athletes.hint("merge") if self.year is None else t.athletes
+        return entries_table(results, athletes, t.games, t.cities, t.sports, t.teams,
                              t.competitions, keep_season=keep_season, by_year=by_year)
 
     def late(self, strict: bool = False, recode_codes: bool = False) -> DataFrame:

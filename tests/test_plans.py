@@ -103,3 +103,8 @@ def test_names_of_events_are_joined_after_all_shuffles_of_entries(spark, folder)
     assert plan.index("competitions.parquet") > plan.index("REBALANCE_PARTITIONS_BY_COL") > plan.index("BroadcastHashJoin")
     below = plan[plan.index("REBALANCE_PARTITIONS_BY_COL"):plan.index("athletes.parquet")]
     assert "SortMergeJoin" in below and "event#" not in below and "sport#" not in below
+
+
+def test_athletes_are_never_broadcast_to_the_entries_of_all_years(spark, folder):
+    plan = plan_of(jobs.edition_summary(spark, folder))
+    assert "SortMergeJoin [athlete_id" in plan
