@@ -22,7 +22,6 @@ partitions of athletes with many entries.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,7 +31,6 @@ from pyspark.sql import functions as F
 from podium.functions.codes import recode
 from podium.functions.expressions import parse_height, parse_weight
 from podium.operators.relational import union_positional
-from podium.session import work_dir
 from podium.sources import sinks
 from podium.sources.file_checks import check_parquet_columns
 from podium.sources.schemas import ENTRY_COLUMNS, RESULT_FILE
@@ -339,9 +337,9 @@ def write_bucketed_entries(spark: SparkSession, entries: DataFrame, location: st
     """Save the entries twice as catalog tables bucketed by noc and by year.
 
     Returns the noc-bucketed table read back through the catalog. The entries
-    are built once and staged for both writes.
+    are built once for each write: that moves only short ids, which is less than
+    staging the long rows in between.
     """
-    entries = sinks.stage(entries, work_dir(spark, "entries-to-bucket", uuid.uuid4().hex))
     sinks.save_bucketed_table(entries, by_noc, "noc", buckets, f"{location}/{by_noc}")
     sinks.save_bucketed_table(entries, by_year, "year", buckets, f"{location}/{by_year}")
     return spark.table(by_noc).select(*ENTRY_COLUMNS)

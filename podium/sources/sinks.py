@@ -123,9 +123,10 @@ def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int = 10,
 
     A later group-by or join on ``key`` against a table bucketed the same way
     reads co-located buckets and skips the shuffle. With ``path`` the table's
-    files live there (an external table) instead of the warehouse folder.
+    files live there (an external table) instead of the warehouse folder. A task
+    writes one file per bucket at the most, so the rows are not moved before.
     """
-    writer = clustered_for(df, [key]).write.format("parquet").mode("overwrite").bucketBy(buckets, key)
+    writer = df.write.format("parquet").mode("overwrite").bucketBy(buckets, key)
     if sort:
         writer = writer.sortBy(key)
     if path:

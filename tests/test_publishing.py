@@ -84,3 +84,10 @@ def test_a_store_whose_first_filling_stopped_is_filled_again(spark, tmp_path):
     jobs.publish_entries(spark, source, str(tmp_path / "all")).where("year < 1950").write.partitionBy("year").parquet(
         f"{out}/entries")
     assert jobs.replace_editions(spark, source, out).count() == whole
+
+
+def test_bucketed_tables_are_written_where_their_rows_are(spark, tmp_path):
+    rows = spark.range(0, 300, 1, 3).select((F.col("id") % 50).alias("key"))
+    sinks.save_bucketed_table(rows, "written_in_place", "key", 2, f"{tmp_path}/bucketed")
+    assert sorted(spark_rows(spark.table("written_in_place"))) == sorted(spark_rows(rows))
+    assert len(list((tmp_path / "bucketed").glob("*.parquet"))) == 3 * 2
