@@ -50,7 +50,8 @@ def entries_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     Entries are equal when all columns are, NULLs included. Years whose entries
     have the same number and sum of hashes in both are left out before anything is
     shuffled, so comparing with a publication of the day before costs little more
-    than reading both. One row per year reaches the driver.
+    than reading both. One row per year reaches the driver. The other entries are
+    shuffled as one JSON text each, which compresses to little more than half of ten columns.
     """
     sides = [table.select(*ENTRY_COLUMNS, F.lit(side).alias("side")) for side, table in enumerate((earlier, later))]
     rows = sides[0].unionAll(sides[1])
@@ -61,9 +62,15 @@ def entries_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     concerned = F.col("year").isin([year for year in years if year is not None])
     if None in years:
         concerned = concerned | F.col("year").isNull()
-    return (rows.where(concerned).groupBy(*ENTRY_COLUMNS)
-            .agg(F.count_if(F.col("side") == 0).alias("before"), F.count_if(F.col("side") == 1).alias("after"))
-            .where("before <> after"))
+    # Adding zero turns -0.0 into 0.0, which is the same weight.
+    values = [F.col(name) + 0.0 if name == "weight" else F.col(name) for name in ENTRY_COLUMNS]
+    packed = F.to_json(F.array(*[value.cast("string") for value in values]))
+    changed = (rows.where(concerned).groupBy(packed.alias("entry"))
+               .agg(F.count_if(F.col("side") == 0).alias("before"), F.count_if(F.col("side") == 1).alias("after"))
+               .where("before <> after")
+               .select(F.from_json("entry", "array<string>").alias("entry"), "before", "after"))
+    return changed.select(*[F.get("entry", F.lit(at)).cast(rows.schema[name].dataType).alias(name)
+                            for at, name in enumerate(ENTRY_COLUMNS)], "before", "after")
 
 
 # The reports in plain SQL (see podium.plans.sql_context) -------------------

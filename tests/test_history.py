@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -71,3 +72,14 @@ def test_changes_between_publications(spark):
     assert {(row["name"], row["after"], row["before"]) for row in entries_changes(*reversed(tables)).collect()} == {
         (row["name"], row["before"], row["after"]) for row in found.collect()}
     assert entries_changes(tables[0], tables[0]).collect() == []
+
+
+def test_compared_entries_keep_odd_values_and_cross_the_network_as_one_text(spark):
+    odd = [('a"b', "", "x,y", None, 1996, "[", "null", "\\", None, 0.1), (None, "null", "\u001f", "", 1996, "]", "é\n", " ", -1, 1e-7)]
+    zero = [("z", None, "c", "n", 1996, "s", "e", "F", 1, weight) for weight in (0.0, -0.0)]
+    earlier, later = (spark.createDataFrame(rows, ENTRIES) for rows in ([zero[0]], [zero[1], *odd]))
+    found = entries_changes(earlier, later)
+    assert {tuple(row) for row in found.collect()} == {(*row, 0, 1) for row in odd}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffled_by and all("," not in key for key in shuffled_by)
