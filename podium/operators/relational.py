@@ -80,13 +80,15 @@ def broadcast_all_bounded(*dfs: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return [F.broadcast(df) if c.within else df for df, c in zip(dfs, checks)]
 
 
-def in_even_parts(df: DataFrame, rows: int, most: int = ROWS_PER_PART) -> DataFrame:
+def in_even_parts(df: DataFrame, rows: int, most: int = ROWS_PER_PART, *keys: str) -> DataFrame:
     """``df``, which has ``rows`` rows, dealt evenly into parts of about ``most`` rows at the most.
 
+    With ``keys``, rows with equal keys come into one part.
+
     Parquet files can hold very many repetitive rows in few bytes, so a scan task,
     which is cut by bytes, can hold far more in memory than its files suggest.
     """
-    return df if rows <= most else df.repartition(-(-rows // most))
+    return df if rows <= most else df.repartition(-(-rows // most), *keys)
 
 
 def union_positional(*dfs: DataFrame) -> DataFrame:

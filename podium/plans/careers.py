@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from podium.operators.graph import membership_components
 from podium.operators.ranking import top_k_with_ties
-from podium.operators.relational import count_when
+from podium.operators.relational import count_when, in_even_parts
 from podium.plans.quality import RESULT_ROW
 from podium.session import work_dir
 from podium.sources.sinks import stage
 
 COLOURS = ("G", "S", "B")
+#: Results that one task searches for repeats.
+ROWS_AT_ONCE = 100_000
 
 
 def athlete_careers(results: DataFrame, games: DataFrame) -> DataFrame:
     """(athlete_id, entries, games, first_year, last_year, medals, golds).
 
     Identical repeated result rows count once. Years come from the Games
-    table, a small lookup joined map-side.
+    table, a small lookup joined map-side. Results are dealt by athlete into parts
+    of about ``ROWS_AT_ONCE`` rows, so that the memory of a task that looks for
+    repeats does not grow with them; nothing is moved after that.
     """
     years = games.select("game_id", "year")
-    rows = results.select(*RESULT_ROW).distinct().join(years, "game_id", "left")
+    found = results.select(*RESULT_ROW)
+    parts = in_even_parts(found, found.count(), ROWS_AT_ONCE, "athlete_id")
+    rows = parts.distinct().join(years, "game_id", "left")
     return rows.groupBy("athlete_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_distinct("game_id").alias("games"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from podium.functions.expressions import edition_label
 from podium.operators.graph import membership_components
 from podium.operators.relational import in_even_parts
 from podium.plans import careers, explore, ingest, models
+from podium.sources.schemas import SOURCES
 from podium.sources.tables import SourceTables
 
 
@@ -179,3 +181,15 @@ def test_models_keep_their_training_rows_in_even_parts(spark, monkeypatch):
     rows = rows.select(*[F.col(name).cast("double") for name in rows.columns])
     models.fit_in_parts(models.gender_pipeline(), rows)
     assert asked == [40]
+
+
+def test_careers_look_for_repeats_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(careers, "ROWS_AT_ONCE", 2)
+    when = datetime(2000, 1, 1)
+    rows = [(athlete, 1, 1, 1, event, 20, "G", when) for athlete in (1, 2, 3) for event in (1, 2, 2)]
+    results = spark.createDataFrame(rows, SOURCES["results"])
+    games = spark.createDataFrame([(1, 1996)], "game_id int, year int")
+    found = careers.athlete_careers(results, games)
+    assert sorted(map(tuple, found.collect())) == [(n, 2, 1, 1996, 1996, 2, 2) for n in (1, 2, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [athlete_id" in plan and plan.count("], 5") == 1
