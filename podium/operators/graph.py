@@ -70,14 +70,17 @@ def membership_components(memberships: DataFrame, member: str, group: str,
     """(member, component): component = smallest member reachable through shared groups.
 
     ``memberships`` holds one row per (member, group); repeats are harmless.
-    Each member is linked to the smallest member of its groups, so the links
-    grow with the memberships and never with the square of a group's size.
+    Each group is represented by its smallest member, and each member links the
+    smallest representative of its groups to the others. So only representatives
+    take part in the search, and the links never grow with the square of a
+    group's size. The smallest member of a component represents all its groups.
     """
     run = work_dir(memberships.sparkSession, "components", uuid.uuid4().hex)
-    rows = stage(memberships.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct(),
-                 f"{run}/memberships")
-    first = stage(rows.groupBy("g").agg(F.min("m").alias("first")), f"{run}/first")
-    found = connected_components(rows.join(first, "g"), "m", "first", max_rounds)
-    everyone = rows.select("m").distinct()
-    return (everyone.join(found, everyone["m"] == found["node"], "left")
-            .select(F.col("m").alias(member), F.coalesce("component", "m").alias("component")))
+    rows = memberships.select(F.col(member).alias("m"), F.col(group).alias("g"))
+    first = rows.groupBy("g").agg(F.min("m").alias("first"))
+    met = stage(rows.join(first.hint("merge"), "g", "left").select("m", "first"), f"{run}/met")
+    own = stage(met.groupBy("m").agg(F.min("first").alias("own")), f"{run}/own")
+    links = met.join(own.hint("merge"), "m").where("own <> first").select("own", "first")
+    found = connected_components(links, "own", "first", max_rounds)
+    return (own.join(found.hint("merge"), own["own"] == found["node"], "left")
+            .select(F.col("m").alias(member), F.coalesce("component", "own", "m").alias("component")))

@@ -84,8 +84,7 @@ def teammate_components(results: DataFrame) -> DataFrame:
     keeps the graph linear in the number of results even for a team with a
     very large squad.
     """
-    edges = (results.select("athlete_id", F.struct("game_id", "event_id", "team_id")
-                            .alias("group")).distinct())
+    edges = results.select("athlete_id", F.struct("game_id", "event_id", "team_id").alias("group"))
     run = work_dir(results.sparkSession, "components", uuid.uuid4().hex)
     labels = stage(membership_components(edges, "athlete_id", "group"), f"{run}/athletes")
     # Nearly all athletes can share one component: with the sizes in a table of

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from podium import jobs
 from podium.functions.expressions import edition_label
-from podium.operators.graph import membership_components
+from podium.operators import graph
+from podium.operators.graph import connected_components, membership_components
 from podium.operators.relational import in_even_parts
 from podium.plans import careers, explore, ingest, models
 from podium.sources.schemas import SOURCES
@@ -183,6 +184,20 @@ def test_models_keep_their_training_rows_in_even_parts(spark, monkeypatch):
     assert asked == [40]
 
 
+def test_only_representatives_of_groups_are_searched(spark, monkeypatch):
+    searched = []
+
+    def counted(links, *columns):
+        searched.append(links.count())
+        return connected_components(links, *columns)
+
+    monkeypatch.setattr(graph, "connected_components", counted)
+    rows = [(n, "a") for n in range(1, 50)] + [(n, "b") for n in range(49, 90)] + [(99, None), (100, None)]
+    found = membership_components(spark.createDataFrame(rows, "m long, g string"), "m", "g")
+    assert dict(map(tuple, found.collect())) == {n: 1 for n in range(1, 90)} | {99: 99, 100: 100}
+    assert searched == [1]
+
+
 def test_careers_look_for_repeats_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(careers, "ROWS_AT_ONCE", 2)
     when = datetime(2000, 1, 1)
