events_entered_together: search only programmes of several events

Symptom: The staged programmes were scanned five times for one answer, and the rows to search were shuffled twice.
Evidence: Of 27.5 million rows read for 0.09 GB of input, 22 million were the same 4.4 million programmes; four in five of them hold one event and so contain no set.
Fix: One grouped count gives the totals and the share of each event, only programmes of several events go to FP-growth, and these stay stored while it passes over them. A set of a single programme is never listed now, also where that programme is the only one.
Effect: at 1 GB of input CPU 3943 -> 3310 s, shuffle 3.34 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 4.52 GB, longest task 67 -> 71 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 13662 -> 10154 s, shuffle 20.45 -> 17.07 GB, spill 7.70 -> 0.59 GB, read 26.31 -> 27.34 GB, longest task 79 -> 70 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 2919 -> 2430 s, shuffle 3.06 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 11.42 -> 4.42 GB, longest task 32 -> 57 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.relational import in_even_parts
+from podium.session import work_dir
+from podium.sources.sinks import stage
 
 
 def athlete_programmes(results: DataFrame, games: DataFrame, competitions: DataFrame) -> DataFrame:
@@ -17,21 +21,45 @@ def athlete_programmes(results: DataFrame, games: DataFrame, competitions: DataF
             .groupBy("season", "year", "athlete_id").agg(F.collect_set("event").alias("events")).select("events"))
 
 
+def event_counts(programmes: DataFrame) -> DataFrame:
+    """(event, programmes, listed_first, of_several): one row per event of the programmes.
+
+    ``listed_first`` counts the programmes that begin with the event, so its sum is the
+    number of all programmes; ``of_several`` counts those of them with further events.
+    """
+    listed = (programmes.select("events", F.size("events").alias("size"))
+              .select("size", F.posexplode_outer("events").alias("at", "event")))
+    first = F.coalesce("at", F.lit(0)) == 0
+    return listed.groupBy("event").agg(
+        F.count(F.lit(1)).alias("programmes"), F.count_if(first).alias("listed_first"),
+        F.count_if(first & (F.col("size") > 1)).alias("of_several"))
+
+
 def events_entered_together(programmes: DataFrame, one_in: int = 10_000) -> DataFrame:
     """(events, size, programmes, lift) of all sets of events that many programmes contain.
 
     A set counts from two programmes on, and from one in ``one_in`` of all.
-    ``programmes`` has the rows of :func:`athlete_programmes` and is read several
-    times. ``lift`` compares a set with what chance would bring together.
+    ``programmes`` has the rows of :func:`athlete_programmes` and is read twice: to
+    count the events, and to search the programmes of several events, as the others
+    contain no set. ``lift`` compares a set with what chance would bring together.
     """
-    total = programmes.count()
+    folder = work_dir(programmes.sparkSession, "podium", "events_together", uuid.uuid4().hex)
+    counts = stage(event_counts(programmes), f"{folder}/counts")
+    total, several = counts.select(F.sum("listed_first"), F.sum("of_several")).first()
+    total, several = total or 0, several or 0
     least = max(2, -(-total // one_in))
-    growth = FPGrowth(itemsCol="events", minSupport=min(1.0, (least - 0.5) / max(total, 1)))
-    found = growth.fit(in_even_parts(programmes, total)).freqItemsets
-    share = F.col("freq") / F.lit(float(max(total, 1)))
-    single = found.where("size(items) = 1").select(F.col("items")[0].alias("event"), share.alias("share"))
-    sets = found.where("size(items) > 1").select(F.array_sort("items").alias("items"), "freq")
+    growth = FPGrowth(itemsCol="events", minSupport=min(1.0, (least - 0.5) / max(several, 1)))
+    # As many parts as for all programmes, so that none holds more than it would with them.
+    # Kept while it is searched, as each step of the search would deal the rows out again.
+    searched = in_even_parts(programmes.where("size(events) > 1"), total).persist()
+    try:
+        sets = stage(growth.fit(searched).freqItemsets.where(f"size(items) > 1 AND freq >= {least}")
+                     .select(F.array_sort("items").alias("items"), "freq"), f"{folder}/sets")
+    finally:
+        searched.unpersist()
+    every = F.lit(float(max(total, 1)))
+    single = counts.select("event", (F.col("programmes") / every).alias("share"))
     return (sets.withColumn("event", F.explode("items")).join(single, "event").groupBy("items", "freq")
             .agg(F.product("share").alias("by_chance"))
             .select(F.array_join("items", " + ").alias("events"), F.size("items").alias("size"),
-                    F.col("freq").alias("programmes"), (share / F.col("by_chance")).alias("lift")))
+                    F.col("freq").alias("programmes"), (F.col("freq") / every / F.col("by_chance")).alias("lift")))

@@ -98,3 +98,19 @@ def test_programmes_are_searched_in_even_parts(spark, monkeypatch):
     programmes = spark.createDataFrame([(["a", "b"],), (["a", "b"],), (["c"],)], "events array<string>")
     found = timetable.events_entered_together(programmes).collect()
     assert asked == [3] and [(r["events"], r["programmes"]) for r in found] == [("a + b", 2)]
+
+
+def test_only_programmes_of_several_events_are_searched_for_sets(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(timetable, "in_even_parts", lambda df, rows: searched.append((df, rows)) or df)
+    programmes = spark.createDataFrame([(["a", "b"],), (["b", "a"],), (["a"],), (["c"],), (["c"],)], "events array<string>")
+    found = timetable.events_entered_together(programmes).collect()
+    (df, rows), = searched
+    assert rows == 5 and sorted(sorted(row["events"]) for row in df.collect()) == [["a", "b"], ["a", "b"]]
+    assert [tuple(row) for row in found] == [("a + b", 2, 2, pytest.approx(2 / 5 / (3 / 5 * 2 / 5)))]
+
+
+def test_programmes_without_a_repeated_set_give_none(spark):
+    for programmes in ([["a", "b"], ["a"], ["b"]], [["a"], ["a"]]):
+        table = spark.createDataFrame([(events,) for events in programmes], "events array<string>")
+        assert timetable.events_entered_together(table).collect() == []
