@@ -77,16 +77,26 @@ def document_facts(docs: DataFrame, host: str) -> DataFrame:
 
 def frequent_lines(facts: DataFrame, max_share: float = MAX_LINE_SHARE,
                    max_documents: int = MAX_LINE_DOCUMENTS) -> DataFrame:
-    """(host, hash): lines that more different documents of a host carry than the limits allow."""
+    """(host, hash): lines that more different documents of a host carry than the limits allow.
+
+    Most lines are on few documents even if copies count. Those are left out
+    first, so only the others are joined with the groups of copies.
+    """
     groups = fingerprint_groups(facts.select(F.col("fingerprint").alias("doc_id"), "fingerprint"))
-    carried = facts.select("host", "fingerprint", F.explode(F.array_distinct("lines.hash")).alias("hash")).distinct()
-    lines = (carried.join(groups, "fingerprint").select("host", "hash", "component_id").distinct()
-             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")))
     hosts = staged(facts.select("host", "fingerprint").distinct().join(groups, "fingerprint")
                    .select("host", "component_id").distinct()
                    .groupBy("host").agg(F.count(F.lit(1)).alias("all_documents")), "hosts")
-    above = lines.where(F.col("documents") > max_documents).join(hosts, "host")
-    return above.where(F.col("documents") > max_share * F.col("all_documents")).select("host", "hash")
+
+    def above_limits(carried: DataFrame) -> DataFrame:
+        lines = carried.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
+        return (lines.where(F.col("documents") > max_documents).join(hosts, "host")
+                .where(F.col("documents") > max_share * F.col("all_documents")).select("host", "hash"))
+
+    carried = facts.select("host", "fingerprint", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    repeated = staged(above_limits(carried), "repeated-lines")
+    different = (carried.join(repeated, ["host", "hash"]).distinct().join(groups, "fingerprint")
+                 .select("host", "hash", "component_id").distinct())
+    return above_limits(different)
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_share: float = MAX_LINE_SHARE,

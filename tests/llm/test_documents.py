@@ -65,6 +65,20 @@ def test_copies_do_not_hide_frequent_lines(spark):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate([*body, *[STORY] * 100]))
 
 
+def test_only_lines_on_many_documents_are_counted_by_groups_of_copies(spark, monkeypatch):
+    tables, staged = {}, quality_rules.staged
+    monkeypatch.setattr(quality_rules, "staged", lambda df, name: tables.setdefault(name, staged(df, name)))
+    body = [" ".join(f"w{k}x{j}" for j in range(35)) for k in range(12)]
+    texts = [f"{x}\nWe use cookies" if k < 5 else x for k, x in enumerate(body)] + [STORY] * 5 + [None, ""]
+    for source in ("s", None):
+        tables.clear()
+        facts = quality_rules.document_facts(documents(spark, texts, source), "source")
+        found = quality_rules.frequent_lines(facts, max_share=0.1, max_documents=3)
+        notice, story = (spark.range(1).select(F.xxhash64(F.lit(x.lower()))).first()[0] for x in ("We use cookies", STORY))
+        assert {tuple(row) for row in tables["repeated-lines"].collect()} == {(source or "", notice), (source or "", story)}
+        assert [tuple(row) for row in found.collect()] == [(source or "", notice)]
+
+
 def test_built_in_fingerprint_equals_the_other(spark):
     rows = documents(spark, [*ODD, "A b C"]).select("text", simhash_dedup.built_in_fingerprint(F.col("text"))).collect()
     assert [r[1] for r in rows] == [simhash_dedup.text_fingerprint(r[0]) for r in rows]
