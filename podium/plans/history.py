@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -44,6 +44,25 @@ def medal_table_as_of(changes: DataFrame, dates: list[date]) -> DataFrame:
             .select("as_of", "year", "noc", *COLOURS, (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total")))
 
 
+def _of_years(years: list[int | None]) -> Column:
+    known = F.col("year").isin([year for year in years if year is not None])
+    return known | F.col("year").isNull() if None in years else known
+
+
+def differing_years(rows: DataFrame) -> list[int | None]:
+    """The years whose entries are not the same on side 0 and side 1 of ``rows``.
+
+    Counting the entries reads the year alone. The other columns are read and hashed
+    only for years that have as many entries on both sides.
+    """
+    counts = rows.groupBy("year").agg(F.sum(F.col("side") * 2 - 1).alias("more")).collect()
+    hashed = F.xxhash64(*[F.coalesce(F.col(name).cast("string"), F.lit("\x00")) for name in ENTRY_COLUMNS])
+    share = F.when(F.col("side") == 0, -hashed.cast("decimal(20,0)")).otherwise(hashed.cast("decimal(20,0)"))
+    hashes = (rows.where(_of_years([row["year"] for row in counts if row["more"] == 0]))
+              .groupBy("year").agg(F.sum(share).alias("hashes")).where("hashes <> 0"))
+    return [row["year"] for row in counts if row["more"] != 0] + [row["year"] for row in hashes.collect()]
+
+
 def entries_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The ten entry columns, before, after: entries whose number of copies differs between two publications.
 
@@ -55,13 +74,7 @@ def entries_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     sides = [table.select(*ENTRY_COLUMNS, F.lit(side).alias("side")) for side, table in enumerate((earlier, later))]
     rows = sides[0].unionAll(sides[1])
-    hashed = F.xxhash64(*[F.coalesce(F.col(name).cast("string"), F.lit("\x00")) for name in ENTRY_COLUMNS])
-    share = F.when(F.col("side") == 0, -hashed.cast("decimal(20,0)")).otherwise(hashed.cast("decimal(20,0)"))
-    differing = rows.groupBy("year").agg(F.sum(share).alias("hashes"), F.sum(F.col("side") * 2 - 1).alias("rows"))
-    years = [row["year"] for row in differing.where("hashes <> 0 OR rows <> 0").select("year").collect()]
-    concerned = F.col("year").isin([year for year in years if year is not None])
-    if None in years:
-        concerned = concerned | F.col("year").isNull()
+    concerned = _of_years(differing_years(rows))
     # Adding zero turns -0.0 into 0.0, which is the same weight.
     values = [F.col(name) + 0.0 if name == "weight" else F.col(name) for name in ENTRY_COLUMNS]
     packed = F.to_json(F.array(*[value.cast("string") for value in values]))

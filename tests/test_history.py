@@ -8,10 +8,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from conftest import data_dir, spark_rows
+from pyspark.sql import functions as F
 
 from podium import jobs
 from podium.operators.as_of import as_of_join
-from podium.plans.history import entries_changes, medal_table_as_of
+from podium.plans.history import differing_years, entries_changes, medal_table_as_of
 from podium.sources.schemas import ENTRIES, ENTRY_COLUMNS
 
 
@@ -83,3 +84,15 @@ def test_compared_entries_keep_odd_values_and_cross_the_network_as_one_text(spar
     plan = found._jdf.queryExecution().executedPlan().toString()
     shuffled_by = re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
     assert shuffled_by and all("," not in key for key in shuffled_by)
+
+
+def test_years_with_other_numbers_of_entries_are_told_by_the_year_alone(spark):
+    def entry(year, name):
+        return (name, None, "City", "A", year, "Sport", "Event", "F", 180, None)
+    earlier = [entry(None, "a"), entry(1996, "a"), entry(2000, "a"), entry(2004, "a"), entry(2004, None)]
+    later = [entry(1996, "a"), entry(1996, "a"), entry(2000, "b"), entry(2004, None), entry(2004, "a")]
+    sides = [spark.createDataFrame(rows, ENTRIES).withColumn("side", F.lit(side)) for side, rows in enumerate((earlier, later))]
+    fails = F.when(F.col("year").isNull() | (F.col("year") == 1996), F.raise_error(F.lit("name read"))).otherwise(F.col("name"))
+    assert set(differing_years(sides[0].unionAll(sides[1]).withColumn("name", fails))) == {None, 1996, 2000}
+    assert differing_years(sides[0].unionAll(sides[0].withColumn("side", F.lit(1)))) == []
+    assert differing_years(sides[0].limit(0)) == []
